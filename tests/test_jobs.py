@@ -43,7 +43,8 @@ def test_export_holds_exactly_the_current_rows(spark, odd_dir):
 
 def test_current_panel_and_history_are_written(spark, sf001):
     panel = ingest.current_daily_panel_job(spark, sf001)
-    assert len(panel.columns) == 68
+    assert len(panel.columns) == 11
+    assert len(spark.read.parquet(panel.inputFiles()[0]).columns) == 68
     assert panel.count() == current_rows(daily_table(spark, sf001)).count()
     history = jobs.population_history_job(spark, sf001)
     assert history.where("is_latest").select("location").distinct().count() == history.select("location").distinct().count()
