@@ -73,7 +73,9 @@ EMISSIONS_HEADER: tuple[str, ...] = (
     "Cement", "Flaring", "Other", "Per Capita",
 )
 
-# Our snake_case names for the same 11 columns, in the same order.
+# Our snake_case names for the same 11 columns, in the same order.  Units: total and the
+# fuel parts (coal, oil, gas, cement, flaring, other) in million tonnes of CO2 per year;
+# per_capita in tonnes of CO2 per person.
 EMISSIONS_COLUMNS: tuple[str, ...] = (
     "country", "iso_code", "year", "total", "coal", "oil", "gas",
     "cement", "flaring", "other", "per_capita",
