@@ -7,45 +7,73 @@ share the greatest time are all kept.
 
 Plan shape (two shuffles, both safe against hot keys):
 
-1. ``dropDuplicates()`` -- an aggregate with a map-side partial step, so a
+1. drop exact repeats -- an aggregate with a map-side partial step, so a
    large group of exact copies collapses to one row per task before it
    shuffles.
 2. ``rank() == 1`` over the key ordered by publication time -- Spark plans
    this as a partial ``WindowGroupLimit`` before the exchange and a final one
    after it, so each task only ships its locally latest versions of a key and
    a heavily republished key cannot pile up in one task.
+
+Most analyses need a few of the 68 columns.  Given ``columns``, the reduction
+carries only those, plus a 128-bit fingerprint of the whole row that decides
+what an exact repeat is, so both shuffles move a handful of columns instead of
+all of them.  The fingerprint is two independently seeded 64-bit hashes over
+every value and a NULL mask (the mask keeps rows that differ only in which
+column is NULL apart).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 VERSION_KEY: tuple[str, ...] = ("location", "date")
 VERSION_TIME = "last_updated"
 
 
+def row_fingerprint(df: DataFrame) -> list[Column]:
+    """Two 64-bit hashes of every column value and of the row's NULL mask."""
+    cols = [F.col(c) for c in df.columns]
+    mask = F.array(*[c.isNull() for c in cols])
+    return [
+        F.xxhash64(mask, *cols).alias("_fp1"),
+        F.xxhash64(F.lit("row fingerprint"), mask, *reversed(cols)).alias("_fp2"),
+    ]
+
+
 def latest_versions(
     log: DataFrame,
     key: Sequence[str] = VERSION_KEY,
     version: str = VERSION_TIME,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Rows of ``log`` holding the greatest ``version`` of their ``key``, exact repeats once.
 
     NULL key values form one group (window partitions compare NULLs as equal).
+    With ``columns``, only the key, the version and those columns are kept.
     """
-    ranked = log.dropDuplicates().withColumn(
+    if columns is None:
+        distinct = log.dropDuplicates()
+    else:
+        keep = list(dict.fromkeys([*key, version, *columns]))
+        fingerprinted = log.select(*keep, *row_fingerprint(log))
+        distinct = fingerprinted.dropDuplicates([*key, version, "_fp1", "_fp2"]).drop("_fp1", "_fp2")
+    ranked = distinct.withColumn(
         "_version_rank",
         F.rank().over(Window.partitionBy(*key).orderBy(F.col(version).desc())),
     )
     return ranked.where(F.col("_version_rank") == 1).drop("_version_rank")
 
 
-def current_rows(daily: DataFrame) -> DataFrame:
-    """Current version of every ``(location, date)`` of the daily publication log."""
-    return latest_versions(daily, VERSION_KEY, VERSION_TIME)
+def current_rows(daily: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Current version of every ``(location, date)`` of the daily publication log.
+
+    With ``columns``, only ``location``, ``date``, ``last_updated`` and those are kept.
+    """
+    return latest_versions(daily, VERSION_KEY, VERSION_TIME, columns)
 
 
 def country_rows(rows: DataFrame) -> DataFrame:
@@ -53,6 +81,8 @@ def country_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("continent").isNotNull())
 
 
-def current_country_rows(daily: DataFrame) -> DataFrame:
+def current_country_rows(daily: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Current daily rows of countries: the input of the epidemic analyses."""
-    return country_rows(current_rows(daily))
+    if columns is not None and "continent" not in columns:
+        columns = ["continent", *columns]
+    return country_rows(current_rows(daily, columns))

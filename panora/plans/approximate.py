@@ -72,16 +72,16 @@ def location_sample_by_continent(rows: DataFrame, fraction: float = 0.1, seed: i
 # --- jobs over a tables folder ------------------------------------------------
 
 
-def _country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return country_rows(current_rows(daily_table(spark, tables_dir)))
+def _country(spark: SparkSession, tables_dir: str, columns=None) -> DataFrame:
+    return country_rows(current_rows(daily_table(spark, tables_dir), columns))
 
 
 def approx_distinct_locations_per_continent_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx_distinct_locations_per_continent(_country(spark, tables_dir))
+    return approx_distinct_locations_per_continent(_country(spark, tables_dir, ["continent"]))
 
 
 def approx_new_cases_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx_new_cases_quantiles(_country(spark, tables_dir))
+    return approx_new_cases_quantiles(_country(spark, tables_dir, ["continent", "new_cases"]))
 
 
 def approx_heavy_locations_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -131,8 +131,12 @@ def mean_median_age(rows: DataFrame) -> DataFrame:
 # --- jobs over a tables folder ------------------------------------------------
 
 
+# Columns the eight analyses read; the version reduction carries only these.
+COVID_COLUMNS = ("continent", "location", "date", "new_cases", "new_deaths", "new_vaccinations", "median_age")
+
+
 def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_country_rows(daily_table(spark, tables_dir))
+    return current_country_rows(daily_table(spark, tables_dir), COVID_COLUMNS)
 
 
 def covid_country_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -243,28 +243,30 @@ def excess_vs_reported_deaths(rows: DataFrame) -> DataFrame:
 # --- jobs over a tables folder ------------------------------------------------
 
 
-def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_rows(daily_table(spark, tables_dir))
+def _current(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Current rows carrying only ``columns`` besides the key and publication time."""
+    return current_rows(daily_table(spark, tables_dir), columns)
 
 
 def cases_running_total_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cases_running_total_check(_current(spark, tables_dir))
+    return cases_running_total_check(_current(spark, tables_dir, "total_cases", "new_cases"))
 
 
 def smoothed_cases_7day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return smoothed_cases_7day(_current(spark, tables_dir))
+    return smoothed_cases_7day(_current(spark, tables_dir, "new_cases", "new_cases_smoothed"))
 
 
 def per_million_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return per_million_check(_current(spark, tables_dir))
+    return per_million_check(_current(spark, tables_dir, "new_cases", "population", "new_cases_per_million"))
 
 
 def vaccination_forward_fill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return vaccination_forward_fill(country_rows(_current(spark, tables_dir)))
+    rows = _current(spark, tables_dir, "continent", "people_fully_vaccinated_per_hundred")
+    return vaccination_forward_fill(country_rows(rows))
 
 
 def latest_location_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest_location_snapshot(_current(spark, tables_dir))
+    return latest_location_snapshot(_current(spark, tables_dir, *[src for src, _ in SNAPSHOT_COLUMNS]))
 
 
 def reporting_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -272,7 +274,7 @@ def reporting_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def negative_corrections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return negative_corrections(_current(spark, tables_dir))
+    return negative_corrections(_current(spark, tables_dir, "new_cases", "new_deaths"))
 
 
 def report_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -284,19 +286,20 @@ def late_publications_job(spark: SparkSession, tables_dir: str, days: int = 30)
 
 
 def world_rollup_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return world_rollup_reconciliation(_current(spark, tables_dir))
+    return world_rollup_reconciliation(_current(spark, tables_dir, "continent", "new_cases"))
 
 
 def continent_rollup_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return continent_rollup_reconciliation(_current(spark, tables_dir))
+    return continent_rollup_reconciliation(_current(spark, tables_dir, "continent", "new_cases"))
 
 
 def static_attribute_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return static_attribute_conflicts(_current(spark, tables_dir))
+    return static_attribute_conflicts(_current(spark, tables_dir, *STATIC_TRAITS))
 
 
 def excess_vs_reported_deaths_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return excess_vs_reported_deaths(_current(spark, tables_dir))
+    rows = _current(spark, tables_dir, "excess_mortality_cumulative_absolute", "total_deaths")
+    return excess_vs_reported_deaths(rows)
 
 
 # --- DuckDB statements of the same results ----------------------------------

@@ -177,12 +177,16 @@ def busiest_locations(rows: DataFrame, n: int = 2) -> list[str]:
 # --- jobs over a tables folder ------------------------------------------------
 
 
+# Columns these reports read; the version reduction carries only these.
+REPORT_COLUMNS = ("continent", "new_cases", "new_deaths", "new_vaccinations")
+
+
 def _country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return country_rows(current_rows(daily_table(spark, tables_dir)))
+    return country_rows(current_rows(daily_table(spark, tables_dir), REPORT_COLUMNS))
 
 
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_rows(daily_table(spark, tables_dir))
+    return current_rows(daily_table(spark, tables_dir), REPORT_COLUMNS)
 
 
 def deaths_per_year_by_continent_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,7 +62,7 @@ def covid_lab_run(
 ) -> DataFrame:
     """The daily epidemic job: current country rows, then the eight reports, each written."""
     folder = run_folder(spark, "covid_lab_run")
-    base = write_table(current_country_rows(daily), f"{folder}/country_rows")
+    base = write_table(current_country_rows(daily, covid.COVID_COLUMNS), f"{folder}/country_rows")
     return run_reports(base, COVID_REPORTS, folder, params)
 
 
@@ -117,5 +117,5 @@ def daily_panel_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def population_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes each location's population history as a table and returns it."""
-    history = population_history(current_rows(daily_table(spark, tables_dir)))
+    history = population_history(current_rows(daily_table(spark, tables_dir), ["population"]))
     return write_table(history, run_folder(spark, "population_history") + "/population_history")

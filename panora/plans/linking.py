@@ -69,12 +69,13 @@ def covid_vs_emissions_2020(daily_countries: DataFrame, country_years: DataFrame
 
 
 def location_country_matching_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    daily = country_rows(current_rows(daily_table(spark, tables_dir)))
+    daily = country_rows(current_rows(daily_table(spark, tables_dir), ["continent", "iso_code"]))
     return location_country_matching(daily, emissions_table(spark, tables_dir))
 
 
 def covid_vs_emissions_2020_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    daily = country_rows(current_rows(daily_table(spark, tables_dir)))
+    columns = ["continent", "iso_code", "new_cases", "new_deaths"]
+    daily = country_rows(current_rows(daily_table(spark, tables_dir), columns))
     return covid_vs_emissions_2020(daily, emissions_country_rows(emissions_table(spark, tables_dir)))
 
 

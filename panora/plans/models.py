@@ -337,16 +337,16 @@ def emissions_changepoints(rows: DataFrame, min_segment: int = 5) -> DataFrame:
 # --- jobs over a tables folder ------------------------------------------------
 
 
-def _country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return country_rows(current_rows(daily_table(spark, tables_dir)))
+def _country(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    return country_rows(current_rows(daily_table(spark, tables_dir), ["continent", *columns]))
 
 
 def reproduction_number_estimate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reproduction_number(_country(spark, tables_dir))
+    return reproduction_number(_country(spark, tables_dir, "new_cases"))
 
 
 def cases_forecast_next_week_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cases_forecast_next_week(_country(spark, tables_dir))
+    return cases_forecast_next_week(_country(spark, tables_dir, "new_cases"))
 
 
 def reporting_delay_nowcast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -354,7 +354,7 @@ def reporting_delay_nowcast_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def trajectory_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trajectory_clusters(_country(spark, tables_dir))
+    return trajectory_clusters(_country(spark, tables_dir, "new_cases_per_million"))
 
 
 def emissions_changepoints_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -152,8 +152,8 @@ def wave_peaks(rows: DataFrame, half_width_days: int = 14, min_share: float = 0.
 # --- jobs over a tables folder ------------------------------------------------
 
 
-def _country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return country_rows(current_rows(daily_table(spark, tables_dir)))
+def _country(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    return country_rows(current_rows(daily_table(spark, tables_dir), ["continent", *columns]))
 
 
 def emissions_trend_fit_job(spark: SparkSession, tables_dir: str, start: int = 1990, end: int = 2021) -> DataFrame:
@@ -161,15 +161,16 @@ def emissions_trend_fit_job(spark: SparkSession, tables_dir: str, start: int = 1
 
 
 def stringency_cases_correlation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stringency_cases_correlation(_country(spark, tables_dir))
+    rows = _country(spark, tables_dir, "stringency_index", "new_cases_smoothed_per_million")
+    return stringency_cases_correlation(rows)
 
 
 def reporting_anomaly_flags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reporting_anomaly_flags(_country(spark, tables_dir))
+    return reporting_anomaly_flags(_country(spark, tables_dir, "new_cases"))
 
 
 def wave_peaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wave_peaks(_country(spark, tables_dir))
+    return wave_peaks(_country(spark, tables_dir, "new_cases_smoothed"))
 
 
 # --- DuckDB statements of the same results ----------------------------------
