@@ -60,7 +60,10 @@ def latest_versions(
     else:
         keep = list(dict.fromkeys([*key, version, *columns]))
         fingerprinted = log.select(*keep, *row_fingerprint(log))
-        distinct = fingerprinted.dropDuplicates([*key, version, "_fp1", "_fp2"]).drop("_fp1", "_fp2")
+        # Grouping on every kept column (not a subset plus first()) keeps the
+        # aggregate hash-based: wide decimals in an aggregation buffer would
+        # force a sort-based one.
+        distinct = fingerprinted.dropDuplicates().drop("_fp1", "_fp2")
     ranked = distinct.withColumn(
         "_version_rank",
         F.rank().over(Window.partitionBy(*key).orderBy(F.col(version).desc())),

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from panora.functions.calendar import day_start_micros, utc_day, week_start
-from panora.operators.versions import country_rows, current_rows, latest_versions
+from panora.operators.versions import country_rows, current_rows, latest_versions, row_fingerprint
 
 # --- current panel kept from the stream ----------------------------------------
 
@@ -50,70 +50,89 @@ def read_current_panel(spark: SparkSession, log_dir: str) -> DataFrame:
 _MS_PER_DAY = 86_400_000
 
 
+def _week_deadline_ms(week: str, lag_days: int) -> int:
+    """Milliseconds since the epoch after which no row of ``week`` can still count."""
+    start = dt.datetime.fromisoformat(week).replace(tzinfo=dt.timezone.utc)
+    return int((start + dt.timedelta(days=7 + lag_days)).timestamp() * 1000)
+
+
+def _week_sum(days: dict) -> Decimal | None:
+    values = [Decimal(v) for _, rows in days.values() for v in rows.values() if v is not None]
+    return sum(values, Decimal(0)) if values else None
+
+
 def _weekly_state(key, frames, state, lag_days: int):
-    """Per (location, week_start): latest versions per date; emits the week's sum when final.
+    """Per location: the open weeks' latest versions per date; emits each week once final.
 
-    The state maps each date to its greatest publication time and the distinct
-    rows (by fingerprint) published at that time with their new cases.
+    State maps week -> date -> [greatest publication time, {row fingerprint:
+    new cases}] for the rows published at that time.  A week is final once the
+    watermark passes its end plus the lag: later rows are either too late for
+    it (filtered) or behind the watermark (dropped by Spark).
     """
-    location, week = key
-    if state.hasTimedOut:
-        (blob,) = state.get
+    (location,) = key
+    weeks = json.loads(state.get[0]) if state.exists else {}
+    if not state.hasTimedOut:
+        for pdf in frames:
+            newest = pdf.groupby("date")["_ts"].transform("max")
+            latest = pdf[pdf["_ts"] == newest].drop_duplicates(["date", "_fp"])
+            for week, date, ts, fp, value in zip(
+                latest["week_start"], latest["date"], latest["_ts"], latest["_fp"], latest["new_cases"]
+            ):
+                days = weeks.setdefault(str(week), {})
+                text = None if value is None or pd.isna(value) else str(value)
+                held = days.get(str(date))
+                if held is None or ts > held[0]:
+                    days[str(date)] = [int(ts), {str(fp): text}]
+                elif ts == held[0]:
+                    held[1][str(fp)] = text
+    watermark = state.getCurrentWatermarkMs()
+    final = sorted(w for w in weeks if _week_deadline_ms(w, lag_days) < watermark)
+    if final:
+        yield pd.DataFrame(
+            {
+                "location": [location] * len(final),
+                "week_start": [dt.date.fromisoformat(w) for w in final],
+                "cases": [_week_sum(weeks.pop(w)) for w in final],
+            }
+        )
+    if weeks:
+        state.update((json.dumps(weeks),))
+        state.setTimeoutTimestamp(min(_week_deadline_ms(w, lag_days) for w in weeks))
+    else:
         state.remove()
-        days = json.loads(blob)
-        values = [Decimal(v) for day in days.values() for v in day[1].values() if v is not None]
-        cases = sum(values, Decimal(0)) if values else None
-        yield pd.DataFrame({"location": [location], "week_start": [week], "cases": [cases]})
-        return
-    days = json.loads(state.get[0]) if state.exists else {}
-    for pdf in frames:
-        for date, ts, fp, value in zip(pdf["date"], pdf["_ts"], pdf["_fp"], pdf["new_cases"]):
-            d = str(date)
-            text = None if value is None or pd.isna(value) else str(value)
-            held = days.get(d)
-            if held is None or ts > held[0]:
-                days[d] = [int(ts), {fp: text}]
-            elif ts == held[0]:
-                held[1][fp] = text
-    state.update((json.dumps(days),))
-    week_end = dt.datetime.combine(week, dt.time(), tzinfo=dt.timezone.utc) + dt.timedelta(days=7)
-    state.setTimeoutTimestamp(int(week_end.timestamp() * 1000) + lag_days * _MS_PER_DAY)
-    yield from ()
 
 
 def weekly_cases_stream(stream: DataFrame, lag_days: int = 35) -> DataFrame:
     """Weekly new cases per location, ignoring rows published more than ``lag_days`` after the week.
 
     The watermark is taken on every arriving row, before rows too late for
-    their week are dropped by a plain filter (they still move time on).  The current
-    versions of each (location, date) are kept in per-week state, and a week
-    is emitted once the publication-time watermark passes its end plus the
-    lag -- so state lives about two lags and each week is written once.
+    their week are dropped by a plain filter (they still move time on).  The
+    current versions of each (location, date) of the open weeks are kept in
+    per-location state, and a week is emitted once the publication-time
+    watermark passes its end plus the lag -- so a location's state holds only
+    the weeks of about the last two lags, and each week is written once.
     """
     timed = stream.withWatermark("last_updated", f"{lag_days} days")
     dated = timed.where(F.col("date").isNotNull())
     week = week_start(F.col("date"))
     deadline = day_start_micros(F.date_add(week, 7)) + F.lit(lag_days * _MS_PER_DAY * 1000)
     kept = dated.where(F.unix_micros("last_updated") <= deadline)
-    fingerprint = F.sha2(F.to_json(F.struct(*[F.col(c) for c in stream.columns])), 256)
+    fp1, fp2 = row_fingerprint(stream)
     staged = kept.select(
         "location",
         week.alias("week_start"),
         "date",
         "last_updated",
         F.unix_micros("last_updated").alias("_ts"),
-        fingerprint.alias("_fp"),
+        F.concat_ws(":", fp1, fp2).alias("_fp"),
         "new_cases",
     )
-    return (
-        staged.groupBy("location", "week_start")
-        .applyInPandasWithState(
-            lambda k, it, s: _weekly_state(k, it, s, lag_days),
-            "location string, week_start date, cases decimal(38,2)",
-            "days string",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
+    return staged.groupBy("location").applyInPandasWithState(
+        lambda k, it, s: _weekly_state(k, it, s, lag_days),
+        "location string, week_start date, cases decimal(38,2)",
+        "weeks string",
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
     )
 
 
