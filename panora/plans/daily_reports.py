@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panora.functions.calendar import week_start, year_month, year_range
@@ -168,6 +168,44 @@ def location_case_gap(rows: DataFrame, left: str, right: str) -> DataFrame:
     ).orderBy("date")
 
 
+def hospital_load_peaks(rows: DataFrame) -> DataFrame:
+    """Each location's highest ICU and hospital occupancy, with the earliest day it was reached.
+
+    ``max(struct(value, -day))`` picks the peak and, among equal peaks, the
+    earliest day in one aggregate.
+    """
+    dated = rows.where(F.col("date").isNotNull())
+
+    def peak(column: str) -> Column:
+        v = F.col(column)
+        return F.max(F.when(v.isNotNull(), F.struct(v.alias("v"), (-F.unix_date("date")).alias("d"))))
+
+    peaks = dated.groupBy("location").agg(peak("icu_patients").alias("_icu"), peak("hosp_patients").alias("_hosp"))
+    return peaks.select(
+        "location",
+        F.col("_icu.v").alias("icu_peak"),
+        F.date_from_unix_date(-F.col("_icu.d")).alias("icu_peak_date"),
+        F.col("_hosp.v").alias("hosp_peak"),
+        F.date_from_unix_date(-F.col("_hosp.d")).alias("hosp_peak_date"),
+    )
+
+
+def weekly_testing_positivity(rows: DataFrame) -> DataFrame:
+    """Weekly tests, cases, tests per case and mean positive rate per location, for weeks with testing data."""
+    dated = rows.where(F.col("date").isNotNull())
+    weekly = dated.groupBy("location", week_start(F.col("date")).alias("week_start")).agg(
+        F.sum("new_tests").alias("tests"),
+        F.sum("new_cases").alias("cases"),
+        F.avg("positive_rate").alias("mean_positive_rate"),
+    )
+    tests_per_case = F.when(
+        F.col("cases") > 0, F.col("tests").cast("double") / F.col("cases").cast("double")
+    )
+    return weekly.where(F.col("tests").isNotNull() | F.col("mean_positive_rate").isNotNull()).select(
+        "location", "week_start", "tests", "cases", tests_per_case.alias("tests_per_case"), "mean_positive_rate"
+    )
+
+
 def busiest_locations(rows: DataFrame, n: int = 2) -> list[str]:
     """Names of the ``n`` country locations with most current rows (ties by name)."""
     counts = rows.groupBy("location").count()
@@ -233,6 +271,16 @@ def continent_year_cube_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return continent_year_cube(_country(spark, tables_dir))
 
 
+def hospital_load_peaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = current_rows(daily_table(spark, tables_dir), ["continent", "icu_patients", "hosp_patients"])
+    return hospital_load_peaks(country_rows(rows))
+
+
+def weekly_testing_positivity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    columns = ["continent", "new_tests", "new_cases", "positive_rate"]
+    return weekly_testing_positivity(country_rows(current_rows(daily_table(spark, tables_dir), columns)))
+
+
 def location_case_gap_job(
     spark: SparkSession, tables_dir: str, left: str | None = None, right: str | None = None
 ) -> DataFrame:
@@ -332,3 +380,27 @@ SELECT continent, CAST(year(date) AS INTEGER) AS year,
 FROM country_rows WHERE date IS NOT NULL
 GROUP BY CUBE (continent, year(date))
 """
+
+HOSPITAL_LOAD_PEAKS_SQL = f"""
+WITH {CURRENT_ROWS_CTE},
+dated AS (SELECT * FROM country_rows WHERE date IS NOT NULL),
+icu AS (SELECT location, max(icu_patients) AS icu_peak FROM dated GROUP BY 1),
+icu_day AS (SELECT d.location, min(d.date) AS icu_peak_date FROM dated d JOIN icu i
+            ON d.location = i.location AND d.icu_patients = i.icu_peak GROUP BY 1),
+hosp AS (SELECT location, max(hosp_patients) AS hosp_peak FROM dated GROUP BY 1),
+hosp_day AS (SELECT d.location, min(d.date) AS hosp_peak_date FROM dated d JOIN hosp h
+             ON d.location = h.location AND d.hosp_patients = h.hosp_peak GROUP BY 1)
+SELECT icu.location, icu_peak, icu_peak_date, hosp_peak, hosp_peak_date
+FROM icu LEFT JOIN icu_day USING (location) JOIN hosp USING (location) LEFT JOIN hosp_day USING (location)
+"""
+
+WEEKLY_TESTING_POSITIVITY_SQL = f"""
+WITH {CURRENT_ROWS_CTE},
+w AS (SELECT location, CAST(date_trunc('week', date) AS DATE) AS week_start, sum(new_tests) AS tests,
+             sum(new_cases) AS cases, {exact_mean("positive_rate", 34)} AS mean_positive_rate
+      FROM country_rows WHERE date IS NOT NULL GROUP BY 1, 2)
+SELECT location, week_start, tests, cases,
+       CASE WHEN cases > 0 THEN CAST(tests AS DOUBLE) / CAST(cases AS DOUBLE) END AS tests_per_case,
+       mean_positive_rate
+FROM w WHERE tests IS NOT NULL OR mean_positive_rate IS NOT NULL
+"""
