@@ -19,7 +19,7 @@ from panora.operators.series import (
     running_sum,
     value_runs,
 )
-from panora.operators.versions import country_rows, current_rows
+from panora.operators.versions import country_rows, current_rows, row_fingerprint
 from panora.plans.oracle_sql import CURRENT_ROWS_CTE
 from panora.sources.schemas import STATIC_TRAITS
 from panora.sources.tables import daily_table
@@ -129,11 +129,13 @@ def negative_corrections(rows: DataFrame) -> DataFrame:
 def report_versions(log: DataFrame) -> DataFrame:
     """How often each (location, date) was published, for keys published more than once.
 
-    Three stacked aggregates, each with a partial step: exact copies, then
-    publication times, then keys -- so no level collects a key's rows in one
-    place and no distinct-count rewrite is needed.
+    Three stacked aggregates, each with a partial step: exact copies (rows
+    with the same whole-row fingerprint), then publication times, then keys --
+    so no level collects a key's rows in one place, no distinct-count rewrite
+    is needed, and the first shuffle carries five columns instead of 68.
     """
-    copies = log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    fingerprinted = log.select("location", "date", "last_updated", *row_fingerprint(log))
+    copies = fingerprinted.groupBy(*fingerprinted.columns).agg(F.count(F.lit(1)).alias("_copies"))
     versions = copies.groupBy("location", "date", "last_updated").agg(
         F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct")
     )

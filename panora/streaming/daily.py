@@ -242,12 +242,14 @@ ALERT_COLUMNS = ("location", "date", "continent", "last_updated", "new_cases_smo
 def threshold_alerts(log: DataFrame, threshold: float = 100) -> DataFrame:
     """First date each location's current country rows reach ``threshold``, with the value that day.
 
-    ``min(struct(date, -value))`` gives the earliest date and, on it, the
-    greatest value in one aggregate.
+    ``min(struct(date is NULL, date, -value))`` gives the earliest date (a
+    NULL date only when no dated row qualifies) and, on it, the greatest value
+    in one aggregate.
     """
     value = F.col("new_cases_smoothed_per_million")
     hits = country_rows(latest_versions(log)).where(value >= threshold)
-    first = hits.groupBy("location").agg(F.min(F.struct(F.col("date"), (-value).alias("neg"))).alias("_f"))
+    order = F.struct(F.col("date").isNull().alias("undated"), F.col("date"), (-value).alias("neg"))
+    first = hits.groupBy("location").agg(F.min(order).alias("_f"))
     return first.select("location", F.col("_f.date").alias("first_date"), (-F.col("_f.neg")).alias("value"))
 
 

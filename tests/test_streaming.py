@@ -127,3 +127,18 @@ def test_weekly_cases_across_restarts_in_publication_order(spark, odd_dir):
         part.coalesce(1).write.mode("append").parquet(target)
         got = jobs.stream_weekly_cases_watermarked_job(spark, folder, run_id=run)
     same_rows(got, sd.weekly_cases_batch(table))
+
+
+def test_threshold_alert_prefers_dated_rows(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    # made-up log: a qualifying undated row and two qualifying dated rows on the same first day
+    schema = ("location string, date date, continent string, last_updated timestamp, "
+              "new_cases_smoothed_per_million decimal(30,2)")
+    t = dt.datetime(2021, 5, 1)
+    rows = [("X", None, "Asia", t, Decimal("500")), ("X", dt.date(2021, 3, 2), "Asia", t, Decimal("120")),
+            ("X", dt.date(2021, 3, 2), "Asia", t, Decimal("150")), ("X", dt.date(2021, 3, 9), "Asia", t, Decimal("900")),
+            ("Y", dt.date(2021, 3, 1), None, t, Decimal("999"))]
+    got = [tuple(r) for r in sd.threshold_alerts(spark.createDataFrame(rows, schema)).collect()]
+    assert got == [("X", dt.date(2021, 3, 2), Decimal("150.00"))]
