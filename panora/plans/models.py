@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from panora.functions.calendar import week_start
 from panora.operators.series import calendar_grid, day_index
-from panora.operators.versions import country_rows, current_rows
+from panora.operators.versions import country_rows, current_rows, row_fingerprint
 from panora.plans.emissions import emissions_country_rows
+from panora.sources.storage import run_folder, write_table
 from panora.sources.tables import daily_table, emissions_table
 
 # --- reproduction number ----------------------------------------------------------
@@ -177,19 +178,25 @@ def cases_forecast_next_week(rows: DataFrame, weeks: int = 4) -> DataFrame:
 
 def version_values(log: DataFrame) -> DataFrame:
     """New cases of each published version of each (location, date), exact repeats once."""
-    dated = log.where(F.col("date").isNotNull()).dropDuplicates()
-    return dated.groupBy("location", "date", "last_updated").agg(F.sum("new_cases").alias("value"))
+    keep = ["location", "date", "last_updated", "new_cases"]
+    dated = log.where(F.col("date").isNotNull())
+    distinct = dated.select(*keep, *row_fingerprint(dated)).dropDuplicates()
+    return distinct.groupBy("location", "date", "last_updated").agg(F.sum("new_cases").alias("value"))
 
 
-def reporting_delay_nowcast(log: DataFrame, horizon_days: int = 60) -> DataFrame:
+def reporting_delay_nowcast(log: DataFrame, horizon_days: int = 60, folder: str | None = None) -> DataFrame:
     """Nowcast of final new cases for recent days from the revision history.
 
     For every (location, date) and every delay d up to the horizon, the value
     known d days after the date is the latest version published by then.
     Completeness at delay d is the sum of those values over the mature keys
     (dated at least ``horizon_days`` before the newest publication; a key not
-    yet published at d adds nothing) divided by the current sum of all of them.  A key of age a is nowcast as its current value divided
-    by the completeness at a; keys at or past the horizon keep their value.
+    yet published at d adds nothing) divided by the current sum of all of
+    them.  A key of age a is nowcast as its current value divided by the
+    completeness at a; keys at or past the horizon keep their value.  The
+    delay grid has ``horizon_days + 1`` rows, so its running sum is tiny.
+    With ``folder``, the per-version table, which four branches of the plan
+    read, is written there once.
     """
     versions = version_values(log)
     delay = F.greatest(
@@ -198,6 +205,8 @@ def reporting_delay_nowcast(log: DataFrame, horizon_days: int = 60) -> DataFrame
         F.lit(0),
     )
     timed = versions.withColumn("delay", delay)
+    if folder is not None:
+        timed = write_table(timed, f"{folder}/versions")
     newest = log.select(F.max("last_updated")).scalar()
     as_of = F.floor(F.unix_micros(newest) / F.lit(86_400_000_000)).cast("int")
     key = Window.partitionBy("location", "date").orderBy("last_updated")
@@ -209,17 +218,28 @@ def reporting_delay_nowcast(log: DataFrame, horizon_days: int = 60) -> DataFrame
         F.col("delay").alias("_from"),
         F.when(nxt.isNull(), F.lit(horizon_days)).otherwise(F.least(nxt - 1, F.lit(horizon_days))).alias("_to"),
     )
-    known = spans.where(F.col("_from") <= F.col("_to")).select(
-        "location", "date", "value", F.explode(F.sequence("_from", "_to")).alias("d")
-    )
     current = timed.withColumn("_r", F.row_number().over(key.orderBy(F.col("last_updated").desc()))).where(
         F.col("_r") == 1
     ).select("location", "date", F.col("value").alias("final"), F.col("last_updated"))
     mature = current.where(day_index(F.col("date")) <= as_of - horizon_days)
     mature_total = mature.select(F.sum("final").cast("double")).scalar()
-    pairs = known.join(mature.select("location", "date"), ["location", "date"])
-    completeness = pairs.groupBy("d").agg(
-        F.try_divide(F.sum("value").cast("double"), mature_total).alias("completeness")
+    # Each version counts from its own delay until the next version's: add its
+    # value at the first delay, take it away after the last, and a running sum
+    # over the delay grid gives the total known at every delay.
+    spans = spans.join(mature.select("location", "date"), ["location", "date"], "left_semi")
+    spans = spans.where(F.col("_from") <= F.col("_to"))
+    steps = spans.select(F.col("_from").alias("d"), F.col("value").alias("step")).unionByName(
+        spans.where(F.col("_to") < horizon_days).select(
+            (F.col("_to") + 1).alias("d"), (-F.col("value")).alias("step")
+        )
+    )
+    grid = log.sparkSession.range(horizon_days + 1).select(F.col("id").cast("int").alias("d"))
+    per_delay = grid.join(steps.groupBy("d").agg(F.sum("step").alias("_step")), "d", "left")
+    running = Window.orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    completeness = per_delay.select(
+        "d",
+        F.try_divide(F.sum(F.coalesce(F.col("_step"), F.lit(0))).over(running).cast("double"), mature_total)
+        .alias("completeness"),
     )
     recent = current.withColumn("age", (as_of - day_index(F.col("date"))).cast("int"))
     joined = recent.join(completeness, recent.age == completeness.d, "left")
@@ -249,9 +269,17 @@ def monthly_profiles(rows: DataFrame, start: str = "2020-01", end: str = "2023-1
     return with_curve.select("location", scaled.alias("profile"))
 
 
-def trajectory_clusters(rows: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """Locations grouped by the shape of their monthly curves (k-means on unit-peak profiles)."""
-    profiles = monthly_profiles(rows).withColumn("features", array_to_vector("profile"))
+def trajectory_clusters(rows: DataFrame, k: int = 4, seed: int = 7, folder: str | None = None) -> DataFrame:
+    """Locations grouped by the shape of their monthly curves (k-means on unit-peak profiles).
+
+    With ``folder``, the profiles (one row per location) are written there
+    first, so k-means iterates over a small stored table instead of
+    recomputing the reduction of the daily log on every pass.
+    """
+    profiles = monthly_profiles(rows)
+    if folder is not None:
+        profiles = write_table(profiles, f"{folder}/profiles")
+    profiles = profiles.withColumn("features", array_to_vector("profile"))
     n = profiles.count()
     model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(profiles)
     assigned = model.transform(profiles)
@@ -350,11 +378,12 @@ def cases_forecast_next_week_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def reporting_delay_nowcast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reporting_delay_nowcast(daily_table(spark, tables_dir))
+    return reporting_delay_nowcast(daily_table(spark, tables_dir), folder=run_folder(spark, "reporting_delay_nowcast"))
 
 
 def trajectory_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trajectory_clusters(_country(spark, tables_dir, "new_cases_per_million"))
+    rows = _country(spark, tables_dir, "new_cases_per_million")
+    return trajectory_clusters(rows, folder=run_folder(spark, "trajectory_clusters"))
 
 
 def emissions_changepoints_job(spark: SparkSession, tables_dir: str) -> DataFrame:
