@@ -1,0 +1,85 @@
+"""Compaction of an append-only streaming log into base tables.
+
+A stream appends rows exactly once to a log (Spark's file sink), each row
+stamped with its micro-batch's trigger time (``_ingested_at``).  A compaction
+writes ``reduce(latest base + log rows newer than it)`` as a new base version
+``<base_root>/upto=<micros>``, where ``upto`` is the newest stamp it covers.
+Readers take the latest base plus the log rows after it, so a reader never
+scans the whole log once it has been compacted, and no earlier file is
+rewritten or deleted.
+
+This is correct whenever ``reduce`` can be applied in steps:
+``reduce(A + B) == reduce(reduce(A) + B)`` -- true of the current-version
+reduction, which keeps the latest rows of each key.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from panora.sources.storage import write_table
+
+STAMP = "_ingested_at"
+
+# Conditions Spark reports for a base folder that was never written.
+NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+Reduce = Callable[[DataFrame], DataFrame]
+
+
+def stamped(stream: DataFrame) -> DataFrame:
+    """The stream with every row stamped with its micro-batch's trigger time."""
+    return stream.withColumn(STAMP, F.current_timestamp())
+
+
+def latest_base(spark: SparkSession, base_root: str) -> tuple[str, int] | None:
+    """Folder and coverage (microseconds) of the newest base, or None before the first compaction."""
+    try:
+        files = spark.read.parquet(base_root).inputFiles()
+    except AnalysisException as err:
+        if err.getCondition() in NOTHING_WRITTEN:
+            return None
+        raise
+    versions = {int(m.group(1)) for f in files if (m := re.search(r"/upto=(\d+)/", f))}
+    if not versions:
+        return None
+    upto = max(versions)
+    return f"{base_root.rstrip('/')}/upto={upto}", upto
+
+
+def _pending(spark: SparkSession, log_dir: str, upto: int | None) -> DataFrame:
+    log = spark.read.parquet(log_dir)
+    if upto is not None:
+        log = log.where(F.unix_micros(STAMP) > F.lit(upto))
+    return log
+
+
+def read_compacted(spark: SparkSession, log_dir: str, base_root: str, reduce: Reduce) -> DataFrame:
+    """``reduce`` over the latest base and the log rows it does not cover yet."""
+    base = latest_base(spark, base_root)
+    pending = _pending(spark, log_dir, base[1] if base else None).drop(STAMP)
+    if base is None:
+        return reduce(pending)
+    return reduce(spark.read.parquet(base[0]).unionByName(pending))
+
+
+def compact(spark: SparkSession, log_dir: str, base_root: str, reduce: Reduce) -> str:
+    """Writes a new base covering everything logged so far and returns its folder."""
+    base = latest_base(spark, base_root)
+    pending = _pending(spark, log_dir, base[1] if base else None)
+    newest = pending.agg(F.max(F.unix_micros(STAMP))).first()[0]
+    if newest is None:
+        if base is None:
+            raise ValueError("nothing has been logged yet")
+        return base[0]
+    rows = pending.drop(STAMP)
+    if base is not None:
+        rows = spark.read.parquet(base[0]).unionByName(rows)
+    folder = f"{base_root.rstrip('/')}/upto={newest}"
+    write_table(reduce(rows), folder)
+    return folder

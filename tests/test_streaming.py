@@ -142,3 +142,23 @@ def test_threshold_alert_prefers_dated_rows(spark):
             ("Y", dt.date(2021, 3, 1), None, t, Decimal("999"))]
     got = [tuple(r) for r in sd.threshold_alerts(spark.createDataFrame(rows, schema)).collect()]
     assert got == [("X", dt.date(2021, 3, 2), Decimal("150.00"))]
+
+
+def test_compaction_reads_base_plus_pending_rows(spark, odd_dir):
+    from panora.streaming.sources import run_available, stream_table
+
+    table = daily_table(spark, odd_dir)
+    folder, deliver = split_source(spark, table, "daily_panel", 3)
+    work = tempfile.mkdtemp(prefix="panora-compact-")
+    log, base, cp = f"{work}/log", f"{work}/base", f"{work}/cp"
+    deliver(0)
+    run_available(sd.start_panel_log(stream_table(spark, folder, "daily_panel"), log, cp))
+    first = sd.compact_panel(spark, log, base)
+    deliver(1)
+    deliver(2)
+    run_available(sd.start_panel_log(stream_table(spark, folder, "daily_panel"), log, cp))
+    mixed = sd.read_current_panel(spark, log, base)
+    same_rows(mixed, current_rows(table))
+    second = sd.compact_panel(spark, log, base)
+    assert second != first
+    same_rows(spark.read.parquet(second), current_rows(table))
