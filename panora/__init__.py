@@ -8,7 +8,7 @@ operators, so the same code runs on a laptop or a large cluster.
 Layout:
 
 * ``panora.sources``   -- schemas, table loading, raw CSV text parsing, writers.
-* ``panora.functions`` -- column expressions (parsing, calendar buckets, rounding).
+* ``panora.functions`` -- column expressions (calendar buckets that ignore the session time zone).
 * ``panora.operators`` -- general panel operators (current versions, top-k,
   best row per group, period comparison, run-length intervals, ...).
 * ``panora.plans``     -- the analyses and jobs themselves.

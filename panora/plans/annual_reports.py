@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from panora.functions.calendar import decade
 from panora.operators.grouping import best_row_per_group, top_groups
 from panora.plans.emissions import emissions_country_rows
-from panora.plans.oracle_sql import COUNTRY_YEARS_CTE
+from panora.plans.duckdb_sql import COUNTRY_YEARS_CTE
 from panora.sources.schemas import FUEL_COLUMNS, WORLD_CODE
 from panora.sources.tables import emissions_table
 

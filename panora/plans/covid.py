@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from panora.functions.calendar import year_month, year_range
 from panora.operators.grouping import count_members, top_groups
 from panora.operators.versions import country_rows, current_country_rows
-from panora.plans.oracle_sql import CURRENT_ROWS_CTE, exact_mean
+from panora.plans.duckdb_sql import CURRENT_ROWS_CTE, exact_mean
 from panora.sources.schemas import DAILY_PREVIEW_COLUMNS
 from panora.sources.tables import daily_table
 

@@ -20,7 +20,7 @@ from panora.operators.series import (
     value_runs,
 )
 from panora.operators.versions import country_rows, current_rows, row_fingerprint
-from panora.plans.oracle_sql import CURRENT_ROWS_CTE
+from panora.plans.duckdb_sql import CURRENT_ROWS_CTE
 from panora.sources.schemas import STATIC_TRAITS
 from panora.sources.tables import daily_table
 

@@ -16,7 +16,7 @@ from panora.operators.compare import compare_series
 from panora.operators.grouping import best_row_per_group, top_per_group
 from panora.operators.versions import country_rows, current_rows
 from panora.plans.covid import first_half_window
-from panora.plans.oracle_sql import CURRENT_ROWS_CTE, exact_mean
+from panora.plans.duckdb_sql import CURRENT_ROWS_CTE, exact_mean
 from panora.sources.schemas import CONTINENT_COLUMNS
 from panora.sources.tables import daily_table
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panora.operators.compare import compare_series
 from panora.operators.grouping import best_row_per_group, top_groups
-from panora.plans.oracle_sql import COUNTRY_YEARS_CTE, exact_mean
+from panora.plans.duckdb_sql import COUNTRY_YEARS_CTE, exact_mean
 from panora.sources.schemas import EMISSIONS_COLUMNS, EMISSIONS_ROLLUP_CODES
 from panora.sources.tables import emissions_table
 

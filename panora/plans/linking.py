@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panora.functions.calendar import year_range
 from panora.operators.versions import country_rows, current_rows
 from panora.plans.emissions import emissions_country_rows
-from panora.plans.oracle_sql import COUNTRY_YEARS_CTE, CURRENT_ROWS_CTE
+from panora.plans.duckdb_sql import COUNTRY_YEARS_CTE, CURRENT_ROWS_CTE
 from panora.sources.schemas import EMISSIONS_ROLLUP_CODES
 from panora.sources.tables import daily_table, emissions_table
 
