@@ -91,4 +91,8 @@ def approx_heavy_locations_job(spark: SparkSession, tables_dir: str) -> DataFram
 def location_sample_by_continent_job(
     spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 0
 ) -> DataFrame:
-    return location_sample_by_continent(_country(spark, tables_dir), fraction, seed)
+    """Samples whole locations; drawing on the raw log first gives the same rows and
+    sends only the sampled locations through the version reduction."""
+    daily = daily_table(spark, tables_dir)
+    drawn = daily.where(location_draw(F.col("location"), seed) < fraction)
+    return location_sample_by_continent(country_rows(current_rows(drawn)), fraction, seed)
