@@ -260,42 +260,109 @@ def threshold_alerts(log: DataFrame, threshold: float = 100) -> DataFrame:
     return first.select("location", F.col("_f.date").alias("first_date"), (-F.col("_f.neg")).alias("value"))
 
 
-ALERTS_SCHEMA = "location string, first_date date, value decimal(30,2), batch_id long"
+ALERT_UPDATE_SCHEMA = (
+    "location string, first_date date, value decimal(30,2), active boolean, raised boolean"
+)
+ALERTS_SCHEMA = ALERT_UPDATE_SCHEMA + ", batch_id long"
 
 
-def start_threshold_alerts(
-    stream: DataFrame, log_dir: str, alerts_dir: str, checkpoint: str, threshold: float = 100
-):
-    """Keeps a narrow log of the stream and raises each location's alert once.
+def _alert_of(days: dict) -> tuple[str | None, str | None] | None:
+    """Earliest date (undated last) whose current rows qualify, with its best value."""
+    hits = [(d == "", d, q) for d, (_, q) in days.items() if q is not None]
+    if not hits:
+        return None
+    _, day, value = min(hits, key=lambda h: (h[0], h[1]))
+    return (day or None), value
 
-    Each batch appends its rows' alert columns to the log, then appends the
-    alerts of locations that have none yet; a retried batch finds its alerts
-    already written and adds none.
+
+def _alert_state(key, frames, state, threshold: float):
+    """Per location: per date, the newest publication time and the best qualifying value then.
+
+    Emits the location's alert whenever it changes (``active`` false when it
+    no longer holds), and marks the first one ever emitted as ``raised``.
+    State is bounded by the days the location reports.
     """
-    spark = stream.sparkSession
-    spark.createDataFrame([], ALERTS_SCHEMA).write.mode("append").parquet(alerts_dir)
+    (location,) = key
+    held = json.loads(state.get[0]) if state.exists else {"days": {}, "raised": False, "sent": None}
+    days = held["days"]
+    for pdf in frames:
+        value = pdf["new_cases_smoothed_per_million"]
+        bar = Decimal(str(threshold))
+        qualifies = pdf["continent"].notna() & value.map(lambda v: v is not None and not pd.isna(v) and v >= bar)
+        for day, ts, ok, v in zip(pdf["date"], pdf["_ts"], qualifies, value):
+            d = "" if day is None or pd.isna(day) else str(day)
+            q = str(v) if ok else None
+            old = days.get(d)
+            if old is None or ts > old[0]:
+                days[d] = [int(ts), q]
+            elif ts == old[0] and q is not None and (old[1] is None or Decimal(q) > Decimal(old[1])):
+                old[1] = q
+    alert = _alert_of(days)
+    sent = None if held["sent"] is None else tuple(held["sent"])
+    if alert != sent:
+        raised = alert is not None and not held["raised"]
+        held["raised"] = held["raised"] or raised
+        held["sent"] = None if alert is None else list(alert)
+        day, value = alert if alert is not None else (sent[0], None)
+        yield pd.DataFrame({
+            "location": [location],
+            "first_date": [None if day is None else dt.date.fromisoformat(day)],
+            "value": [None if value is None else Decimal(value)],
+            "active": [alert is not None],
+            "raised": [raised],
+        })
+    state.update((json.dumps(held),))
+
+
+def alert_updates(stream: DataFrame, threshold: float = 100) -> DataFrame:
+    """Changes of each location's threshold alert as the stream arrives."""
+    staged = stream.select(
+        "location", "date", "continent", F.unix_micros("last_updated").alias("_ts"),
+        "new_cases_smoothed_per_million",
+    )
+    return staged.groupBy("location").applyInPandasWithState(
+        lambda k, it, s: _alert_state(k, it, s, threshold),
+        ALERT_UPDATE_SCHEMA,
+        "held string",
+        "update",
+        GroupStateTimeout.NoTimeout,
+    )
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        batch.select(*ALERT_COLUMNS).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(log_dir)
-        found = threshold_alerts(session.read.parquet(log_dir).drop("batch_id"), threshold)
-        raised = session.read.schema(ALERTS_SCHEMA).parquet(alerts_dir).select("location")
-        fresh = found.join(raised, "location", "left_anti")
-        fresh.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(alerts_dir)
+
+def start_threshold_alerts(stream: DataFrame, alerts_dir: str, checkpoint: str, threshold: float = 100):
+    """Appends every alert change, with its batch id, to the alerts table.
+
+    A retried batch appends the same rows again under the same batch id;
+    readers take each location's row of the latest batch, so nothing counts twice.
+    """
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(alerts_dir)
 
     return (
-        stream.writeStream.foreachBatch(step)
+        alert_updates(stream, threshold)
+        .writeStream.outputMode("update")
+        .foreachBatch(append)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
-def read_threshold_alerts(spark: SparkSession, log_dir: str, threshold: float = 100) -> DataFrame:
-    """The alert of every location over everything logged so far."""
-    return threshold_alerts(spark.read.parquet(log_dir).drop("batch_id"), threshold)
+def read_threshold_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:
+    """Each location's current alert: its update from the latest batch, if still active."""
+    updates = spark.read.schema(ALERTS_SCHEMA).parquet(alerts_dir)
+    latest = updates.groupBy("location").agg(
+        F.max(F.struct("batch_id", "active", "first_date", "value")).alias("_u")
+    )
+    return latest.where(F.col("_u.active")).select(
+        "location", F.col("_u.first_date").alias("first_date"), F.col("_u.value").alias("value")
+    )
 
 
 def read_raised_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:
-    """Alerts as raised by the stream, one per location."""
-    return spark.read.schema(ALERTS_SCHEMA).parquet(alerts_dir).drop("batch_id")
+    """Alerts as first raised by the stream, one per location."""
+    raised = spark.read.schema(ALERTS_SCHEMA).parquet(alerts_dir).where(F.col("raised"))
+    return raised.groupBy("location").agg(
+        F.min(F.struct("batch_id", "first_date", "value")).alias("_r")
+    ).select("location", F.col("_r.first_date").alias("first_date"), F.col("_r.value").alias("value"))

@@ -162,3 +162,32 @@ def test_compaction_reads_base_plus_pending_rows(spark, odd_dir):
     second = sd.compact_panel(spark, log, base)
     assert second != first
     same_rows(spark.read.parquet(second), current_rows(table))
+
+
+def test_revised_alert_moves_but_is_raised_once(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from panora.sources.schemas import DAILY_TABLE_SCHEMA
+    from panora.sources.storage import run_folder
+
+    # made-up reports: day 1 crosses the threshold, then is revised below it while day 2 crosses
+    def report(day, value, published):
+        values = {c: None for c in DAILY_TABLE_SCHEMA.fieldNames()}
+        values.update(iso_code="XXXX", continent="Asia", location="Xland", date=dt.date(2021, 3, day),
+                      new_cases_smoothed_per_million=Decimal(value), last_updated=published)
+        return tuple(values[c] for c in DAILY_TABLE_SCHEMA.fieldNames())
+
+    folder = tempfile.mkdtemp(prefix="panora-stream-src-")
+    target = os.path.join(folder, "daily_panel.parquet")
+    first = [report(1, "150", dt.datetime(2021, 3, 2))]
+    second = [report(1, "50", dt.datetime(2021, 3, 5)), report(2, "120", dt.datetime(2021, 3, 5))]
+    run = new_run_id()
+    spark.createDataFrame(first, DAILY_TABLE_SCHEMA).coalesce(1).write.mode("append").parquet(target)
+    got = jobs.stream_threshold_alerts_job(spark, folder, run_id=run).collect()
+    assert [tuple(r) for r in got] == [("Xland", dt.date(2021, 3, 1), Decimal("150.00"))]
+    spark.createDataFrame(second, DAILY_TABLE_SCHEMA).coalesce(1).write.mode("append").parquet(target)
+    got = jobs.stream_threshold_alerts_job(spark, folder, run_id=run).collect()
+    assert [tuple(r) for r in got] == [("Xland", dt.date(2021, 3, 2), Decimal("120.00"))]
+    raised = sd.read_raised_alerts(spark, run_folder(spark, "stream_threshold_alerts", run) + "/alerts").collect()
+    assert [tuple(r) for r in raised] == [("Xland", dt.date(2021, 3, 1), Decimal("150.00"))]
