@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panora.functions.calendar import decade
-from panora.operators.grouping import best_row_per_group, top_groups
+from panora.operators.grouping import best_row_per_group, split_dense_rank, top_groups
 from panora.plans.emissions import emissions_country_rows
 from panora.plans.duckdb_sql import COUNTRY_YEARS_CTE
 from panora.sources.schemas import FUEL_COLUMNS, WORLD_CODE
@@ -142,10 +142,13 @@ def emissions_decade_rollup(rows: DataFrame) -> DataFrame:
 
 
 def emissions_rank_per_year(rows: DataFrame) -> DataFrame:
-    """Dense rank of every distinct row with a total, by total descending within its year."""
-    distinct = rows.dropDuplicates().where(F.col("total").isNotNull())
-    w = Window.partitionBy("year").orderBy(F.col("total").desc())
-    return distinct.select("year", "country", "total", F.dense_rank().over(w).alias("rank"))
+    """Dense rank of every distinct row with a total, by total descending within its year.
+
+    Ranked with :func:`split_dense_rank`, so a year holding most of the rows
+    is still ranked by many tasks.
+    """
+    distinct = rows.dropDuplicates().where(F.col("total").isNotNull()).select("year", "country", "total")
+    return split_dense_rank(distinct, "year", "total").select("year", "country", "total", "rank")
 
 
 def top_per_capita_emitters(rows: DataFrame, year: int = 2021, k: int = 10) -> DataFrame:

@@ -58,3 +58,19 @@ def test_swapping_sides_keeps_the_gap(spark, sf001):
         assert back[year][1] == gap
         if gap not in (None, 0):
             assert back[year][0] == who
+
+
+def test_split_dense_rank_equals_window_dense_rank(spark):
+    from pyspark.sql import Window
+
+    from panora.operators.grouping import split_dense_rank
+
+    # made-up values: one heavy group with many ties, one small group, NULLs
+    rows = [("heavy", float(v % 97)) for v in range(3000)] + [("small", 5.0), ("small", 5.0), ("small", 1.0)]
+    rows += [("heavy", None), ("small", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = split_dense_rank(df, "g", "v", buckets=8)
+    want = df.where(F.col("v").isNotNull()).withColumn(
+        "rank", F.dense_rank().over(Window.partitionBy("g").orderBy(F.col("v").desc())))
+    same(got.where(F.col("v").isNotNull()), want)
+    assert got.where(F.col("v").isNull() & F.col("rank").isNull()).count() == 2
