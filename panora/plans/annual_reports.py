@@ -30,6 +30,16 @@ def peak_emission_year_all(rows: DataFrame) -> DataFrame:
     return best.select("country", F.col("year").alias("peak_year"), F.col("total").alias("peak_total"))
 
 
+def per_capita_peak(rows: DataFrame) -> DataFrame:
+    """Every country's year of highest per-capita emissions (earliest on ties; NULL when never reported)."""
+    best = best_row_per_group(
+        rows.select("country", "year", "per_capita"),
+        ["country"],
+        [F.col("per_capita").desc_nulls_last(), F.col("year").asc()],
+    )
+    return best.select("country", F.col("year").alias("peak_year"), F.col("per_capita").alias("peak_per_capita"))
+
+
 def emissions_leader_per_year(rows: DataFrame) -> DataFrame:
     """The country with the largest total in each year (smallest name on ties)."""
     best = best_row_per_group(
@@ -173,6 +183,10 @@ def peak_emission_year_all_job(spark: SparkSession, tables_dir: str) -> DataFram
     return peak_emission_year_all(_rows(spark, tables_dir))
 
 
+def per_capita_peak_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return per_capita_peak(_rows(spark, tables_dir))
+
+
 def emissions_leader_per_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return emissions_leader_per_year(_rows(spark, tables_dir))
 
@@ -326,3 +340,9 @@ SELECT country, per_capita, total
 FROM (SELECT DISTINCT * FROM country_years) WHERE year = 2021 AND per_capita IS NOT NULL
 ORDER BY per_capita DESC, country, total DESC NULLS LAST LIMIT 10
 """
+
+PER_CAPITA_PEAK_SQL = f"""
+WITH {COUNTRY_YEARS_CTE}
+SELECT country, year AS peak_year, per_capita AS peak_per_capita FROM country_years
+QUALIFY row_number() OVER (PARTITION BY country ORDER BY per_capita DESC NULLS LAST, year) = 1
+"""

@@ -206,6 +206,14 @@ def weekly_testing_positivity(rows: DataFrame) -> DataFrame:
     )
 
 
+def vaccination_milestones(rows: DataFrame, levels: Sequence[int] = (50, 70)) -> DataFrame:
+    """First day each location's fully-vaccinated share reached each level (per hundred people)."""
+    share = F.col("people_fully_vaccinated_per_hundred")
+    dated = rows.where(F.col("date").isNotNull())
+    firsts = [F.min(F.when(share >= level, F.col("date"))).alias(f"reached_{level}") for level in levels]
+    return dated.groupBy("location").agg(F.max(share).alias("max_fully_vaccinated"), *firsts)
+
+
 def busiest_locations(rows: DataFrame, n: int = 2) -> list[str]:
     """Names of the ``n`` country locations with most current rows (ties by name)."""
     counts = rows.groupBy("location").count()
@@ -281,6 +289,11 @@ def weekly_testing_positivity_job(spark: SparkSession, tables_dir: str) -> DataF
     return weekly_testing_positivity(country_rows(current_rows(daily_table(spark, tables_dir), columns)))
 
 
+def vaccination_milestones_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = current_rows(daily_table(spark, tables_dir), ["continent", "people_fully_vaccinated_per_hundred"])
+    return vaccination_milestones(country_rows(rows))
+
+
 def location_case_gap_job(
     spark: SparkSession, tables_dir: str, left: str | None = None, right: str | None = None
 ) -> DataFrame:
@@ -404,3 +417,11 @@ SELECT location, week_start, tests, cases,
        mean_positive_rate
 FROM w WHERE tests IS NOT NULL OR mean_positive_rate IS NOT NULL
 """
+
+VACCINATION_MILESTONES_SQL = f"""
+WITH {CURRENT_ROWS_CTE}
+SELECT location, max(people_fully_vaccinated_per_hundred) AS max_fully_vaccinated,
+       min(CASE WHEN people_fully_vaccinated_per_hundred >= 50 THEN date END) AS reached_50,
+       min(CASE WHEN people_fully_vaccinated_per_hundred >= 70 THEN date END) AS reached_70
+FROM country_rows WHERE date IS NOT NULL GROUP BY location
+"""

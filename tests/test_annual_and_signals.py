@@ -13,6 +13,7 @@ from tests.helpers import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 CASES = [
     (ar.peak_emission_year_all_job, ar.PEAK_EMISSION_YEAR_ALL_SQL),
+    (ar.per_capita_peak_job, ar.PER_CAPITA_PEAK_SQL),
     (ar.emissions_leader_per_year_job, ar.EMISSIONS_LEADER_PER_YEAR_SQL),
     (ar.emission_yoy_change_job, ar.EMISSION_YOY_CHANGE_SQL),
     (ar.emission_fuel_shares_job, ar.EMISSION_FUEL_SHARES_SQL),

@@ -24,6 +24,7 @@ CASES = [
     (dr.continent_year_cube_job, dr.CONTINENT_YEAR_CUBE_SQL),
     (dr.hospital_load_peaks_job, dr.HOSPITAL_LOAD_PEAKS_SQL),
     (dr.weekly_testing_positivity_job, dr.WEEKLY_TESTING_POSITIVITY_SQL),
+    (dr.vaccination_milestones_job, dr.VACCINATION_MILESTONES_SQL),
     (dc.cases_running_total_check_job, dc.CASES_RUNNING_TOTAL_CHECK_SQL),
     (dc.smoothed_cases_7day_job, dc.SMOOTHED_CASES_7DAY_SQL),
     (dc.per_million_check_job, dc.PER_MILLION_CHECK_SQL),
