@@ -3,7 +3,9 @@
 A stream appends rows exactly once to a log (Spark's file sink), each row
 stamped with its micro-batch's trigger time (``_ingested_at``).  A compaction
 writes ``reduce(latest base + log rows newer than it)`` as a new base version
-``<base_root>/upto=<micros>``, where ``upto`` is the newest stamp it covers.
+``<base_root>/upto=<micros>/attempt=<id>``, where ``upto`` is the newest stamp
+it covers.  Only an attempt whose write committed has data files, so a
+compaction cut short leaves nothing that readers or the next compaction use.
 Readers take the latest base plus the log rows after it, so a reader never
 scans the whole log once it has been compacted, and no earlier file is
 rewritten or deleted.
@@ -22,7 +24,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panora.sources.storage import write_table
+from panora.sources.storage import new_run_id, write_table
 
 STAMP = "_ingested_at"
 
@@ -45,11 +47,13 @@ def latest_base(spark: SparkSession, base_root: str) -> tuple[str, int] | None:
         if err.getCondition() in NOTHING_WRITTEN:
             return None
         raise
-    versions = {int(m.group(1)) for f in files if (m := re.search(r"/upto=(\d+)/", f))}
-    if not versions:
+    attempts = {
+        (int(m.group(1)), m.group(2)) for f in files if (m := re.search(r"/upto=(\d+)/attempt=([^/]+)/", f))
+    }
+    if not attempts:
         return None
-    upto = max(versions)
-    return f"{base_root.rstrip('/')}/upto={upto}", upto
+    upto, attempt = max(attempts)
+    return f"{base_root.rstrip('/')}/upto={upto}/attempt={attempt}", upto
 
 
 def _pending(spark: SparkSession, log_dir: str, upto: int | None) -> DataFrame:
@@ -80,6 +84,6 @@ def compact(spark: SparkSession, log_dir: str, base_root: str, reduce: Reduce) -
     rows = pending.drop(STAMP)
     if base is not None:
         rows = spark.read.parquet(base[0]).unionByName(rows)
-    folder = f"{base_root.rstrip('/')}/upto={newest}"
+    folder = f"{base_root.rstrip('/')}/upto={newest}/attempt={new_run_id()}"
     write_table(reduce(rows), folder)
     return folder

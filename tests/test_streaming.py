@@ -191,3 +191,15 @@ def test_revised_alert_moves_but_is_raised_once(spark):
     assert [tuple(r) for r in got] == [("Xland", dt.date(2021, 3, 2), Decimal("120.00"))]
     raised = sd.read_raised_alerts(spark, run_folder(spark, "stream_threshold_alerts", run) + "/alerts").collect()
     assert [tuple(r) for r in raised] == [("Xland", dt.date(2021, 3, 1), Decimal("150.00"))]
+
+
+def test_cut_short_compaction_is_ignored(spark):
+    from panora.streaming import compaction
+
+    base_root = tempfile.mkdtemp(prefix="panora-bases-")
+    good = f"{base_root}/upto=100/attempt=a"
+    spark.createDataFrame([(1,)], "x int").write.parquet(good)
+    # a later attempt that never committed: only Spark's hidden working folder exists
+    os.makedirs(f"{base_root}/upto=200/attempt=b/_temporary/0")
+    assert compaction.latest_base(spark, base_root) == (good, 100)
+    assert compaction.latest_base(spark, tempfile.mkdtemp(prefix="panora-empty-") + "/none") is None
