@@ -36,6 +36,7 @@ def test_emissions_csv_round_trip_and_header_check(spark, odd_dir):
 def test_reordered_header_binds_by_position_or_fails_when_checked(spark):
     folder = tempfile.mkdtemp(prefix="panora-csv-")
     path = os.path.join(folder, "swapped.csv")
+    # made-up file whose header swaps two columns
     header = list(EMISSIONS_HEADER)
     header[5], header[6] = header[6], header[5]
     with open(path, "w") as f:

@@ -16,6 +16,7 @@ D = dt.date(2021, 2, 28)
 
 
 def log(spark):
+    # made-up publication log with revisions, ties, repeats and odd keys
     d = Decimal
     rows = [
         ("A", D, d("1"), d("1"), T1),          # superseded by the two T2 versions below
