@@ -69,16 +69,19 @@ def peak_emission_year(
     )
 
 
-def lowest_emitters(rows: DataFrame, since: int = 1990, k: int = 5) -> DataFrame:
+def lowest_emitters(rows: DataFrame, since: int = 1990, k: int = 5, skip_missing: bool = False) -> DataFrame:
     """The k countries with the smallest summed ``total`` from ``since`` on, with their mean.
 
-    NULL sums come first: a country without data ranks as the lowest emitter.
+    NULL sums come first: a country without data ranks as the lowest emitter,
+    unless ``skip_missing`` leaves such countries out.
     """
     sums = (
         rows.where(F.col("year") >= since)
         .groupBy("country")
         .agg(F.sum("total").alias("total_co2"), F.avg("total").alias("avg_co2"))
     )
+    if skip_missing:
+        sums = sums.where(F.col("total_co2").isNotNull())
     return top_groups(sums, [F.col("total_co2").asc_nulls_first(), F.col("country").asc()], k)
 
 
@@ -143,8 +146,10 @@ def peak_emission_year_job(
     return peak_emission_year(_rows(spark, tables_dir), countries, start, end)
 
 
-def lowest_emitters_job(spark: SparkSession, tables_dir: str, since: int = 1990, k: int = 5) -> DataFrame:
-    return lowest_emitters(_rows(spark, tables_dir), since, k)
+def lowest_emitters_job(
+    spark: SparkSession, tables_dir: str, since: int = 1990, k: int = 5, skip_missing: bool = False
+) -> DataFrame:
+    return lowest_emitters(_rows(spark, tables_dir), since, k, skip_missing)
 
 
 def emission_gap_job(

@@ -142,6 +142,7 @@ def test_annual_analyses(annual):
     assert rows(emissions.lowest_emitters(r)) == [
         ("Antarctica", None, None), ("Niue", d("0"), d("0")), ("Tuvalu", d("0.01"), d("0.01")),
         ("France", d("40"), d("40")), ("Russia", d("960"), d("240"))]
+    assert rows(emissions.lowest_emitters(r, skip_missing=True))[0] == ("Niue", d("0"), d("0"))
     assert rows(emissions.emission_gap(r)) == [
         (1990, "USA", d("300")), (1991, "RUS", d("50")), (1992, "USA", d("0")), (1993, "USA", None)]
 
