@@ -49,13 +49,21 @@ def latest_versions(
     key: Sequence[str] = VERSION_KEY,
     version: str = VERSION_TIME,
     columns: Sequence[str] | None = None,
+    as_set: bool = False,
 ) -> DataFrame:
     """Rows of ``log`` holding the greatest ``version`` of their ``key``, exact repeats once.
 
     NULL key values form one group (window partitions compare NULLs as equal).
     With ``columns``, only the key, the version and those columns are kept.
+    With ``as_set`` as well, the result is the *set* of distinct kept rows:
+    two current rows that differ only outside ``columns`` become one.  That
+    is exact for analyses that only take maxima, minima or distinct values,
+    and it lets the scan read just the kept columns.
     """
-    if columns is None:
+    if columns is not None and as_set:
+        keep = list(dict.fromkeys([*key, version, *columns]))
+        distinct = log.select(*keep).dropDuplicates()
+    elif columns is None:
         distinct = log.dropDuplicates()
     else:
         keep = list(dict.fromkeys([*key, version, *columns]))
@@ -71,12 +79,13 @@ def latest_versions(
     return ranked.where(F.col("_version_rank") == 1).drop("_version_rank")
 
 
-def current_rows(daily: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def current_rows(daily: DataFrame, columns: Sequence[str] | None = None, as_set: bool = False) -> DataFrame:
     """Current version of every ``(location, date)`` of the daily publication log.
 
-    With ``columns``, only ``location``, ``date``, ``last_updated`` and those are kept.
+    With ``columns``, only ``location``, ``date``, ``last_updated`` and those
+    are kept; ``as_set`` is explained in :func:`latest_versions`.
     """
-    return latest_versions(daily, VERSION_KEY, VERSION_TIME, columns)
+    return latest_versions(daily, VERSION_KEY, VERSION_TIME, columns, as_set)
 
 
 def country_rows(rows: DataFrame) -> DataFrame:
@@ -84,8 +93,10 @@ def country_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("continent").isNotNull())
 
 
-def current_country_rows(daily: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def current_country_rows(
+    daily: DataFrame, columns: Sequence[str] | None = None, as_set: bool = False
+) -> DataFrame:
     """Current daily rows of countries: the input of the epidemic analyses."""
     if columns is not None and "continent" not in columns:
         columns = ["continent", *columns]
-    return country_rows(current_rows(daily, columns))
+    return country_rows(current_rows(daily, columns, as_set))

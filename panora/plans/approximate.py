@@ -72,12 +72,12 @@ def location_sample_by_continent(rows: DataFrame, fraction: float = 0.1, seed: i
 # --- jobs over a tables folder ------------------------------------------------
 
 
-def _country(spark: SparkSession, tables_dir: str, columns=None) -> DataFrame:
-    return country_rows(current_rows(daily_table(spark, tables_dir), columns))
+def _country(spark: SparkSession, tables_dir: str, columns=None, as_set: bool = False) -> DataFrame:
+    return country_rows(current_rows(daily_table(spark, tables_dir), columns, as_set))
 
 
 def approx_distinct_locations_per_continent_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx_distinct_locations_per_continent(_country(spark, tables_dir, ["continent"]))
+    return approx_distinct_locations_per_continent(_country(spark, tables_dir, ["continent"], as_set=True))
 
 
 def approx_new_cases_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -147,7 +147,9 @@ def covid_country_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def countries_per_continent_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return countries_per_continent(_rows(spark, tables_dir))
+    # distinct locations only: the reduction may treat current rows as a set
+    rows = current_country_rows(daily_table(spark, tables_dir), ["continent"], as_set=True)
+    return countries_per_continent(rows)
 
 
 def deaths_per_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -245,9 +245,12 @@ def excess_vs_reported_deaths(rows: DataFrame) -> DataFrame:
 # --- jobs over a tables folder ------------------------------------------------
 
 
-def _current(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
-    """Current rows carrying only ``columns`` besides the key and publication time."""
-    return current_rows(daily_table(spark, tables_dir), columns)
+def _current(spark: SparkSession, tables_dir: str, *columns: str, as_set: bool = False) -> DataFrame:
+    """Current rows carrying only ``columns`` besides the key and publication time.
+
+    ``as_set`` suits checks that only take maxima, minima or distinct values.
+    """
+    return current_rows(daily_table(spark, tables_dir), columns, as_set)
 
 
 def cases_running_total_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -263,16 +266,17 @@ def per_million_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vaccination_forward_fill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = _current(spark, tables_dir, "continent", "people_fully_vaccinated_per_hundred")
+    rows = _current(spark, tables_dir, "continent", "people_fully_vaccinated_per_hundred", as_set=True)
     return vaccination_forward_fill(country_rows(rows))
 
 
 def latest_location_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest_location_snapshot(_current(spark, tables_dir, *[src for src, _ in SNAPSHOT_COLUMNS]))
+    columns = [src for src, _ in SNAPSHOT_COLUMNS]
+    return latest_location_snapshot(_current(spark, tables_dir, *columns, as_set=True))
 
 
 def reporting_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reporting_gaps(_current(spark, tables_dir))
+    return reporting_gaps(_current(spark, tables_dir, as_set=True))
 
 
 def negative_corrections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -296,11 +300,11 @@ def continent_rollup_reconciliation_job(spark: SparkSession, tables_dir: str) ->
 
 
 def static_attribute_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return static_attribute_conflicts(_current(spark, tables_dir, *STATIC_TRAITS))
+    return static_attribute_conflicts(_current(spark, tables_dir, *STATIC_TRAITS, as_set=True))
 
 
 def excess_vs_reported_deaths_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = _current(spark, tables_dir, "excess_mortality_cumulative_absolute", "total_deaths")
+    rows = _current(spark, tables_dir, "excess_mortality_cumulative_absolute", "total_deaths", as_set=True)
     return excess_vs_reported_deaths(rows)
 
 

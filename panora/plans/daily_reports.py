@@ -264,7 +264,8 @@ def growth_rate_weekly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def peak_day_per_location_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return peak_day_per_location(_current(spark, tables_dir))
+    # a maximum per location: the reduction may treat current rows as a set
+    return peak_day_per_location(current_rows(daily_table(spark, tables_dir), ["new_cases"], as_set=True))
 
 
 def case_fatality_ratio_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,7 +281,8 @@ def continent_year_cube_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hospital_load_peaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = current_rows(daily_table(spark, tables_dir), ["continent", "icu_patients", "hosp_patients"])
+    columns = ["continent", "icu_patients", "hosp_patients"]
+    rows = current_rows(daily_table(spark, tables_dir), columns, as_set=True)
     return hospital_load_peaks(country_rows(rows))
 
 
@@ -290,7 +292,8 @@ def weekly_testing_positivity_job(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def vaccination_milestones_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = current_rows(daily_table(spark, tables_dir), ["continent", "people_fully_vaccinated_per_hundred"])
+    columns = ["continent", "people_fully_vaccinated_per_hundred"]
+    rows = current_rows(daily_table(spark, tables_dir), columns, as_set=True)
     return vaccination_milestones(country_rows(rows))
 
 

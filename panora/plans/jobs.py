@@ -117,5 +117,5 @@ def daily_panel_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def population_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes each location's population history as a table and returns it."""
-    history = population_history(current_rows(daily_table(spark, tables_dir), ["population"]))
+    history = population_history(current_rows(daily_table(spark, tables_dir), ["population"], as_set=True))
     return write_table(history, run_folder(spark, "population_history") + "/population_history")

@@ -69,7 +69,7 @@ def covid_vs_emissions_2020(daily_countries: DataFrame, country_years: DataFrame
 
 
 def location_country_matching_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    daily = country_rows(current_rows(daily_table(spark, tables_dir), ["continent", "iso_code"]))
+    daily = country_rows(current_rows(daily_table(spark, tables_dir), ["continent", "iso_code"], as_set=True))
     return location_country_matching(daily, emissions_table(spark, tables_dir))
 
 

@@ -39,3 +39,15 @@ def test_current_rows(spark, columns):
         ("A", "2021-02-28", "5.00"), ("A", "2021-02-28", "None"),
         ("A ", "2021-02-28", "7.00"), ("B", "None", "3.00"), ("B", "2021-02-28", "4.00"),
     ])
+
+
+def test_current_rows_as_a_set_of_projected_rows(spark):
+    got = current_rows(log(spark), ["new_deaths"], as_set=True).collect()
+    keys = sorted((r["location"], str(r["date"]), str(r["new_deaths"])) for r in got)
+    # the two latest "A" rows project to new_deaths NULL and 5; nothing else collapses
+    assert keys == sorted([
+        ("A", "2021-02-28", "None"), ("A", "2021-02-28", "5.00"),
+        ("A ", "2021-02-28", "0.00"), ("B", "None", "3.00"), ("B", "2021-02-28", "4.00"),
+    ])
+    slim = current_rows(log(spark), [], as_set=True)
+    assert slim.columns == ["location", "date", "last_updated"] and slim.count() == 4
