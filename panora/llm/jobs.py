@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panora.llm.decontamination import find_benchmark_items
+from panora.llm.html_text import extract_main_text
 from panora.llm.language import held_out, identify_language, learn_profiles
 from panora.llm.licenses import scan_licenses
 from panora.llm.pieces import encode_pieces
+from panora.llm.quality import learn_quality, score_quality
+from panora.llm.sharding import assign_shards
 from panora.llm.simhash import near_duplicate_groups
+from panora.llm.sketches import edited_fingerprints
 from panora.llm.substrings import remove_repeated_passages
 from panora.sources.tables import load_table
 
@@ -55,3 +59,25 @@ def piece_encoding_job(spark: SparkSession, tables_dir: str, model_file: str | N
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint and the group of near copies it belongs to."""
     return near_duplicate_groups(documents(spark, tables_dir).select("doc_id", "text"))
+
+
+def fingerprints_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mergeable fingerprints of every document, compared with an edited copy and a neighbour."""
+    return edited_fingerprints(documents(spark, tables_dir).select("doc_id", "text"))
+
+
+def shards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in 40 shards of near-equal bytes."""
+    return assign_shards(documents(spark, tables_dir).select("doc_id", "text"))
+
+
+def page_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every web page."""
+    return extract_main_text(load_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+
+
+def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document, learned from four fifths of the labels."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    model = learn_quality(docs, load_table(spark, tables_dir, "labels").where(~held_out("doc_id", 5, 0)))
+    return score_quality(docs.withColumn("held_out", held_out("doc_id", 5, 0)), model).drop("text")
