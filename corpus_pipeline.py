@@ -25,7 +25,7 @@ from panora.sources.tables import load_table
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps documents in a language that the labelled documents teach; text without letters goes."""
-    judged = identify_language(docs.withColumn("__text", F.col("text")), learn_profiles(docs), "__text")
+    judged = identify_language(docs, learn_profiles(docs))
     return judged.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 
@@ -38,12 +38,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cuts passages that an earlier document holds; documents that nothing is cut from stay as they are."""
-    whole = docs.withColumn("__text", F.col("text"))
-    cut = remove_repeated_passages(whole, text_column="__text")
-    changed = F.col("n_removed") > 0
-    text = F.when(changed, F.col("__text")).otherwise(F.col("text"))
-    kept = cut.where(~changed | (F.col("n_removed") < F.col("n_words")))
-    return kept.withColumn("n_chars", F.when(changed, F.length("__text")).otherwise(F.col("n_chars"))).withColumn("text", text).select(docs.columns)
+    cut = remove_repeated_passages(docs, keep_whole=True).where("n_removed = 0 or n_removed < n_words")
+    chars = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+    return cut.withColumn("n_chars", chars).select(docs.columns)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

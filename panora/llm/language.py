@@ -22,6 +22,7 @@ from panora.llm.packing import with_columns
 PROFILE_SIZE = 300
 UNKNOWN = "und"
 _SLICE = 1 << 20
+_TOGETHER = 200
 
 
 @cache
@@ -68,7 +69,10 @@ def learn_profiles(docs: DataFrame, text_column: str = "text", lang_column: str
         for batch in batches:
             own: dict[str, list] = {}
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own.setdefault(lang, []).append(count_grams(text.as_py()))
+                found = own.setdefault(lang, [])
+                found.append(count_grams(text.as_py()))
+                if len(found) == _TOGETHER:  # summed now and then, so that memory stays small
+                    found[:] = [_summed(*(np.concatenate(x) for x in zip(*found)))]
             for lang, found in own.items():
                 grams, counts = _summed(*(np.concatenate(x) for x in zip(*found)))
                 yield pa.record_batch([pa.array([lang] * len(grams), pa.string()), pa.array(grams), pa.array(counts)], names=["lang", "gram", "n"])

@@ -92,9 +92,11 @@ def _answer(hashes: np.ndarray, extra: np.ndarray, senders: np.ndarray) -> pa.Ta
     return _sent_rows(rows)
 
 
-def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = WINDOW) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = WINDOW, keep_whole: bool = False) -> DataFrame:
     """``docs`` with the text's kept words joined by one space, plus ``n_words`` and ``n_removed``.
 
+    With ``keep_whole`` a text that loses nothing keeps its white space too.
+
     Words are runs of anything but ASCII white space.  A null text has no words and becomes
     empty.  Rows that share an id count as one document: they take nothing from each other.  A null
     id comes after all others.  Added columns replace columns of the same name.
@@ -171,6 +173,9 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
         n_words, n_removed = np.diff(words.first), np.diff(removed)
         kept = []
         for i, text in enumerate(table[text_column].to_pylist()):
+            if keep_whole and not n_removed[i]:
+                kept.append(text)
+                continue
             own = (text or "").encode().split()
             if n_removed[i]:
                 own = [w for w, out in zip(own, gone[words.first[i] : words.first[i + 1]].tolist()) if not out]
