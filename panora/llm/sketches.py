@@ -22,9 +22,8 @@ _SPACE = "[ \\t-\\r]+"
 
 
 def word_hashes(text: Column) -> Column:
-    """A hash of each word, A-Z lower-cased; null and blank texts have none."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = F.filter(F.split(lowered, _SPACE), lambda w: w != "")
+    """A hash of each word in lower case; null and blank texts have none."""
+    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), _SPACE), lambda w: w != "")
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
