@@ -73,12 +73,16 @@ def per_million_check(rows: DataFrame) -> DataFrame:
 
 
 def vaccination_forward_fill(rows: DataFrame) -> DataFrame:
-    """Daily fully-vaccinated share per location, gaps filled with the last known value."""
+    """Daily fully-vaccinated share per location, gaps filled with the last known value.
+
+    The calendar spans the days on which a location has country rows; the values come from all its
+    current rows.
+    """
     dated = rows.where(F.col("date").isNotNull())
     daily = dated.groupBy("location", "date").agg(
         F.max("people_fully_vaccinated_per_hundred").alias("_seen")
     )
-    grid = calendar_grid(dated, "location", "date", "day")
+    grid = calendar_grid(country_rows(dated), "location", "date", "day")
     on_grid = grid.join(daily.withColumnRenamed("date", "day"), ["location", "day"], "left")
     filled = forward_fill(on_grid, "location", "day", "_seen", "value")
     return filled.select("location", "day", "value", F.col("_seen").isNotNull().alias("observed"))
@@ -187,7 +191,7 @@ def continent_rollup_reconciliation(rows: DataFrame) -> DataFrame:
     broadcasts when it is small.
     """
     dated = rows.where(F.col("date").isNotNull())
-    names = country_rows(dated).select(F.col("continent").alias("_name")).distinct()
+    names = country_rows(rows).select(F.col("continent").alias("_name")).distinct()
     rollups = dated.where(F.col("continent").isNull()).join(
         names, F.col("location") == F.col("_name"), "left_semi"
     )
@@ -267,7 +271,7 @@ def per_million_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vaccination_forward_fill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _current(spark, tables_dir, "continent", "people_fully_vaccinated_per_hundred", as_set=True)
-    return vaccination_forward_fill(country_rows(rows))
+    return vaccination_forward_fill(rows)
 
 
 def latest_location_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -347,7 +351,7 @@ VACCINATION_FORWARD_FILL_SQL = f"""
 WITH {CURRENT_ROWS_CTE},
 dated AS (SELECT * FROM country_rows WHERE date IS NOT NULL),
 daily AS (SELECT location, date, max(people_fully_vaccinated_per_hundred) AS seen
-          FROM dated GROUP BY 1, 2),
+          FROM current_rows GROUP BY 1, 2),
 grid AS (SELECT location, CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS day
          FROM dated GROUP BY location)
 SELECT g.location, g.day,

@@ -300,10 +300,12 @@ def vaccination_milestones_job(spark: SparkSession, tables_dir: str) -> DataFram
 def location_case_gap_job(
     spark: SparkSession, tables_dir: str, left: str | None = None, right: str | None = None
 ) -> DataFrame:
-    """Compares two locations; without names, the two country locations with most rows."""
+    """Compares two locations; a name that is missing is the country location with most rows."""
     rows = _current(spark, tables_dir)
     if left is None or right is None:
-        left, right = busiest_locations(country_rows(rows), 2)
+        others = [name for name in busiest_locations(country_rows(rows), 3) if name not in (left, right)]
+        left = left if left is not None else others.pop(0)
+        right = right if right is not None else others.pop(0)
     return location_case_gap(rows, left, right)
 
 

@@ -254,14 +254,15 @@ def reporting_delay_nowcast(log: DataFrame, horizon_days: int = 60, folder: str
 # --- clusters -------------------------------------------------------------------------
 
 
-def monthly_profiles(rows: DataFrame, start: str = "2020-01", end: str = "2023-12") -> DataFrame:
-    """Per location, monthly new cases per million as a vector over ``start``..``end``, scaled to unit peak."""
+def monthly_profiles(rows: DataFrame) -> DataFrame:
+    """Per location, monthly new cases per million as a vector over all months of the data, scaled to unit peak."""
     dated = rows.where(F.col("date").isNotNull() & F.col("new_cases_per_million").isNotNull())
+    first, last = dated.agg(F.trunc(F.min("date"), "month"), F.trunc(F.max("date"), "month")).first()
     monthly = dated.groupBy("location", F.trunc("date", "month").alias("month")).agg(
         F.sum("new_cases_per_million").cast("double").alias("v")
     )
     per_location = monthly.groupBy("location").agg(F.map_from_entries(F.collect_list(F.struct("month", "v"))).alias("m"))
-    months = F.sequence(F.to_date(F.lit(start + "-01")), F.to_date(F.lit(end + "-01")), F.expr("INTERVAL 1 MONTH"))
+    months = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH"))
     curve = F.transform(months, lambda mo: F.greatest(F.coalesce(F.element_at("m", mo), F.lit(0.0)), F.lit(0.0)))
     with_curve = per_location.select("location", curve.alias("curve"))
     peak = F.array_max("curve")

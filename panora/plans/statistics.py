@@ -8,6 +8,8 @@ a location's window is bounded by its calendar span.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -140,7 +142,7 @@ def wave_peaks(rows: DataFrame, half_width_days: int = 14, min_share: float = 0.
     is_peak = (
         (F.col("_n") == 1)
         & (v > 0)
-        & (v >= F.col("_max") * F.lit(min_share))
+        & (v >= F.col("_max") * F.lit(Decimal(str(min_share))))  # exact: a value on the border counts
         & (F.col("_before").isNull() | (v > F.col("_before")))
         & (F.col("_after").isNull() | (v > F.col("_after")))
     )

@@ -57,104 +57,52 @@ def read_current_panel(spark: SparkSession, log_dir: str, base_root: str) -> Dat
 _MS_PER_DAY = 86_400_000
 
 
-def _week_deadline_ms(week: str, lag_days: int) -> int:
-    """Milliseconds since the epoch after which no row of ``week`` can still count."""
-    start = dt.datetime.fromisoformat(week).replace(tzinfo=dt.timezone.utc)
-    return int((start + dt.timedelta(days=7 + lag_days)).timestamp() * 1000)
+def _in_time(lag_days: int):
+    """Whether a row has a date and was published within ``lag_days`` after its week's end."""
+    deadline = day_start_micros(F.date_add(week_start(F.col("date")), 7)) + F.lit(lag_days * _MS_PER_DAY * 1000)
+    return F.col("date").isNotNull() & (F.unix_micros("last_updated") <= deadline)
 
 
-def _week_sum(days: dict) -> Decimal | None:
-    values = [Decimal(v) for _, rows in days.values() for v in rows.values() if v is not None]
-    return sum(values, Decimal(0)) if values else None
+def start_weekly_log(stream: DataFrame, log_dir: str, checkpoint: str, lag_days: int = 35):
+    """Appends what weekly sums need of every row that is in time for its week to an exactly-once log.
 
-
-def _weekly_state(key, frames, state, lag_days: int):
-    """Per location: the open weeks' latest versions per date; emits each week once final.
-
-    State maps week -> date -> [greatest publication time, {row fingerprint:
-    new cases}] for the rows published at that time.  A week is final once the
-    watermark passes its end plus the lag: later rows are either too late for
-    it (filtered) or behind the watermark (dropped by Spark).
-    """
-    (location,) = key
-    weeks = json.loads(state.get[0]) if state.exists else {}
-    if not state.hasTimedOut:
-        for pdf in frames:
-            newest = pdf.groupby("date")["_ts"].transform("max")
-            latest = pdf[pdf["_ts"] == newest].drop_duplicates(["date", "_fp"])
-            for week, date, ts, fp, value in zip(
-                latest["week_start"], latest["date"], latest["_ts"], latest["_fp"], latest["new_cases"]
-            ):
-                days = weeks.setdefault(str(week), {})
-                text = None if value is None or pd.isna(value) else str(value)
-                held = days.get(str(date))
-                if held is None or ts > held[0]:
-                    days[str(date)] = [int(ts), {str(fp): text}]
-                elif ts == held[0]:
-                    held[1][str(fp)] = text
-    watermark = state.getCurrentWatermarkMs()
-    final = sorted(w for w in weeks if _week_deadline_ms(w, lag_days) < watermark)
-    if final:
-        yield pd.DataFrame(
-            {
-                "location": [location] * len(final),
-                "week_start": [dt.date.fromisoformat(w) for w in final],
-                "cases": [_week_sum(weeks.pop(w)) for w in final],
-            }
-        )
-    if weeks:
-        state.update((json.dumps(weeks),))
-        state.setTimeoutTimestamp(min(_week_deadline_ms(w, lag_days) for w in weeks))
-    else:
-        state.remove()
-
-
-def weekly_cases_stream(stream: DataFrame, lag_days: int = 35) -> DataFrame:
-    """Weekly new cases per location, ignoring rows published more than ``lag_days`` after the week.
-
-    The watermark is taken on every arriving row, before rows too late for
-    their week are dropped by a plain filter (they still move time on).  The
-    current versions of each (location, date) of the open weeks are kept in
-    per-location state, and a week is emitted once the publication-time
-    watermark passes its end plus the lag -- so a location's state holds only
-    the weeks of about the last two lags, and each week is written once.
+    A row is judged by its own week alone, never by what arrived before it, so the order of
+    arrival doesn't matter and no state is kept: the log is all that a restart needs.
     """
-    timed = stream.withWatermark("last_updated", f"{lag_days} days")
-    dated = timed.where(F.col("date").isNotNull())
-    week = week_start(F.col("date"))
-    deadline = day_start_micros(F.date_add(week, 7)) + F.lit(lag_days * _MS_PER_DAY * 1000)
-    kept = dated.where(F.unix_micros("last_updated") <= deadline)
-    fp1, fp2 = row_fingerprint(stream)
-    staged = kept.select(
-        "location",
-        week.alias("week_start"),
-        "date",
-        "last_updated",
-        F.unix_micros("last_updated").alias("_ts"),
-        F.concat_ws(":", fp1, fp2).alias("_fp"),
-        "new_cases",
-    )
-    return staged.groupBy("location").applyInPandasWithState(
-        lambda k, it, s: _weekly_state(k, it, s, lag_days),
-        "location string, week_start date, cases decimal(38,2)",
-        "weeks string",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
+    fingerprint = row_fingerprint(stream)
+    return (
+        stream.where(_in_time(lag_days))
+        .select("location", "date", "last_updated", "new_cases", *fingerprint)
+        .writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start(log_dir)
     )
 
 
-def weekly_cases_batch(daily: DataFrame, lag_days: int = 35) -> DataFrame:
-    """The same result as :func:`weekly_cases_stream` computed on a static table."""
-    week = week_start(F.col("date"))
-    deadline = day_start_micros(F.date_add(week, 7)) + F.lit(lag_days * _MS_PER_DAY * 1000)
-    kept = daily.where(F.col("date").isNotNull() & (F.unix_micros("last_updated") <= deadline))
+def _weekly_sums(rows: DataFrame) -> DataFrame:
     return (
-        latest_versions(kept)
-        .groupBy("location", week.alias("week_start"))
+        latest_versions(rows)
+        .groupBy("location", week_start(F.col("date")).alias("week_start"))
         .agg(F.sum("new_cases").alias("cases"))
     )
 
 
+def read_weekly_cases(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Weekly new cases per location from the rows logged so far, unfinished weeks included.
+
+    The row fingerprints in the log tell exact repeats, which count once, from revisions that
+    differ in other columns.
+    """
+    kinds = "location string, date date, last_updated timestamp, new_cases decimal(30,2), _fp1 long, _fp2 long"
+    return _weekly_sums(spark.read.schema(kinds).parquet(log_dir))
+
+
+def weekly_cases_batch(daily: DataFrame, lag_days: int = 35) -> DataFrame:
+    """The same result as :func:`read_weekly_cases` computed on a static table."""
+    return _weekly_sums(daily.where(_in_time(lag_days)))
+
+
 # --- monitors -------------------------------------------------------------------
 
 

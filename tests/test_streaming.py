@@ -114,19 +114,14 @@ def test_release_stream_matches_batch(spark, sf001):
     same_rows(got, ingest.merge_release(emissions_table(spark, sf001), release))
 
 
-def test_weekly_cases_across_restarts_in_publication_order(spark, odd_dir):
+def test_weekly_cases_do_not_depend_on_the_order_of_arrival(spark, odd_dir):
     table = daily_table(spark, odd_dir)
-    stamps = sorted(r[0] for r in table.select(F.unix_micros("last_updated")).distinct().collect())
-    cut1, cut2 = stamps[len(stamps) // 3], stamps[2 * len(stamps) // 3]
-    folder = tempfile.mkdtemp(prefix="panora-stream-src-")
-    target = os.path.join(folder, "daily_panel.parquet")
-    micros = F.unix_micros("last_updated")
-    parts = [table.where(micros < cut1), table.where((micros >= cut1) & (micros < cut2)), table.where(micros >= cut2)]
-    run = new_run_id()
-    for part in parts:
-        part.coalesce(1).write.mode("append").parquet(target)
-        got = jobs.stream_weekly_cases_watermarked_job(spark, folder, run_id=run)
-    same_rows(got, sd.weekly_cases_batch(table))
+    target = os.path.join(tempfile.mkdtemp(prefix="panora-stream-src-"), "daily_panel.parquet")
+    run, part = new_run_id(), F.pmod(F.xxhash64("location", "date", "last_updated"), F.lit(3))
+    for number in range(3):  # each delivery holds rows of all weeks
+        table.where(part == number).coalesce(1).write.mode("append").parquet(target)
+        got = jobs.stream_weekly_cases_watermarked_job(spark, os.path.dirname(target), run_id=run)
+        same_rows(got, sd.weekly_cases_batch(table.where(part <= number)))
 
 
 def test_threshold_alert_prefers_dated_rows(spark):
