@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panora.functions.calendar import week_start, year_month, year_range
@@ -87,12 +87,9 @@ def growth_rate_weekly(rows: DataFrame) -> DataFrame:
     NULL rather than the last week that happens to exist.
     """
     weekly = weekly_location_totals(rows).select("location", "week_start", "cases")
-    prev = weekly.select(
-        "location",
-        F.date_add("week_start", 7).alias("week_start"),
-        F.col("cases").alias("prev_cases"),
-    )
-    joined = weekly.join(prev, ["location", "week_start"], "left")
+    by_week = Window.partitionBy("location").orderBy("week_start")
+    adjacent = F.lag("week_start").over(by_week) == F.date_sub("week_start", 7)
+    joined = weekly.withColumn("prev_cases", F.when(adjacent, F.lag("cases").over(by_week)))
     growth = F.when(
         F.col("prev_cases") > 0,
         F.col("cases").cast("double") / F.col("prev_cases").cast("double") - 1,

@@ -1,8 +1,8 @@
 """Where written tables go, and how they are written.
 
 Jobs that publish tables write them under a shared folder named by the
-session: ``spark.checkpoint.dir`` when it is set, else the SQL warehouse
-folder.  Every run writes into a folder of its own
+session: ``spark.checkpoint.dir`` when it is set, else, on a single machine, the SQL
+warehouse folder.  Every run writes into a folder of its own
 (``<root>/panora/<job>/<run id>``), so a run never deletes or overwrites what
 an earlier run wrote; reading a written table back also cuts the lineage of
 what follows.
@@ -10,6 +10,7 @@ what follows.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
@@ -17,9 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def output_root(spark: SparkSession) -> str:
-    """The shared folder the session names for written data."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
+    """The shared folder the session names for written data.
+
+    On one machine the warehouse folder stands in for it.  A cluster must name one: there the
+    default warehouse is local to each machine, and executors would not see each other's files.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and not re.match(r"local(\[|$)", spark.conf.get("spark.master", "local")):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def new_run_id() -> str:
