@@ -10,14 +10,17 @@ location (or country) with per-entity state bounded by its calendar span.
 * Nowcast: completeness by reporting delay, learned from the revision history
   of publications (a chain-ladder style correction).
 * Clusters: k-means (Spark ML) on monthly new cases per million, scaled per location.
-* Changepoints: the single break year that best splits a country's series
-  into two least-squares lines, kept when it lowers the BIC.
+* Changepoints: the break years that best split a country's series into
+  least-squares lines, as many as the BIC supports (after Bai and Perron, 2003).
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -184,70 +187,61 @@ def version_values(log: DataFrame) -> DataFrame:
     return distinct.groupBy("location", "date", "last_updated").agg(F.sum("new_cases").alias("value"))
 
 
-def reporting_delay_nowcast(log: DataFrame, horizon_days: int = 60, folder: str | None = None) -> DataFrame:
-    """Nowcast of final new cases for recent days from the revision history.
-
-    For every (location, date) and every delay d up to the horizon, the value
-    known d days after the date is the latest version published by then.
-    Completeness at delay d is the sum of those values over the mature keys
-    (dated at least ``horizon_days`` before the newest publication; a key not
-    yet published at d adds nothing) divided by the current sum of all of
-    them.  A key of age a is nowcast as its current value divided by the
-    completeness at a; keys at or past the horizon keep their value.  The
-    delay grid has ``horizon_days + 1`` rows, so its running sum is tiny.
-    With ``folder``, the per-version table, which four branches of the plan
-    read, is written there once.
+def reporting_delay_nowcast(
+    log: DataFrame, horizon_days: int = 60, as_of: dt.date | None = None, folder: str | None = None
+) -> DataFrame:
+    """Nowcast of final new cases, as it could have been made on the day ``as_of``.
+
+    Only versions published by the end of that day (by default the last day that the log reports)
+    count.  The value known ``d`` days after a date is the latest version published by then.
+    Completeness at delay ``d`` is the sum of those values over mature keys, dated at least
+    ``horizon_days`` before ``as_of``, divided by the sum of what the same keys report now; keys
+    not yet published at ``d`` are in neither sum.  A key of age ``a`` is nowcast as its reported
+    value divided by the completeness at ``a``; keys at or past the horizon keep their value.
+
+    ``revised`` is the value of the latest version in the whole log, to score the nowcast with.
+    With ``folder``, the per-version table, which several branches of the plan read, is written
+    there once.
     """
-    versions = version_values(log)
-    delay = F.greatest(
-        F.floor((F.unix_micros("last_updated") - F.unix_date("date").cast("bigint") * 86_400_000_000)
-                / F.lit(86_400_000_000)).cast("int"),
-        F.lit(0),
-    )
-    timed = versions.withColumn("delay", delay)
+    published = F.floor(F.unix_micros("last_updated") / F.lit(86_400_000_000)).cast("int")
+    timed = version_values(log).withColumn("published", published)
+    timed = timed.withColumn("delay", F.greatest(F.col("published") - day_index(F.col("date")), F.lit(0)).cast("int"))
     if folder is not None:
         timed = write_table(timed, f"{folder}/versions")
-    newest = log.select(F.max("last_updated")).scalar()
-    as_of = F.floor(F.unix_micros(newest) / F.lit(86_400_000_000)).cast("int")
-    key = Window.partitionBy("location", "date").orderBy("last_updated")
-    nxt = F.lead("delay").over(key)
-    spans = timed.select(
-        "location",
-        "date",
-        "value",
-        F.col("delay").alias("_from"),
-        F.when(nxt.isNull(), F.lit(horizon_days)).otherwise(F.least(nxt - 1, F.lit(horizon_days))).alias("_to"),
+    today = day_index(F.lit(as_of).cast("date") if as_of else timed.select(F.max("date")).scalar())
+    timed = timed.withColumn("known", F.col("published") <= today)
+
+    keys = timed.groupBy("location", "date").agg(
+        F.max_by("value", "last_updated").alias("revised"),
+        F.max_by("value", F.when(F.col("known"), F.col("last_updated"))).alias("reported"),
+        F.min(F.when(F.col("known"), F.col("delay"))).alias("first"),
     )
-    current = timed.withColumn("_r", F.row_number().over(key.orderBy(F.col("last_updated").desc()))).where(
-        F.col("_r") == 1
-    ).select("location", "date", F.col("value").alias("final"), F.col("last_updated"))
-    mature = current.where(day_index(F.col("date")) <= as_of - horizon_days)
-    mature_total = mature.select(F.sum("final").cast("double")).scalar()
+    keys = keys.where(F.col("first").isNotNull()).withColumn("age", (today - day_index(F.col("date"))).cast("int"))
+    mature = keys.where((F.col("age") >= horizon_days) & F.col("reported").isNotNull())
+
     # Each version counts from its own delay until the next version's: add its
     # value at the first delay, take it away after the last, and a running sum
     # over the delay grid gives the total known at every delay.
+    following = F.lead("delay").over(Window.partitionBy("location", "date").orderBy("last_updated"))
+    spans = timed.where("known").select("location", "date", "value", "delay", following.alias("until"))
     spans = spans.join(mature.select("location", "date"), ["location", "date"], "left_semi")
-    spans = spans.where(F.col("_from") <= F.col("_to"))
-    steps = spans.select(F.col("_from").alias("d"), F.col("value").alias("step")).unionByName(
-        spans.where(F.col("_to") < horizon_days).select(
-            (F.col("_to") + 1).alias("d"), (-F.col("value")).alias("step")
-        )
+    none = F.lit(0).cast("decimal(30,2)")
+    steps = (
+        spans.select(F.col("delay").alias("d"), F.col("value").alias("early"), none.alias("late"))
+        .unionByName(spans.where("until is not null").select(F.col("until").alias("d"), (-F.col("value")).alias("early"), none.alias("late")))
+        .unionByName(mature.select(F.col("first").alias("d"), none.alias("early"), F.col("reported").alias("late")))
     )
+    steps = steps.where(F.col("d") <= horizon_days).groupBy("d").agg(F.sum("early").alias("early"), F.sum("late").alias("late"))
     grid = log.sparkSession.range(horizon_days + 1).select(F.col("id").cast("int").alias("d"))
-    per_delay = grid.join(steps.groupBy("d").agg(F.sum("step").alias("_step")), "d", "left")
     running = Window.orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    completeness = per_delay.select(
-        "d",
-        F.try_divide(F.sum(F.coalesce(F.col("_step"), F.lit(0))).over(running).cast("double"), mature_total)
-        .alias("completeness"),
-    )
-    recent = current.withColumn("age", (as_of - day_index(F.col("date"))).cast("int"))
-    joined = recent.join(completeness, recent.age == completeness.d, "left")
+    so_far = lambda name: F.sum(F.coalesce(F.col(name), F.lit(0))).over(running).cast("double")
+    completeness = grid.join(steps, "d", "left").select("d", F.try_divide(so_far("early"), so_far("late")).alias("completeness"))
+
+    joined = keys.where("age >= 0").join(completeness, F.col("age") == F.col("d"), "left")
     factor = F.when(F.col("age") >= horizon_days, F.lit(1.0)).otherwise(F.col("completeness"))
-    nowcast = F.when(factor > 0, F.col("final").cast("double") / factor)
+    nowcast = F.when(factor > 0, F.col("reported").cast("double") / factor)
     return joined.select(
-        "location", "date", F.col("final").alias("reported"), "age",
-        factor.alias("completeness"), nowcast.alias("nowcast"),
+        "location", "date", "reported", "age", factor.alias("completeness"), nowcast.alias("nowcast"), "revised"
     )
 
 
@@ -299,67 +293,70 @@ def trajectory_clusters(rows: DataFrame, k: int = 4, seed: int = 7, folder: str
 # --- changepoints --------------------------------------------------------------------
 
 
+def _lines(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Squared error and slope of the least-squares line through the first 1, 2, 3 ... points."""
+    n, sx, sy = np.arange(1, len(x) + 1), np.cumsum(x), np.cumsum(y)
+    spread = np.cumsum(x * x) - sx * sx / n
+    common = np.cumsum(x * y) - sx * sy / n
+    slope = np.divide(common, spread, out=np.zeros(len(x)), where=spread > 1e-9)
+    return np.maximum(np.cumsum(y * y) - sy * sy / n - slope * common, 0), slope
+
+
+def trend_changes(years: np.ndarray, totals: np.ndarray, min_segment: int = 5) -> tuple[list[tuple], float]:
+    """Every year in which the trend changes, with the slopes before and after, and the BIC gain over one line.
+
+    For each number of lines, dynamic programming over the segments' errors finds the cuts with the
+    smallest total error; the number of lines with the lowest BIC wins.
+    """
+    n = len(years)
+    if n < 2 * min_segment:
+        return [], 0.0
+    x, y = years - years.mean(), totals - totals.mean()
+    error, slope = np.full((n, n + 1), np.inf), np.zeros((n, n + 1))  # of the line over the years a to b - 1
+    for a in range(n - min_segment + 1):
+        errors, slopes = _lines(x[a:], y[a:])
+        error[a, a + min_segment :], slope[a, a + min_segment :] = errors[min_segment - 1 :], slopes[min_segment - 1 :]
+    bic = lambda total, lines: n * np.log(max(total / n, 1e-9)) + (3 * lines - 1) * np.log(n)
+    best, cuts = error[0], []  # for each end the smallest error so far; where the last line then begins
+    one = lowest = bic(best[n], 1)
+    lines = 1
+    for more in range(2, n // min_segment + 1):
+        totals_by_cut = best[:n, None] + error
+        cuts.append(totals_by_cut.argmin(0))
+        best = totals_by_cut.min(0)
+        if (value := bic(best[n], more)) < lowest:
+            lowest, lines = value, more
+    bounds = [n]
+    for begin in reversed(cuts[: lines - 1]):
+        bounds.insert(0, int(begin[bounds[0]]))
+    bounds.insert(0, 0)
+    changes = [
+        (int(years[b - 1]), float(slope[a, b]), float(slope[b, c])) for a, b, c in zip(bounds, bounds[1:], bounds[2:])
+    ]
+    return changes, float(one - lowest)
+
+
 def emissions_changepoints(rows: DataFrame, min_segment: int = 5) -> DataFrame:
-    """The year where a country's emissions trend best changes course, when it lowers the BIC.
+    """All years where a country's emissions trend changes course: the last year of each trend but the newest.
 
-    Prefix and suffix sums (windows per country) give the least-squares error
-    of the lines before and after every candidate year in constant time, so
-    all candidates of a country are scored in one pass over its years.
+    ``bic_gain`` says how much lower the BIC is than that of a single line, ``n`` counts the years.
+    A country's group has one row a year, however many rows report that year.
     """
     points = (
         rows.dropDuplicates()
-        .where(F.col("total").isNotNull())
+        .where(F.col("total").isNotNull() & F.col("year").isNotNull())
         .groupBy("country", "year")
-        .agg(F.avg(F.col("total").cast("double")).alias("y"))
-        .withColumn("x", F.col("year").cast("double"))
-    )
-    up = Window.partitionBy("country").orderBy("year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    down = Window.partitionBy("country").orderBy("year").rowsBetween(1, Window.unboundedFollowing)
-    everything = Window.partitionBy("country")
-
-    def sums(w, tag):
-        return [
-            F.count(F.lit(1)).over(w).alias(f"n_{tag}"),
-            F.sum("x").over(w).alias(f"sx_{tag}"),
-            F.sum("y").over(w).alias(f"sy_{tag}"),
-            F.sum(F.col("x") * F.col("x")).over(w).alias(f"sxx_{tag}"),
-            F.sum(F.col("x") * F.col("y")).over(w).alias(f"sxy_{tag}"),
-            F.sum(F.col("y") * F.col("y")).over(w).alias(f"syy_{tag}"),
-        ]
-
-    scored = points.select("country", "year", *sums(up, "a"), *sums(down, "b"), *sums(everything, "all"))
-
-    def sse(tag):
-        n, sx, sy = F.col(f"n_{tag}"), F.col(f"sx_{tag}"), F.col(f"sy_{tag}")
-        sxx, sxy, syy = F.col(f"sxx_{tag}"), F.col(f"sxy_{tag}"), F.col(f"syy_{tag}")
-        vx = sxx - sx * sx / n
-        cxy = sxy - sx * sy / n
-        vy = syy - sy * sy / n
-        return F.greatest(vy - F.coalesce(F.try_divide(cxy * cxy, vx), F.lit(0.0)), F.lit(0.0))
-
-    def slope(tag):
-        n, sx, sy = F.col(f"n_{tag}"), F.col(f"sx_{tag}"), F.col(f"sy_{tag}")
-        return F.try_divide(F.col(f"sxy_{tag}") - sx * sy / n, F.col(f"sxx_{tag}") - sx * sx / n)
-
-    candidates = scored.where((F.col("n_a") >= min_segment) & (F.col("n_b") >= min_segment)).select(
-        "country",
-        F.col("year").alias("change_year"),
-        slope("a").alias("slope_before"),
-        slope("b").alias("slope_after"),
-        (sse("a") + sse("b")).alias("sse_split"),
-        sse("all").alias("sse_line"),
-        F.col("n_all").alias("n"),
+        .agg(F.avg(F.col("total").cast("double")).alias("total"))
     )
-    best = candidates.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("country").orderBy("sse_split", "change_year"))
-    ).where(F.col("_r") == 1)
-    n = F.col("n")
-    floor = F.lit(1e-9)
-    bic_line = n * F.log(F.greatest(F.col("sse_line") / n, floor)) + 2 * F.log(n)
-    bic_split = n * F.log(F.greatest(F.col("sse_split") / n, floor)) + 5 * F.log(n)
-    return best.where(bic_split < bic_line).select(
-        "country", "change_year", "slope_before", "slope_after",
-        (bic_line - bic_split).alias("bic_gain"), "n",
+    def changes(key: tuple, years: pd.DataFrame) -> pd.DataFrame:
+        years = years.sort_values("year")
+        found, gain = trend_changes(years["year"].to_numpy(float), years["total"].to_numpy(), min_segment)
+        out = pd.DataFrame(found, columns=["change_year", "slope_before", "slope_after"])
+        return out.assign(country=key[0], bic_gain=gain, n=len(years))
+
+    return points.groupBy("country").applyInPandas(
+        changes,
+        "country string, change_year long, slope_before double, slope_after double, bic_gain double, n long",
     )
 
 
@@ -379,7 +376,7 @@ def cases_forecast_next_week_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def reporting_delay_nowcast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reporting_delay_nowcast(daily_table(spark, tables_dir), folder=run_folder(spark, "reporting_delay_nowcast"))
+    return reporting_delay_nowcast(country_rows(daily_table(spark, tables_dir)), folder=run_folder(spark, "reporting_delay_nowcast"))
 
 
 def trajectory_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:

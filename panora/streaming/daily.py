@@ -15,14 +15,8 @@ after the last committed batch.
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from panora.functions.calendar import day_start_micros, utc_day, week_start
 from panora.operators.versions import country_rows, current_rows, latest_versions, row_fingerprint
@@ -194,103 +188,58 @@ def publication_counts_batch(daily: DataFrame, late_days: int = 30) -> DataFrame
 ALERT_COLUMNS = ("location", "date", "continent", "last_updated", "new_cases_smoothed_per_million")
 
 
-def threshold_alerts(log: DataFrame, threshold: float = 100) -> DataFrame:
-    """First date each location's current country rows reach ``threshold``, with the value that day.
+def _first_hits(hits: DataFrame, value: str) -> DataFrame:
+    """Per location the earliest date among ``hits``, with the greatest value on it.
 
     ``min(struct(date is NULL, date, -value))`` gives the earliest date (a
     NULL date only when no dated row qualifies) and, on it, the greatest value
     in one aggregate.
     """
-    value = F.col("new_cases_smoothed_per_million")
-    hits = country_rows(latest_versions(log)).where(value >= threshold)
-    order = F.struct(F.col("date").isNull().alias("undated"), F.col("date"), (-value).alias("neg"))
+    order = F.struct(F.col("date").isNull().alias("undated"), F.col("date"), (-F.col(value)).alias("neg"))
     first = hits.groupBy("location").agg(F.min(order).alias("_f"))
-    return first.select("location", F.col("_f.date").alias("first_date"), (-F.col("_f.neg")).alias("value"))
+    return first.select("location", F.col("_f.date").alias("first_date"), (-F.col("_f.neg")).cast("decimal(30,2)").alias("value"))
 
 
-ALERT_UPDATE_SCHEMA = (
-    "location string, first_date date, value decimal(30,2), active boolean, raised boolean"
-)
-ALERTS_SCHEMA = ALERT_UPDATE_SCHEMA + ", batch_id long"
-
+def threshold_alerts(log: DataFrame, threshold: float = 100) -> DataFrame:
+    """First date each location's current country rows reach ``threshold``, with the value that day."""
+    measure = "new_cases_smoothed_per_million"
+    return _first_hits(country_rows(latest_versions(log)).where(F.col(measure) >= threshold), measure)
 
-def _alert_of(days: dict) -> tuple[str | None, str | None] | None:
-    """Earliest date (undated last) whose current rows qualify, with its best value."""
-    hits = [(d == "", d, q) for d, (_, q) in days.items() if q is not None]
-    if not hits:
-        return None
-    _, day, value = min(hits, key=lambda h: (h[0], h[1]))
-    return (day or None), value
 
+DAY_PEAKS_SCHEMA = "location string, date date, last_updated timestamp, value decimal(30,2)"
+RAISED_SCHEMA = "location string, first_date date, value decimal(30,2)"
 
-def _alert_state(key, frames, state, threshold: float):
-    """Per location: per date, the newest publication time and the best qualifying value then.
 
-    Emits the location's alert whenever it changes (``active`` false when it
-    no longer holds), and marks the first one ever emitted as ``raised``.
-    State is bounded by the days the location reports.
-    """
-    (location,) = key
-    held = json.loads(state.get[0]) if state.exists else {"days": {}, "raised": False, "sent": None}
-    days = held["days"]
-    for pdf in frames:
-        value = pdf["new_cases_smoothed_per_million"]
-        bar = Decimal(str(threshold))
-        qualifies = pdf["continent"].notna() & value.map(lambda v: v is not None and not pd.isna(v) and v >= bar)
-        for day, ts, ok, v in zip(pdf["date"], pdf["_ts"], qualifies, value):
-            d = "" if day is None or pd.isna(day) else str(day)
-            q = str(v) if ok else None
-            old = days.get(d)
-            if old is None or ts > old[0]:
-                days[d] = [int(ts), q]
-            elif ts == old[0] and q is not None and (old[1] is None or Decimal(q) > Decimal(old[1])):
-                old[1] = q
-    alert = _alert_of(days)
-    sent = None if held["sent"] is None else tuple(held["sent"])
-    if alert != sent:
-        raised = alert is not None and not held["raised"]
-        held["raised"] = held["raised"] or raised
-        held["sent"] = None if alert is None else list(alert)
-        day, value = alert if alert is not None else (sent[0], None)
-        yield pd.DataFrame({
-            "location": [location],
-            "first_date": [None if day is None else dt.date.fromisoformat(day)],
-            "value": [None if value is None else Decimal(value)],
-            "active": [alert is not None],
-            "raised": [raised],
-        })
-    state.update((json.dumps(held),))
-
-
-def alert_updates(stream: DataFrame, threshold: float = 100) -> DataFrame:
-    """Changes of each location's threshold alert as the stream arrives."""
-    staged = stream.select(
-        "location", "date", "continent", F.unix_micros("last_updated").alias("_ts"),
-        "new_cases_smoothed_per_million",
-    )
-    return staged.groupBy("location").applyInPandasWithState(
-        lambda k, it, s: _alert_state(k, it, s, threshold),
-        ALERT_UPDATE_SCHEMA,
-        "held string",
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
+def _latest_peaks(peaks: DataFrame) -> DataFrame:
+    """Per location and date the newest publication, with its best value (NULL: none reaches the threshold)."""
+    newest = F.max(F.struct("last_updated", "value")).alias("_p")
+    return peaks.groupBy("location", "date").agg(newest).select("location", "date", "_p.*")
 
 
 def start_threshold_alerts(stream: DataFrame, alerts_dir: str, checkpoint: str, threshold: float = 100):
-    """Appends every alert change, with its batch id, to the alerts table.
+    """Raises one alert for each location, when its current rows first reach ``threshold``.
 
-    A retried batch appends the same rows again under the same batch id;
-    readers take each location's row of the latest batch, so nothing counts twice.
+    Every micro-batch is reduced to a row per location and date and appended to ``days``.  Those
+    rows are maxima, so a retried batch changes nothing.  Locations of the batch that now qualify
+    and have no row in ``raised`` get one there; a later revision never raises a second.
     """
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(alerts_dir)
+    days, raised = f"{alerts_dir}/days", f"{alerts_dir}/raised"
+    stream.sparkSession.createDataFrame([], RAISED_SCHEMA).write.mode("ignore").parquet(raised)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark, value = batch.sparkSession, F.col("new_cases_smoothed_per_million")
+        reaches = F.when(F.col("continent").isNotNull() & (value >= threshold), value)
+        peaks = _latest_peaks(batch.select("location", "date", "last_updated", reaches.alias("value")))
+        peaks.write.mode("append").parquet(days)
+        known = spark.read.schema(RAISED_SCHEMA).parquet(raised)
+        fresh = batch.select("location").distinct().join(known, "location", "left_anti")
+        log = spark.read.schema(DAY_PEAKS_SCHEMA).parquet(days).join(fresh, "location", "left_semi")
+        alerts = _first_hits(_latest_peaks(log).where("value is not null"), "value")
+        alerts.write.mode("append").parquet(raised)
 
     return (
-        alert_updates(stream, threshold)
-        .writeStream.outputMode("update")
-        .foreachBatch(append)
+        stream.select(*ALERT_COLUMNS)
+        .writeStream.foreachBatch(update)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -298,19 +247,11 @@ def start_threshold_alerts(stream: DataFrame, alerts_dir: str, checkpoint: str,
 
 
 def read_threshold_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:
-    """Each location's current alert: its update from the latest batch, if still active."""
-    updates = spark.read.schema(ALERTS_SCHEMA).parquet(alerts_dir)
-    latest = updates.groupBy("location").agg(
-        F.max(F.struct("batch_id", "active", "first_date", "value")).alias("_u")
-    )
-    return latest.where(F.col("_u.active")).select(
-        "location", F.col("_u.first_date").alias("first_date"), F.col("_u.value").alias("value")
-    )
+    """Each location's alert by its current rows, as revised since it was raised."""
+    peaks = _latest_peaks(spark.read.schema(DAY_PEAKS_SCHEMA).parquet(f"{alerts_dir}/days"))
+    return _first_hits(peaks.where("value is not null"), "value")
 
 
 def read_raised_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:
     """Alerts as first raised by the stream, one per location."""
-    raised = spark.read.schema(ALERTS_SCHEMA).parquet(alerts_dir).where(F.col("raised"))
-    return raised.groupBy("location").agg(
-        F.min(F.struct("batch_id", "first_date", "value")).alias("_r")
-    ).select("location", F.col("_r.first_date").alias("first_date"), F.col("_r.value").alias("value"))
+    return spark.read.schema(RAISED_SCHEMA).parquet(f"{alerts_dir}/raised")

@@ -76,14 +76,32 @@ def test_nowcast_on_a_made_up_log(spark):
         ("X", dt.date(2021, 1, 28), Decimal("20"), t(27)),
     ]
     log = spark.createDataFrame(rows, "location string, date date, new_cases decimal(30,2), last_updated timestamp")
-    got = {r["date"]: r for r in models.reporting_delay_nowcast(log, horizon_days=10).collect()}
-    # newest publication is 31 Jan; mature keys are dated by 21 Jan and keep their value
+    got = {r["date"]: r for r in models.reporting_delay_nowcast(log, horizon_days=10, as_of=dt.date(2021, 1, 31)).collect()}
+    # mature keys are dated by 21 Jan and keep their value
     assert got[dt.date(2021, 1, 1)]["nowcast"] == 100.0
     recent = got[dt.date(2021, 1, 28)]
     assert recent["age"] == 3
-    # known by delay 3: 50 + 30 + 40 of a final 100 + 60 + 40 + 1
-    assert math.isclose(recent["completeness"], 120 / 201)
-    assert math.isclose(recent["nowcast"], 20 / (120 / 201))
+    # known by delay 3: 50 + 30 + 40 of a final 100 + 60 + 40; the key of 21 Jan came later
+    assert math.isclose(recent["completeness"], 120 / 200)
+    assert math.isclose(recent["nowcast"], 20 / (120 / 200))
+
+
+def test_nowcast_sees_only_what_was_published_and_beats_doing_nothing(spark):
+    # made-up log: every day is reported at half on the same day and in full ten days later
+    first = dt.datetime(2021, 1, 1, 12)
+    rows = []
+    for day in range(100):
+        cases = 50 + day % 7
+        at = first + dt.timedelta(days=day)
+        rows += [("X", at.date(), Decimal(cases), at), ("X", at.date(), Decimal(2 * cases), at + dt.timedelta(days=10))]
+    log = spark.createDataFrame(rows, "location string, date date, new_cases decimal(30,2), last_updated timestamp")
+    got = models.reporting_delay_nowcast(log, horizon_days=30).collect()
+    assert len(got) == 100
+    recent = [r for r in got if r["age"] < 10]
+    assert len(recent) == 10 and all(2 * r["reported"] == r["revised"] for r in recent)
+    nowcast_error = sum(abs(r["nowcast"] - float(r["revised"])) for r in recent)
+    assert nowcast_error < 0.01 * sum(float(r["revised"] - r["reported"]) for r in recent)
+    assert all(r["nowcast"] == float(r["revised"]) for r in got if r["age"] >= 30)
 
 
 def test_clusters_assign_nearest_center(spark, sf001):
@@ -98,19 +116,42 @@ def test_clusters_assign_nearest_center(spark, sf001):
             assert math.isclose(r["distance"], float(np.linalg.norm(np.array(r["profile"]) - center)), rel_tol=1e-6, abs_tol=1e-9)
 
 
-def test_changepoint_minimises_split_error(spark, sf001):
+def line_error(xs, ys):
+    return float(((ys - np.polyval(np.polyfit(xs, ys, 1), xs)) ** 2).sum())
+
+
+def test_changepoints_beat_every_single_split(spark, sf001):
     rows = emissions_country_rows(emissions_table(spark, sf001))
     found = models.emissions_changepoints(rows).collect()
-    assert found
-    for r in found[:3]:
-        pts = (rows.dropDuplicates().where((F.col("country") == r["country"]) & F.col("total").isNotNull())
+    countries = sorted({r["country"] for r in found})[:3]
+    assert countries
+    for country in countries:
+        pts = (rows.dropDuplicates().where((F.col("country") == country) & F.col("total").isNotNull())
                .groupBy("year").agg(F.avg(F.col("total").cast("double")).alias("y")).orderBy("year").collect())
         x = np.array([p["year"] for p in pts], dtype=float)
         y = np.array([p["y"] for p in pts])
-
-        def sse(xs, ys):
-            a, b = np.polyfit(xs, ys, 1)
-            return float(((ys - (a * xs + b)) ** 2).sum())
-
-        best = min(range(4, len(x) - 5), key=lambda i: (sse(x[:i + 1], y[:i + 1]) + sse(x[i + 1:], y[i + 1:]), x[i]))
-        assert int(x[best]) == r["change_year"]
+        x, years, n = x - x.mean(), x, len(x)
+
+        def bic(bounds):
+            error = sum(line_error(x[a:b], y[a:b]) for a, b in zip(bounds, bounds[1:]))
+            return n * math.log(max(error / n, 1e-9)) + (3 * (len(bounds) - 1) - 1) * math.log(n)
+
+        own = [r for r in found if r["country"] == country]
+        bounds = [0, *(int(np.searchsorted(years, c)) + 1 for c in sorted(r["change_year"] for r in own)), n]
+        assert bic(bounds) <= min(bic([0, cut, n]) for cut in range(5, n - 4)) + 1e-6
+        assert math.isclose(own[0]["bic_gain"], bic([0, n]) - bic(bounds), rel_tol=1e-5, abs_tol=1e-5)
+
+
+def test_every_change_of_a_trend_is_found():
+    noise = np.random.default_rng(5).normal(0, 0.5, 60)
+    years = np.arange(1900, 1960, dtype=float)
+    totals = np.interp(years, [1900, 1919, 1939, 1959], [0, 19, 119, 19]) + noise
+    changes, gain = models.trend_changes(years, totals)
+    assert [round((year - 1899) / 20) for year, *_ in changes] == [1, 2] and gain > 0
+    assert all(abs(year - near) <= 1 for (year, *_), near in zip(changes, (1919, 1939)))
+    # the cuts have the smallest error of all pairs of cuts
+    cuts = [int(year - 1899) for year, *_ in changes]
+    error = lambda a, b: line_error(years[:a], totals[:a]) + line_error(years[a:b], totals[a:b]) + line_error(years[b:], totals[b:])
+    assert error(*cuts) <= min(error(a, b) for a in range(15, 26) for b in range(35, 46)) + 1e-6
+    assert models.trend_changes(years, 3 * years + noise)[0] == []
+    assert models.trend_changes(years[:9], totals[:9]) == ([], 0.0)
