@@ -22,6 +22,9 @@ from panora.llm.substrings import remove_repeated_passages
 from panora.sources.storage import run_folder, write_table
 from panora.sources.tables import load_table
 
+#: Column that the stages add while they work.
+KEY = "_document_key"
+
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps documents in a language that the labelled documents teach; text without letters goes."""
@@ -29,11 +32,21 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return judged.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """Adds ``KEY``, which tells documents apart even where ids are missing or shared by several texts.
+
+    Keys sort by id, missing ids last.
+    """
+    parts = F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.xxhash64("text").alias("text_hash")
+    return docs.withColumn(KEY, F.struct(*parts))
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    groups = near_duplicate_groups(docs)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keeps one document of each group of near copies: that with the smallest id, if any has one."""
+    keyed = with_key(docs)
+    groups = near_duplicate_groups(keyed, KEY)
+    first = groups.where(F.col(KEY) == F.col("component_id")).select(KEY).distinct()
+    return keyed.join(first, KEY, "left_semi").dropDuplicates([KEY]).select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -45,8 +58,9 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir:
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item, exactly or nearly."""
-    found = find_benchmark_items(docs, load_table(spark, tables_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = with_key(docs)
+    found = find_benchmark_items(keyed, load_table(spark, tables_dir, "benchmark"), KEY)
+    return keyed.join(found.select(KEY).distinct(), KEY, "left_anti").select(docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -27,3 +27,15 @@ def test_odd_rows(spark):
         for _, stage in corpus_pipeline.STAGES:
             table = stage(spark, table, folder)
         assert [r.doc_id for r in table.collect()] in ([3], [])
+
+
+def test_missing_and_shared_ids_cost_no_document(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    item = spark.read.parquet(f"{folder}/benchmark.parquet").first().text
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in ("oak", "elm", "ash", "fir")]  # made up for the test
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (None, texts[2]), (None, f"{texts[0]} {item}"), (7, item)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'mine' as key")
+    clean = corpus_pipeline.without_benchmark_items(spark, docs, folder)
+    assert sorted(clean.collect(), key=str) == sorted(docs.collect()[:5], key=str)
+    kept = corpus_pipeline.one_of_each_group(spark, clean, folder)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(*r, "mine") for r in rows[:4]], key=str)
