@@ -1,9 +1,10 @@
 """SentencePiece BPE with seeded merge-dropout: varied segmentations that decode losslessly.
 
 Encoding keeps an agenda of possible merges, best first.  With dropout each merge that comes up is
-skipped if a hash of it, keyed by a seed, falls below the dropout rate.  So a word is cut in
-several ways over a corpus, and the same seed always gives the same cuts, on any machine
-and in any order.  Nothing is trained: the pieces come from a SentencePiece BPE model file.
+skipped if a hash of the text, a seed and the merge's place among the text's merges falls below the
+dropout rate.  So every occurrence of a word is cut anew, and the same seed always gives a text the
+same cuts, on any machine and in any order.  Nothing is trained: the pieces come from a
+SentencePiece BPE model file.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, repeat
 from pathlib import Path
 
 import numpy as np
@@ -24,18 +26,32 @@ from pyspark.sql import DataFrame
 from panora.llm.packing import with_columns
 
 DROPOUT = 0.1
-#: Ways in which one word may be cut under one seed, and words whose cuts a task remembers for each.
-VARIANTS = 2
+#: Words whose plain cuts a task remembers, and as many cuts with skipped merges.
 REMEMBERED = 400_000
+#: More merges than any text takes, and merges whose skips are drawn at a time.
+_NEVER, _DRAWN = 1 << 62, 4096
 #: Words with the spaces before them, and the runs of letters or of signs in a word.
 _WORD = re.compile(r" *[^ \n]+|\n| +")
 _RUN = re.compile(r" *\w+| *[^\w ]+| +")
 #: Signs that pieces join to both letters and other signs; a word with one isn't taken apart.
 _JOINING = re.compile(r"[_²]")
-_FULL, _ODD = (1 << 64) - 1, 0x9E3779B97F4A7C15
 _PLACE = (1 << 40) - 1
 
 
+def skip_gaps(key: int, dropout: float, most: int) -> Iterator[int]:
+    """How many merges go ahead before each skipped one, for up to ``most`` merges; then no more are skipped."""
+    limit, last = int(dropout * 2**31), -1
+    for start in range(0, most if limit else 0, _DRAWN):
+        # SplitMix64, whose n-th number needs none of those before it
+        mixed = np.arange(start, start + _DRAWN, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(key)
+        mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        for place in (np.flatnonzero((mixed ^ (mixed >> np.uint64(31))) >> np.uint64(33) < limit) + start).tolist():
+            yield place - last - 1
+            last = place
+    yield from repeat(_NEVER)
+
+
 class Pieces:
     """The pieces of a BPE model with byte fallback, from the bytes of its model file."""
 
@@ -65,9 +81,14 @@ class Pieces:
     def runs(self, word: str) -> list[str]:
         return _RUN.findall(word) if self.runs_apart and not _JOINING.search(word) else [word]
 
-    def cut(self, run: str, key: int = 0, dropout: float = 0.0) -> list[int]:
-        """The piece numbers of one run.  ``key`` decides which merges ``dropout`` skips."""
-        rank, limit, push, pop = self.rank.get, int(dropout * 2**31), heapq.heappush, heapq.heappop
+    def cut(self, run: str, gaps: Iterator[int]) -> tuple[list[int], list[int], int]:
+        """The piece numbers of one run, the gaps taken for it, and what is left of the last one.
+
+        Each of ``gaps`` says how many merges go ahead before one is skipped.
+        """
+        rank, push, pop = self.rank.get, heapq.heappush, heapq.heappop
+        ahead = next(gaps)
+        taken = [ahead]
         parts: list[str | None] = list(run)
         size = len(parts)
         before, after = list(range(-1, size - 1)), list(range(1, size + 1))
@@ -79,8 +100,13 @@ class Pieces:
         while agenda:
             merge = pop(agenda)
             left = merge & _PLACE
-            if merges[left] != merge or limit and ((merge ^ key) * _ODD & _FULL) >> 33 < limit:
-                continue  # one of the two was merged meanwhile, or dropout skips it
+            if merges[left] != merge:
+                continue  # one of the two was merged meanwhile
+            if not ahead:
+                ahead = next(gaps)
+                taken.append(ahead)
+                continue
+            ahead -= 1
             right = after[left]
             parts[left] = piece = parts[left] + parts[right]
             parts[right], merges[right] = None, -1
@@ -101,7 +127,7 @@ class Pieces:
             if part is not None:
                 found = self.number.get(part)
                 out += [found] if found is not None else [self.byte[b] for b in part.encode("utf-8", "replace")]
-        return out
+        return out, taken, ahead
 
     def decode(self, ids: list[int]) -> str:
         """The text that the piece numbers stand for."""
@@ -109,34 +135,62 @@ class Pieces:
 
 
 class Encoder:
-    """Encodes texts with dropout and remembers how frequent units were cut."""
+    """Encodes texts with dropout.
+
+    A cut follows from the word and the places of its skipped merges alone, so cuts are remembered by
+    these, each with the number of merges after its last skip.  One is used again only where an
+    occurrence skips the very same merges.
+    """
 
     def __init__(self, pieces: Pieces, seed: int, dropout: float) -> None:
         self.pieces, self.seed, self.dropout = pieces, seed, dropout
-        self.known: list[dict[str, bytes]] = [{} for _ in range(VARIANTS if dropout else 1)]
-
-    def _cut(self, word: str, variant: int) -> bytes:
-        known = self.known[variant]
+        self.plain: dict[str, tuple[int, bytes]] = {}
+        self.skipping: dict[tuple[str | int, ...], tuple[int, bytes]] = {}
+
+    def _cut(self, word: str, ahead: int, gaps: Iterator[int]) -> tuple[bytes, int]:
+        """A word's cut, and the merges that go ahead after it before the next skipped one."""
+        path: tuple[str | int, ...] = (word,)
+        known = self.plain.get(word)
+        while known is not None:
+            merges, ids = known
+            if merges <= ahead:
+                return ids, ahead - merges
+            path, ahead = (*path, ahead), next(gaps)
+            known = self.skipping.get(path)
+        gaps = chain(path[1:], (ahead,), gaps)
+        runs = self.pieces.runs(word)
+        if len(runs) == 1:
+            numbers, taken, ahead = self.pieces.cut(word, gaps)
+            ids = array("i", numbers).tobytes()
+            self._remember(word, taken[:-1], taken[-1] - ahead, ids)
+            return ids, ahead
+        ids, ahead = b"", next(gaps)
+        for run in runs:
+            more, ahead = self._cut(run, ahead, gaps)
+            ids += more
+        if word not in self.plain and all(plain := [self.plain.get(run) for run in runs]):
+            self._remember(word, [], sum(merges for merges, _ in plain), b"".join(part for _, part in plain))
+        return ids, ahead
+
+    def _remember(self, word: str, skips: list[int], merges: int, ids: bytes) -> None:
+        known, name = (self.skipping, (word, *skips)) if skips else (self.plain, word)
         if len(known) >= REMEMBERED:
             known.clear()
-        out = b""
-        for run in self.pieces.runs(word):
-            ids = known.get(run)
-            if ids is None:
-                key = xxhash.xxh64_intdigest(run.encode("utf-8", "replace"), (self.seed * VARIANTS + variant) & _FULL)
-                known[run] = ids = array("i", self.pieces.cut(run, key, self.dropout)).tobytes()
-            out += ids
-        known[word] = out
-        return out
+        known[name] = merges, ids
 
     def encode(self, text: str) -> np.ndarray:
-        """The text's piece numbers; which variant a word gets follows from the text and its place."""
-        words, ways = self.pieces.words(f" {text}"), len(self.known)
-        first = xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) % ways
-        out: list[bytes] = [b""] * len(words)
-        for way in range(ways):
-            known = self.known[(way + first) % ways]
-            out[way::ways] = [known.get(w) or self._cut(w, (way + first) % ways) for w in words[way::ways]]
+        """The text's piece numbers; which merges are skipped follows from the text, the seed and their places."""
+        key = xxhash.xxh64_intdigest(text.encode("utf-8", "replace"), self.seed & (1 << 64) - 1)
+        # a merge makes at most two new ones possible, so fewer than three a character come up
+        gaps = skip_gaps(key, self.dropout, 3 * len(text) + 3)
+        ahead, known, out = next(gaps), self.plain, []
+        for word in self.pieces.words(f" {text}"):
+            merges, ids = known.get(word, (_NEVER + 1, b""))
+            if merges <= ahead:
+                ahead -= merges
+            else:
+                ids, ahead = self._cut(word, ahead, gaps)
+            out.append(ids)
         return np.frombuffer(b"".join(out), np.int32)
 
 

@@ -1,6 +1,8 @@
 """Piece encoding against the SentencePiece library, and exact round trips under dropout."""
 
 import os
+from collections import Counter
+from itertools import groupby
 
 import sentencepiece
 from hypothesis import given, settings
@@ -34,6 +36,26 @@ def test_dropout_varies_by_seed_and_repeats():
     assert len(Encoder(PIECES, 1, 1.0).encode("words").tolist()) == 6
 
 
+def test_each_occurrence_is_cut_anew_as_by_the_library():
+    times = 20_000
+    end = PIECES.number["\n"] if "\n" in PIECES.number else PIECES.byte[10]
+    ids = Encoder(PIECES, 3, 0.1).encode("\n".join([" words"] * times)[1:]).tolist()
+    cuts = Counter(tuple(group) for ends, group in groupby(ids, end.__eq__) if not ends)
+    library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    sentencepiece.set_random_generator_seed(1)
+    expected = Counter(tuple(library.encode("words", enable_sampling=True, alpha=0.1)) for _ in range(times))
+    assert cuts.total() == times and len(cuts) > 2
+    assert all(abs(cuts[cut] - expected[cut]) < 0.015 * times for cut in cuts | expected)
+
+
+def test_remembered_cuts_equal_new_ones(monkeypatch):
+    texts = [*TEXTS, "internationalization, of (some) representations. " * 50]
+    encoder = Encoder(PIECES, 5, 0.2)
+    remembering = [encoder.encode(text).tolist() for text in texts * 2]
+    monkeypatch.setattr("panora.llm.pieces.REMEMBERED", 0)
+    assert remembering == [Encoder(PIECES, 5, 0.2).encode(text).tolist() for text in texts] * 2
+
+
 def test_rows(spark):
     rows = [(i, t) for i, t in enumerate([*TEXTS, None, "", "a▁b", TEXTS[0]])]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'old' as pieces")
