@@ -3,15 +3,15 @@
 Python's own HTML parser streams a page's events into lines, one for each block of text.  A line's
 text-to-tag ratio is its characters over its tags; smoothed with a Gaussian, the ratios of an
 article stand out from those of link lists and notices.  A threshold parts the two clusters, and
-the region that holds most of the text above it is the page's content.  All of that region is
-returned, short lines too, but for the parts that markup names as something else.
+the regions that hold text above it are the page's content.  All of these regions is returned in
+page order, short lines too, but for the parts that markup names as something else.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -29,16 +29,34 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 DROPPED = frozenset(
     "aside button dialog footer form head iframe menu nav noscript object option script select style svg template textarea title".split()
 )
-#: Words in a class, id or role that name menus, notices, adverts and comments.
+#: Words in a class, id or role that name menus, notices, adverts and comments, and words that may stand beside them.
 NAMED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|masthead|menu|modal|nav|navbar"
-    r"|navigation|newsletter|notice|pagination|popup|promo\w*|related|replies|search|share|sharing|sidebar|site-header|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])"
+    r"ads?|advert.*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|masthead|menu|modal|nav|navbar"
+    r"|navigation|newsletter|notice|pagination|popup|promo.*|related|replies|search|share|sharing|sidebar|social|sponsor.*|subscribe|toolbar|widget"
+)
+BESIDE = re.compile(
+    r"area|articles?|bar|block|bottom|box|buttons?|container|content|entry|form|global|header|icons?|inner|items?|left|links?|lists?|main|media"
+    r"|page|posts?|primary|right|secondary|section|site|slot|stories|text|top|unit|wrap|wrapper|\d.*"
 )
 REGIONS = ("article", "main")
 SMOOTHING = 1.0
 _ENDS_P = BLOCKS - {"td", "th", "tr", "tbody", "thead", "tfoot", "html", "body"}
 
 
+@lru_cache(maxsize=10_000)
+def names_other(names: str) -> bool:
+    """Whether one of the names is that of a part beside the article.
+
+    A name with any further word, such as has-sidebar, tells of a layout instead.
+    """
+    for name in names.split():
+        words = [w for w in re.split(r"[\W_]+", name) if w]
+        named = [bool(NAMED.fullmatch(w)) for w in words]
+        if (any(named) or "site-header" in name) and all(n or BESIDE.fullmatch(w) for n, w in zip(named, words)):
+            return True
+    return False
+
+
 class _Lines(HTMLParser):
     """Collects a page's lines: text, number of tags, and the region each lies in."""
 
@@ -70,8 +88,8 @@ class _Lines(HTMLParser):
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
         inside = any(name in REGIONS for name, _, _ in self.open) if tag == "header" else True
         hidden = any(k == "hidden" or (k, v) == ("aria-hidden", "true") for k, v in attrs)
-        dropped = dropped or tag in DROPPED or not inside or hidden or bool(names and tag not in ("html", "body") and NAMED.search(names))
-        if tag in REGIONS:
+        dropped = dropped or tag in DROPPED or not inside or hidden or bool(names and tag not in ("html", "body", "main") and names_other(names))
+        if tag in REGIONS and not region:
             region, self.regions = self.regions, self.regions + 1
         self.open.append((tag, dropped, region))
 
@@ -123,12 +141,8 @@ def main_text(html: str | None) -> str:
         return ""
     ratios = _smoothed(np.array([len(text) / max(1, tags) for text, tags, _ in page.lines]))
     content = ratios > _threshold(ratios)
-    mass: dict[int, int] = defaultdict(int)
-    for (text, _, region), dense in zip(page.lines, content):
-        mass[region] += len(text) if dense else 0
-    marked = {r: m for r, m in mass.items() if r}
-    best = max(marked or mass, key=lambda r: (mass[r], -r))
-    return "\n\n".join(text for text, _, region in page.lines if region == best)
+    marked = any(region for _, _, region in page.lines)
+    return "\n\n".join(text for text, _, region in page.lines if region or not marked)
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:

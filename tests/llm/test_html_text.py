@@ -25,6 +25,20 @@ def test_page_without_an_article():
     assert [main_text(x) for x in (None, "", "<p>", "<nav>x</nav>", "plain <b", "<article></article>")] == ["", "", "", "", "plain", ""] 
 
 
+def test_keeps_every_part_of_an_article():
+    line = LONG.strip()
+    spread = f"<main class='content has-sidebar'><h1>Title</h1><p>Intro</p><article>{LONG}</article><p>End</p></main>"
+    assert main_text(spread) == f"Title\n\nIntro\n\n{line}\n\nEnd"
+    assert main_text(f"<article>{LONG}{LONG}</article><article class=with-comments><p>Short part.</article>") == f"{line} {line}\n\nShort part."
+
+
+def test_names_of_other_parts():
+    for name in ("sidebar", "ad-728x90", "site-footer", "x comment_list", "cookie-notice", "related-posts", "main-nav__items"):
+        assert main_text(f"<article><p>{LONG}<div class='{name}'>Other</div></article>") == LONG.strip(), name
+    for name in ("has-sidebar", "no-comments", "with-ads", "research", "layout--sidebar"):
+        assert main_text(f"<article class='{name}'><p>{LONG}</article>") == LONG.strip(), name
+
+
 def test_stored_pages(spark):
     pages = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "pages.parquet"))
     texts = {r.page_id: r for r in extract_main_text(pages).collect()}
