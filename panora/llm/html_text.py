@@ -1,10 +1,12 @@
 """The main text of web pages.
 
 Python's own HTML parser streams a page's events into lines, one for each block of text.  A line's
-text-to-tag ratio is its characters over its tags; smoothed with a Gaussian, the ratios of an
-article stand out from those of link lists and notices.  A threshold parts the two clusters, and
-the regions that hold text above it are the page's content.  All of these regions is returned in
-page order, short lines too, but for the parts that markup names as something else.
+text-to-tag ratio is its characters outside links over its tags; smoothed with a Gaussian, the
+ratios of an article stand out from those of link lists and notices.  A threshold parts the two
+clusters, and the elements that hold lines above it are the page's content, with their short lines.
+Article and main elements are taken whole where they hold most of the text above the threshold;
+where they don't, they are teasers or the like, and the ratios alone decide.  Parts that markup
+names as something else are left out.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +42,9 @@ BESIDE = re.compile(
     r"|page|posts?|primary|right|secondary|section|site|slot|stories|text|top|unit|wrap|wrapper|\d.*"
 )
 REGIONS = ("article", "main")
+#: Elements that part a page.
+PARTS = frozenset(("div", "section", *REGIONS))
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 SMOOTHING = 1.0
 _ENDS_P = BLOCKS - {"td", "th", "tr", "tbody", "thead", "tfoot", "html", "body"}
 
@@ -57,56 +63,81 @@ def names_other(names: str) -> bool:
     return False
 
 
+class _Element(NamedTuple):
+    name: str
+    dropped: bool = False
+    marked: bool = False  # in an article or main element
+    linked: bool = False
+    part: int = 0
+
+
+class _Line(NamedTuple):
+    text: str
+    tags: int
+    linked: int  # characters in links
+    heading: bool
+    marked: bool
+    part: int
+
+    @property
+    def is_link(self) -> bool:
+        return 2 * self.linked > len(self.text)
+
+
 class _Lines(HTMLParser):
-    """Collects a page's lines: text, number of tags, and the region each lies in."""
+    """Collects a page's lines."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = [("", False, 0)]  # name, dropped, region
-        self.regions = 1
-        self.lines: list[tuple[str, int, int]] = []
-        self.parts: list[str] = []
-        self.tags = 0
+        self.open = [_Element("")]
+        self.n_parts = 1
+        self.lines: list[_Line] = []
+        self.texts: list[str] = []
+        self.tags = self.linked = 0
 
     def end_line(self) -> None:
-        text = " ".join("".join(self.parts).split())
+        text = " ".join("".join(self.texts).split())
         if text:
-            self.lines.append((text, self.tags, self.open[-1][2]))
-        self.parts, self.tags = [], 0
+            heading = any(e.name in HEADINGS for e in self.open[-3:])
+            self.lines.append(_Line(text, self.tags, self.linked, heading, self.open[-1].marked, self.open[-1].part))
+        self.texts, self.tags, self.linked = [], 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
-            if tag in _ENDS_P and self.open[-1][0] == "p":
+            if tag in _ENDS_P and self.open[-1].name == "p":
                 self.open.pop()
         elif tag == "br":
-            self.parts.append(" ")
+            self.texts.append(" ")
         if tag in VOID:
             return
-        _, dropped, region = self.open[-1]
+        _, dropped, marked, linked, part = self.open[-1]
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-        inside = any(name in REGIONS for name, _, _ in self.open) if tag == "header" else True
+        inside = marked or tag != "header"
         hidden = any(k == "hidden" or (k, v) == ("aria-hidden", "true") for k, v in attrs)
         dropped = dropped or tag in DROPPED or not inside or hidden or bool(names and tag not in ("html", "body", "main") and names_other(names))
-        if tag in REGIONS and not region:
-            region, self.regions = self.regions, self.regions + 1
-        self.open.append((tag, dropped, region))
+        if tag in PARTS:
+            part, self.n_parts = self.n_parts, self.n_parts + 1
+        linked = linked or tag == "a" and any(k == "href" for k, _ in attrs)
+        self.open.append(_Element(tag, dropped, marked or tag in REGIONS, linked, part))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
         for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at][0] == tag:
+            if self.open[at].name == tag:
                 del self.open[at:]
                 return
-            if self.open[at][0] in BLOCKS and tag not in BLOCKS:
+            if self.open[at].name in BLOCKS and tag not in BLOCKS:
                 return  # a stray inline end tag closes no block
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][1]:
-            self.parts.append(data)
+        if not self.open[-1].dropped:
+            self.texts.append(data)
+            if self.open[-1].linked:
+                self.linked += len(data.strip())
 
 
 def _smoothed(ratios: np.ndarray) -> np.ndarray:
@@ -128,6 +159,24 @@ def _threshold(values: np.ndarray) -> float:
     return (low + high) / 2 if high > low else low - 1
 
 
+def _content(lines: list[_Line]) -> list[_Line]:
+    """The lines of the elements that hold text above the threshold."""
+    ratios = _smoothed(np.array([max(0, len(line.text) - line.linked) / max(1, line.tags) for line in lines]))
+    dense = [line for line, above in zip(lines, ratios > _threshold(ratios)) if above and not line.is_link]
+    marked = [line for line in lines if line.marked]
+    if marked and 2 * sum(len(line.text) for line in dense if line.marked) >= sum(len(line.text) for line in dense):
+        return marked
+    parts = {line.part for line in dense}
+    kept = [line.part in parts and not line.is_link for line in lines]
+    places = [i for i, keep in enumerate(kept) if keep]
+    for start, end in zip(places, places[1:]):
+        if sum(line.is_link for line in lines[start + 1 : end]) < 2:  # more are a list of links
+            kept[start:end] = [True] * (end - start)
+    for i in range(len(lines) - 2, -1, -1):
+        kept[i] = kept[i] or kept[i + 1] and lines[i].heading
+    return [line for line, keep in zip(lines, kept) if keep]
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, joined by an empty line; empty if there is none."""
     html, page = html or "", _Lines()
@@ -139,10 +188,7 @@ def main_text(html: str | None) -> str:
     page.end_line()
     if not page.lines:
         return ""
-    ratios = _smoothed(np.array([len(text) / max(1, tags) for text, tags, _ in page.lines]))
-    content = ratios > _threshold(ratios)
-    marked = any(region for _, _, region in page.lines)
-    return "\n\n".join(text for text, _, region in page.lines if region or not marked)
+    return "\n\n".join(line.text for line in _content(page.lines))
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:

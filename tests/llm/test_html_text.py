@@ -25,6 +25,18 @@ def test_page_without_an_article():
     assert [main_text(x) for x in (None, "", "<p>", "<nav>x</nav>", "plain <b", "<article></article>")] == ["", "", "", "", "plain", ""] 
 
 
+def test_ratios_find_the_text_of_plain_pages():
+    line, menu = LONG.strip(), "<div><ul>" + "<li><a href=x>Some page</a>" * 8 + "</ul></div>"
+    article = f"<h2>Part</h2><p>{LONG}<p>Short.<p>{LONG}<p><a href=x>A source</a><p>{LONG}<ul><li>One<li>Two</ul>"
+    text = "\n\n".join(["Title", "Part", line, "Short.", line, "A source", line, "One", "Two"])
+    notice = "<div>All rights reserved.</div><div>Call us</div>"
+    assert main_text(f"<body>{notice}{menu}<div><h1>Title</h1></div><div>{article}</div>{menu}{notice}") == text
+    assert main_text(f"<body>{menu}<h1>Title</h1>{article}{menu}{notice}") == text
+    assert main_text(f"<body>{menu}" + f"<div>{LONG}</div><div>Short.</div>" * 2 + menu) == "\n\n".join([line, "Short."] * 2)
+    teaser = "<article><a href=x>Read more</a></article>"
+    assert main_text(f"<body>{menu}<div><h1>Title</h1>{article}</div>{teaser}{teaser}") == text
+
+
 def test_keeps_every_part_of_an_article():
     line = LONG.strip()
     spread = f"<main class='content has-sidebar'><h1>Title</h1><p>Intro</p><article>{LONG}</article><p>End</p></main>"
