@@ -6,6 +6,7 @@ searched for exact pieces, all at once by a rolling hash, and each hit is verifi
 bit-parallel edit distance around the place that the piece suggests.  The same argument holds for
 halves: ``n`` neighbouring pieces hold at most ``n - 1`` changes on one side of every cut.  So a hit is
 verified over two or three pieces first and the whole item last, and chance hits end early.
+Short items are found only as they are, as whole words.
 
 Items and documents are compared in lower case, with one space for anything between words.
 """
@@ -21,15 +22,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Share of an item's characters that may differ, and characters an item needs to be told from chance.
+#: Share of an item's characters that may differ, and characters an item needs to be told from chance when changed.
 ERROR_RATE = 0.08
 SHORTEST_ITEM = 40
+#: Words that a shorter item needs to be told from chance.
+FEWEST_WORDS = 4
 #: Characters of a piece that are looked up; every piece is at least this long.
 ANCHOR = 11
 #: Bytes of items that one pass over the documents looks for.
 BLOCK_BYTES = 8 << 20
 _SLICE = 1 << 20
 _BASE = 0x9E3779B1
+_INVERSE = pow(_BASE, -1, 2**64)
 
 
 @cache
@@ -65,6 +69,22 @@ def _rolling(codes: np.ndarray, length: int = ANCHOR) -> np.ndarray:
         size *= 2
 
 
+class _WordRuns:
+    """Hashes of a normalised text's runs of whole words, from sums over its beginning."""
+
+    def __init__(self, codes: np.ndarray) -> None:
+        spaces = np.flatnonzero(codes == 32)
+        self.starts, self.ends = np.r_[0, spaces + 1], np.r_[spaces, len(codes)]
+        powers = np.cumprod(np.full(len(codes), _BASE, np.uint64))
+        self.sums = np.r_[np.zeros(1, np.uint64), np.cumsum(codes * powers)]
+        self.back = np.cumprod(np.r_[np.ones(1, np.uint64), np.full(len(codes), _INVERSE, np.uint64)])
+
+    def hashes(self, n_words: int) -> np.ndarray:
+        """One for each run of ``n_words``, wherever in the text it stands."""
+        starts, ends = self.starts[: max(0, len(self.starts) - n_words + 1)], self.ends[n_words - 1 :]
+        return (self.sums[ends] - self.sums[starts]) * self.back[starts]
+
+
 def edit_distance_within(pattern: dict[int, int], begin: int, end: int, text: list[int]) -> int:
     """Smallest edit distance of a pattern's part to any part of ``text`` (Myers 1999).
 
@@ -98,9 +118,15 @@ class _Items:
     def __init__(self, items: list[tuple[int, str]], error_rate: float) -> None:
         self.ids, self.patterns, self.parts = [], [], []
         anchors, owners, offsets = [], [], []
+        self.short: dict[bytes, list[int]] = defaultdict(list)
+        short: dict[int, list[np.ndarray]] = defaultdict(list)
         for item, text in items:
             codes = normalized(text)
             if len(codes) < SHORTEST_ITEM:
+                n_words = int((codes == 32).sum()) + 1
+                if n_words >= FEWEST_WORDS:
+                    self.short[codes.tobytes()].append(item)
+                    short[n_words].append(_WordRuns(codes).hashes(n_words))
                 continue
             budget = min(int(error_rate * len(codes)), len(codes) // ANCHOR - 1)
             begins = np.arange(budget + 1) * len(codes) // (budget + 1)
@@ -113,6 +139,7 @@ class _Items:
             self.ids.append(item)
             self.patterns.append(dict(pattern))
             self.parts += _parts([*begins.tolist(), len(codes)])
+        self.short_hashes = {n: np.unique(np.concatenate(hashes)) for n, hashes in short.items()}
         anchors = np.concatenate(anchors) if anchors else np.empty(0, np.uint32)
         order = np.argsort(anchors, kind="stable")
         self.anchors, self.owners, self.offsets = anchors[order], np.array(owners, int)[order], np.array(offsets, int)[order]
@@ -136,6 +163,13 @@ class _Items:
                         distance = self._verified(hit, item, codes, start)
                         if distance is not None and (known is None or distance < known):
                             found[self.ids[item]] = distance
+        if self.short:
+            runs = _WordRuns(codes)
+            for n_words, known in self.short_hashes.items():
+                own = runs.hashes(n_words)
+                for run in np.flatnonzero(known[np.minimum(np.searchsorted(known, own), len(known) - 1)] == own).tolist():
+                    words = codes[runs.starts[run] : runs.ends[run + n_words - 1]].tobytes()
+                    found.update(dict.fromkeys(self.short.get(words, ()), 0))
         return found
 
     def _verified(self, hit: int, item: int, codes: np.ndarray, start: int) -> int | None:
@@ -175,8 +209,9 @@ def find_benchmark_items(
 ) -> DataFrame:
     """``id_column``, ``item_id`` and ``distance`` for each item that a document holds.
 
-    Items of fewer than ``SHORTEST_ITEM`` characters, null ones included, are never found: they
-    also occur by chance.  Repeated documents are reported each, an item that repeats in a document
+    Items of fewer than ``SHORTEST_ITEM`` characters are found only unchanged and as whole words.  Those of
+    them with fewer than ``FEWEST_WORDS`` words, null ones included, are never found: they also occur
+    by chance.  Repeated documents are reported each, an item that repeats in a document
     once, with its smallest distance.  Items go to the tasks in blocks of bounded size, with
     one pass over the documents for each block.
     """

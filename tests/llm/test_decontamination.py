@@ -71,6 +71,14 @@ def test_finds_all_within_the_budget(spark, monkeypatch):
         assert sorted((tuple(r) for r in find_benchmark_items(*tables).collect()), key=key) == sorted(expected, key=key)
 
 
+def test_short_items_are_found_unchanged(spark):
+    items = [(1, "Who wrote Moby Dick?"), (2, "a b c d"), (3, "Moby Dick"), (4, "who wrote: Moby Dick"), (5, "What is two plus two, then?")]
+    texts = ["So who wrote Moby-Dick", "who wrote moby dickens", "xa b c d", "what is two plus two then", "A b, c d a b c d", "Moby Dick", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_benchmark_items(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 0), (0, 4, 0), (3, 5, 0), (4, 2, 0)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "word " * 30)], "doc_id long, text string")
     items = spark.createDataFrame([(1, "word " * 30)], "item_id long, text string")
