@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -123,12 +123,12 @@ class LicenseScanner:
         lists = [[w for w, _ in words_of(t)] for t in (*phrases, *templates.values())]
         self.sizes = [len(x) for x in lists]
         self.automaton = Automaton(lists)
-        # phrases that end wherever a state is reached, with the match length that each needs
+        # phrases and templates that end wherever a state is reached, with the match length that each needs
         a = self.automaton
         self.whole: list[list[tuple[int, int]]] = [[] for _ in a.link]
         for state in sorted(range(1, len(a.link)), key=a.length.__getitem__):
             shorter = a.length[a.link[state]]
-            own = [(at, n) for n, at in a.ends[state] if n < len(phrases) and shorter < at == self.sizes[n] <= a.length[state]]
+            own = [(at, n) for n, at in a.ends[state] if shorter < at == self.sizes[n] <= a.length[state]]
             self.whole[state] = own + self.whole[a.link[state]]
 
     def scan(self, text: str | None) -> tuple:
@@ -137,7 +137,7 @@ class LicenseScanner:
         places: list[int] = []
         base: set[str] = set()
         chains: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
-        start = following[0]
+        start, ends = following[0], a.ends
         for word, at in words_of(text):
             n_words = at + 1
             if not state and word not in start:
@@ -150,10 +150,14 @@ class LicenseScanner:
                 self._chain(chains, before, was, at)
             if word in following[state]:
                 state, length = following[state][word], length + 1
-                for needed, phrase in self.whole[state]:
-                    if needed <= length:
+                if length > was >= MIN_MATCH and len(ends[state]) < len(ends[before]):
+                    self._chain(chains, before, was, at, ends[state])
+                for needed, whole in self.whole[state]:
+                    if needed <= length and whole < len(self.phrases):
                         places.append(at + 1 - needed)
-                        base.add(self.phrases[phrase])
+                        base.add(self.phrases[whole])
+                    elif needed <= length:
+                        chains[whole].append((n_words, needed, needed))
             else:
                 length = 0
         if length >= MIN_MATCH:
@@ -164,10 +168,13 @@ class LicenseScanner:
         join = lambda names: ",".join(sorted(names))
         return n_words, len(places), min(places, default=None), max(places, default=None), join(base), join(labels), score
 
-    def _chain(self, chains: dict, state: int, length: int, end: int) -> None:
-        """Notes a longest match: the document's words up to ``end``, by template and place in it."""
+    def _chain(self, chains: dict, state: int, length: int, end: int, longer: Set[tuple[int, int]] = frozenset()) -> None:
+        """Notes a longest match: the document's words up to ``end``, by template and place in it.
+
+        Where the match goes on by a word, ``longer`` has the places that it then ends at; these wait.
+        """
         for template, at in self.automaton.ends[state]:
-            if template >= len(self.phrases) and at >= length:
+            if template >= len(self.phrases) and at >= length and (template, at + 1) not in longer:
                 chains[template].append((end, at, length))
 
     def _cover(self, template: int, matches: list[tuple[int, int, int]]) -> float:

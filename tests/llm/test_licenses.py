@@ -46,6 +46,15 @@ def test_spans_survive_small_changes():
     assert scanner.scan("any person may use the software without the copy")[5] == ""
 
 
+def test_short_notice_before_a_word_of_a_longer_one():
+    scanner = LicenseScanner(PHRASES, TEMPLATES)
+    for after in ("", " Some", " The", " the License"):
+        labels = scanner.scan(f"Licensed under the Apache License, Version 2.0.{after} words follow")[5]
+        assert "apache-2.0-short" in labels.split(","), after
+    within = LicenseScanner({}, {"long": "one two three four five six", "inner": "two three four"})
+    assert within.scan("one two three four five six")[5] == "inner,long"
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "Apache  License"), (3, "Apache  License")], "doc_id long, text string").selectExpr("*", "'old' as score")
     got = sorted(tuple(r) for r in scan_licenses(docs).drop("text").collect())
