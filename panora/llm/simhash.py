@@ -132,24 +132,32 @@ def trie_links(tree: np.ndarray, prints: np.ndarray, depth: int, max_bits: int)
     return root
 
 
-def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Links ``a``-``b`` that connect all distinct ``fingerprint`` values within ``max_bits`` bits.
-
-    Of the links inside a group only a spanning set is returned.
-    """
+def dealt_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """Turned fingerprints by the ``tree`` that joins them and its ``task``, of about ``TASK_ROWS`` rows each."""
     slices = max_bits + 1
     width = 64 // slices
     turned = F.explode(F.array(*(F.struct(F.lit(i).alias("slice"), _turned("fingerprint", i * width).alias("turned")) for i in range(slices))))
     rows = prints.select(turned.alias("x")).select("x.*").withColumn("front", F.shiftrightunsigned("turned", 64 - width))
-    sizes = rows.groupBy("slice", "front").agg(F.ceil(F.count("*") / PIECE_ROWS).cast("int").alias("pieces")).where("pieces > 1")
+    sizes = rows.groupBy("slice", "front").agg(F.count("*").alias("n"))
+    sizes = sizes.withColumn("pieces", F.ceil(F.col("n") / PIECE_ROWS).cast("int")).where("pieces > 1")
     piece = F.pmod(F.xxhash64("turned"), F.col("pieces")).cast("int")
     meets = F.transform(F.sequence(F.lit(0), F.col("pieces") - 1), lambda j: F.struct(F.least("piece", j).alias("i"), F.greatest("piece", j).alias("j")))
-    rows = rows.join(sizes, ["slice", "front"], "left").fillna(1, ["pieces"]).withColumn("piece", piece).withColumn("meet", F.explode(meets))
-    tasks = max(1, -(-prints.count() * slices // TASK_ROWS))
-    rows = rows.select(
+    # every row of a large front stands in as many trees as the front has pieces
+    repeated = sizes.agg(F.sum(F.col("n") * (F.col("pieces") - 1))).first()[0] or 0
+    rows = rows.join(sizes.drop("n"), ["slice", "front"], "left").fillna(1, ["pieces"]).withColumn("piece", piece).withColumn("meet", F.explode(meets))
+    tasks = max(1, -(-(prints.count() * slices + repeated) // TASK_ROWS))
+    return rows.select(
         "slice", "turned", F.xxhash64("slice", "front", "meet").alias("tree")
     ).withColumn("task", F.pmod("tree", F.lit(tasks)).cast("int"))
 
+
+def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """Links ``a``-``b`` that connect all distinct ``fingerprint`` values within ``max_bits`` bits.
+
+    Of the links inside a group only a spanning set is returned.
+    """
+    width = 64 // (max_bits + 1)
+
     def join(table: pa.Table) -> pa.Table:
         tree, turned, part = (table[c].to_numpy() for c in ("tree", "turned", "slice"))
         turned = turned.view(np.uint64)
@@ -161,7 +169,7 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFram
         linked = np.flatnonzero(root != np.arange(len(root)))
         return pa.table({"a": plain[linked], "b": plain[root[linked]]})
 
-    return rows.groupBy("task").applyInArrow(join, "a long, b long")
+    return dealt_fingerprints(prints, max_bits).groupBy("task").applyInArrow(join, "a long, b long")
 
 
 def _turned(column: str, bits: int):

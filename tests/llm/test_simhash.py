@@ -67,6 +67,15 @@ def test_links_equal_all_pairs(spark, monkeypatch):
         assert {v: find(v) for v in values} == expected
 
 
+def test_tasks_stay_small_when_many_share_a_front(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "PIECE_ROWS", 20)
+    monkeypatch.setattr(simhash, "TASK_ROWS", 200)
+    rng = random.Random(5)
+    prints = spark.createDataFrame([(rng.getrandbits(48),) for _ in range(600)], "fingerprint long")
+    sizes = [r["count"] for r in simhash.dealt_fingerprints(prints).groupBy("task").count().collect()]
+    assert sum(sizes) == 600 * (30 + 3) and max(sizes) < 3 * 200
+
+
 def test_groups_of_documents(spark):
     rng = random.Random(4)
     base = [" ".join(rng.choices("alpha beta gamma delta epsilon zeta".split(), k=60)) for _ in range(20)]
