@@ -27,9 +27,16 @@ KEY = "_document_key"
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps documents in a language that the labelled documents teach; text without letters goes."""
-    judged = identify_language(docs, learn_profiles(docs))
-    return judged.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    """Keeps documents in a language that the labelled documents teach; text without letters goes.
+
+    Text that has nothing in common with any of these languages goes too.  If no document is
+    labelled, all text with letters stays.
+    """
+    profiles = learn_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = identify_language(docs, profiles)
+    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") > 0)).select(docs.columns)
 
 
 def with_key(docs: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -29,6 +31,13 @@ def test_odd_rows(spark):
         assert [r.doc_id for r in table.collect()] in ([3], [])
 
 
+def test_languages_that_no_label_teaches(spark):
+    rows = [(1, "the words and the words", "en"), (2, "слова и слова", None), (3, "more words", None), (4, "12 !", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for table, kept in ((docs, [1, 3]), (docs.withColumn("lang", F.lit(None).cast("string")), [1, 2, 3])):
+        assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, table, "").collect()) == kept
+
+
 def test_missing_and_shared_ids_cost_no_document(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     item = spark.read.parquet(f"{folder}/benchmark.parquet").first().text
