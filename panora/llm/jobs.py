@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panora.llm.alignment import align_tokens, count_links
 from panora.llm.decontamination import find_benchmark_items
 from panora.llm.html_text import extract_main_text
 from panora.llm.language import held_out, identify_language, learn_profiles
@@ -17,9 +18,11 @@ from panora.llm.sharding import assign_shards
 from panora.llm.simhash import near_duplicate_groups
 from panora.llm.sketches import edited_fingerprints
 from panora.llm.substrings import remove_repeated_passages
+from panora.sources.storage import run_folder, write_table
 from panora.sources.tables import load_table
 
 PIECES_FILE = "piece_bpe_32k.model"
+BYTES_FILE = "byte_bpe_50k.json"
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,3 +84,17 @@ def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = documents(spark, tables_dir).select("doc_id", "text")
     model = learn_quality(docs, load_table(spark, tables_dir, "labels").where(~held_out("doc_id", 5, 0)))
     return score_quality(docs.withColumn("held_out", held_out("doc_id", 5, 0)), model).drop("text")
+
+
+def token_alignment_job(spark: SparkSession, tables_dir: str, tokenizers_dir: str | None = None) -> DataFrame:
+    """Per document, how two tokenizers' tokens line up, and how usual their links are in the corpus."""
+    folder = tokenizers_dir or os.environ["TOKENIZER_DIR"]
+    files = [os.path.join(folder, name) for name in (BYTES_FILE, PIECES_FILE)]
+    aligned = align_tokens(documents(spark, tables_dir).select("doc_id", "text"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = aligned.select(
+        "doc_id", "a_tokens", "b_tokens", F.size("a_tokens").cast("long").alias("n_a"),
+        F.size("b_tokens").cast("long").alias("n_b"), "n_groups", digest.alias("groups_sha256"),
+    )
+    linked = count_links(write_table(aligned, f"{run_folder(spark, 'token_alignment')}/tokens"), *files)
+    return linked.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,6 +57,30 @@ def pack_rows(df: DataFrame, parts: int, *keys: str) -> DataFrame:
     return numbered.mapInArrow(pack, PACKED_ROWS)
 
 
+def blocks(batches: Iterator[pa.RecordBatch], size_of: Callable[[pa.RecordBatch], np.ndarray], limit: int) -> Iterator[pa.Table]:
+    """All rows, in order, in tables of about ``limit`` each, by what ``size_of`` says of each row.
+
+    A table ends with the row that reaches the limit, so one large row never waits for others.
+    """
+    held, full = [], 0
+    for batch in batches:
+        ends = full + np.cumsum(size_of(batch), dtype=np.int64)
+        start = 0
+        for row in np.flatnonzero(np.diff(ends // limit, prepend=full // limit)).tolist():
+            yield pa.Table.from_batches([*held, batch.slice(start, row + 1 - start)])
+            held, start = [], row + 1
+        if start < batch.num_rows:
+            held.append(batch.slice(start))
+        full = int(ends[-1]) if len(ends) else full
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def text_sizes(column: str) -> Callable[[pa.RecordBatch], np.ndarray]:
+    """Bytes of each row's text, for :func:`blocks`."""
+    return lambda batch: pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+
+
 def squeezed(values: np.ndarray) -> bytes:
     """An array's bytes, compressed; sorted integers are best passed as differences."""
     return pa.compress(np.ascontiguousarray(values).tobytes(), codec="zstd", asbytes=True)
