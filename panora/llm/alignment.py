@@ -126,11 +126,13 @@ def _ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
 def _group_texts(a: Tokens, b: Tokens, last: np.ndarray, labels: pa.Array, size: int) -> tuple[pa.Array, np.ndarray]:
     """Each text's groups as ``a1,a2|b1;a3|b2,b3``, and their number."""
     n = len(a.ids)
-    terminal = np.unique(last)
-    group_a, group_b = np.searchsorted(terminal, last[:n]), np.searchsorted(terminal, last[n:])
+    terminal = np.flatnonzero(last[n:] == np.arange(len(b.ids)))
+    number = np.zeros(len(b.ids), np.int64)
+    number[terminal] = np.arange(len(terminal))
+    group_a, group_b = number[last[:n]], number[last[n:]]
     ends_a, ends_b = np.diff(group_a, append=-1) != 0, np.diff(group_b, append=-1) != 0
     before = np.concatenate([[0], terminal + 1])[group_a]  # tokens of B in earlier groups
-    upto = np.searchsorted(group_a, group_b, "right")
+    upto = np.cumsum(np.bincount(group_a, minlength=len(terminal)))[group_b]  # tokens of A up to this group
     written = np.empty(n + len(b.ids), np.int64)
     written[np.arange(n) + before] = a.ids + size * ends_a
     closing = 2 * ends_b.astype(np.int64)

@@ -12,6 +12,7 @@ from panora.llm.decontamination import find_benchmark_items
 from panora.llm.html_text import extract_main_text
 from panora.llm.language import held_out, identify_language, learn_profiles
 from panora.llm.licenses import scan_licenses
+from panora.llm.phrases import collocations, frequent_phrases
 from panora.llm.pieces import encode_pieces
 from panora.llm.quality import learn_quality, score_quality
 from panora.llm.sharding import assign_shards
@@ -98,3 +99,9 @@ def token_alignment_job(spark: SparkSession, tables_dir: str, tokenizers_dir: st
     )
     linked = count_links(write_table(aligned, f"{run_folder(spark, 'token_alignment')}/tokens"), *files)
     return linked.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def collocations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words attract each other most."""
+    found = collocations(*frequent_phrases(documents(spark, tables_dir).select("text", "lang")))
+    return found.select(F.col("language").alias("lang"), F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
