@@ -6,13 +6,15 @@ neighbours in that order, so a phrase is an interval; a second index over the re
 its mirror image.  The first index lengthens phrases to the left, the second to the right, and both
 keep the two intervals in step.
 
-A phrase can only be frequent if its shorter parts are.  So shards first count their words and pairs
-of words, sum these over all shards, and then lengthen only what is frequent in the whole corpus.
+A phrase can only be frequent if its shorter parts are.  So words and pairs of words are summed over
+all shards first, then runs of three words whose pairs are frequent in the whole corpus; longer
+phrases are made from the frequent ones of these.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -53,25 +55,30 @@ class Phrases(NamedTuple):
         return Phrases(self.words[:, ::-1], self.mirror, self.low, self.count)
 
 
-def words_before(text: np.ndarray, longest: int) -> np.ndarray:
-    """The word before each place of a text, places sorted by the ``longest`` words that follow."""
-    rank, covered = text.astype(np.int64), 1
-    while covered < longest:
-        step = min(covered, longest - covered)
-        rank = np.unique(rank * (rank.max(initial=0) + 1) + np.roll(rank, -step), return_inverse=True)[1]
-        covered += step
-    return np.roll(text, 1)[np.argsort(rank)]
-
-
 class Index:
-    """An FM-index over word numbers, of which 0 ends a piece of text."""
-
-    def __init__(self, before: np.ndarray) -> None:
-        self.before = before
-        places = np.arange(len(before))
+    """An FM-index over a text of word numbers, of which 0 ends a piece; it finds up to ``longest`` words."""
+
+    def __init__(self, text: np.ndarray, longest: int) -> None:
+        rank, covered = text.astype(np.int64), 1
+        while covered < longest:
+            step = min(covered, longest - covered)
+            rank = np.unique(rank * (rank.max(initial=0) + 1) + np.roll(rank, -step), return_inverse=True)[1]
+            covered += step
+        #: The places of the text, sorted by the words that follow, and the word before each.
+        self.order = np.argsort(rank)
+        self.before = np.roll(text, 1)[self.order]
+        rows = np.arange(len(text))
         #: Where the order has each place's own preceding word.
-        self.landing = np.empty(len(before), np.int64)
-        self.landing[np.sort(before.astype(np.int64) << 32 | places) & 0xFFFFFFFF] = places
+        self.landing = np.empty(len(text), np.int64)
+        self.landing[np.sort(self.before.astype(np.int64) << 32 | rows) & 0xFFFFFFFF] = rows
+
+    def places(self, phrases: Phrases) -> np.ndarray:
+        """Where in the text ``phrases`` start, one after the other."""
+        return self.order[self._rows(phrases)]
+
+    def _rows(self, phrases: Phrases) -> np.ndarray:
+        first = np.cumsum(phrases.count) - phrases.count
+        return np.repeat(phrases.low - first, phrases.count) + np.arange(phrases.count.sum())
 
     def single_words(self) -> Phrases:
         """Every word as a phrase."""
@@ -83,7 +90,7 @@ class Index:
     def lengthened(self, phrases: Phrases) -> Phrases:
         """All phrases that put one word before one of ``phrases``."""
         first = np.cumsum(phrases.count) - phrases.count
-        at = np.repeat(phrases.low - first, phrases.count) + np.arange(phrases.count.sum())
+        at = self._rows(phrases)
         if not len(at):
             return Phrases(np.empty((0, phrases.words.shape[1] + 1), np.int64), *(phrases.count[:0],) * 3)
         size = int(self.before.max()) + 1
@@ -120,7 +127,11 @@ def _shard(table: pa.Table, text_column: str, language_column: str) -> tuple[pa.
     words = words._replace(data=_LOWER[words.data])
     languages = pc.fill_null(table[language_column].cast(pa.string()), UNKNOWN).combine_chunks().dictionary_encode()
     language = np.repeat(languages.indices.to_numpy().astype(np.uint64), np.diff(words.first))
-    _, first, number = np.unique(mixed(word_hashes(words) + language), return_index=True, return_inverse=True)
+    _, first, number, count = np.unique(mixed(word_hashes(words) + language), return_index=True, return_inverse=True, return_counts=True)
+    order = np.argsort(-count)  # small numbers for common words, which take little room
+    first, renumbered = first[order], np.empty(len(order), np.int64)
+    renumbered[order] = np.arange(len(order))
+    number = renumbered[number]
     data, names = words.data.tobytes(), languages.dictionary.to_pylist()
     spans = zip(language[first].tolist(), words.start[first].tolist(), words.end[first].tolist())
     vocabulary = pa.array([f"{names[i]}{_OF}{data[a:b].decode()}" for i, a, b in spans], pa.string())
@@ -131,48 +142,98 @@ def _shard(table: pa.Table, text_column: str, language_column: str) -> tuple[pa.
     return vocabulary, text, [{"language": name, "n": n} for name, n in zip(names, totals)]
 
 
-_INDEXES = "shard long, size int, vocabulary binary, forward binary, backward binary, totals array<struct<language:string,n:long>>"
+_SHARD = "shard long, size int, vocabulary binary, text binary"
 _COUNTED = "gram long, shard long, place int, n long"
 _PHRASES = "language string, phrase string, words int, n long"
 
 
-def index_words(docs: DataFrame, text_column: str, language_column: str, longest: int = LONGEST, shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """One row for each shard of ``docs``: its vocabulary and both of its indexes."""
+def _stored(shard: int, vocabulary: pa.Array, text: np.ndarray) -> dict:
+    """A shard as a row; the text's bytes are put in order of weight, which compresses well."""
+    words = packed(pa.record_batch([vocabulary], names=["word"]))
+    return {"shard": shard, "size": len(text), "vocabulary": words, "text": squeezed(text.view(np.uint8).reshape(-1, 4).T)}
+
+
+def _restored(row: dict) -> tuple[pa.Array, np.ndarray]:
+    vocabulary = pa.ipc.open_stream(row["vocabulary"]).read_all()["word"].combine_chunks()
+    return vocabulary, np.ascontiguousarray(expanded(row["text"], 4 * row["size"], "u1").reshape(4, -1).T).view("<i4")[:, 0]
+
+
+def number_words(docs: DataFrame, text_column: str, language_column: str, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """One row for each shard of ``docs``: its vocabulary and its text as word numbers."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for number, table in enumerate(blocks(batches, text_sizes(text_column), shard_bytes), number):
             vocabulary, text, totals = _shard(table, text_column, language_column)
-            sides = [squeezed(words_before(side, longest)) for side in (text, text[::-1])]
-            words = packed(pa.record_batch([vocabulary], names=["word"]))
-            row = {"shard": number, "size": len(text), "vocabulary": words, "forward": sides[0], "backward": sides[1], "totals": totals}
-            yield pa.RecordBatch.from_pylist([row], schema)
+            yield pa.RecordBatch.from_pylist([_stored(number, vocabulary, text) | {"totals": totals}], schema)
 
     totals = pa.list_(pa.struct([("language", pa.string()), ("n", pa.int64())]))
-    binary = [(name, pa.binary()) for name in ("vocabulary", "forward", "backward")]
-    schema = pa.schema([("shard", pa.int64()), ("size", pa.int32()), *binary, ("totals", totals)])
-    return docs.select(text_column, language_column).mapInArrow(build, _INDEXES)
+    schema = pa.schema([("shard", pa.int64()), ("size", pa.int32()), ("vocabulary", pa.binary()), ("text", pa.binary()), ("totals", totals)])
+    return docs.select(text_column, language_column).mapInArrow(build, f"{_SHARD}, totals array<struct<language:string,n:long>>")
 
 
-def _opened(row: dict) -> tuple[pa.Array, Index, Phrases, Phrases]:
-    """A shard's vocabulary and index, its words, and its pairs of words."""
-    vocabulary = pa.ipc.open_stream(row["vocabulary"]).read_all()["word"].combine_chunks()
-    index = Index(expanded(row["forward"], row["size"], "i4"))
+def _short(text: np.ndarray) -> tuple[Index, list[Phrases]]:
+    """A text's words and pairs of words."""
+    index = Index(text, 2)
     single = index.single_words()
-    return vocabulary, index, single, index.lengthened(single)
+    return index, [single, index.lengthened(single)]
 
 
-def _count_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The counts of all words and pairs of each shard, under 64-bit hashes."""
-    for batch in batches:
-        for row in batch.to_pylist():
-            vocabulary, _, single, pairs = _opened(row)
-            every = word_hashes(find_words(vocabulary, np.ones(256, bool))) if len(vocabulary) else np.empty(0, np.uint64)
-            hashes = every[single.words[:, 0] - 1], mixed(every[pairs.words[:, 0] - 1] * np.uint64(3) + every[pairs.words[:, 1] - 1])
-            grams = np.concatenate(hashes).view(np.int64)
-            places = np.arange(len(grams), dtype=np.int32)
-            n = np.concatenate([single.count, pairs.count])
-            yield pa.record_batch([pa.array(x) for x in (grams, np.full(len(grams), row["shard"]), places, n)], names=["gram", "shard", "place", "n"])
+def _long(text: np.ndarray, longest: int) -> tuple[Index, Index, list[Phrases]]:
+    """A text's runs of three words, with the indexes to lengthen them."""
+    index, reversed_index = Index(text, longest), Index(text[::-1], longest)
+    pairs = index.lengthened(index.single_words())
+    return index, reversed_index, [both_ways(index, reversed_index, pairs)]
+
+
+def _counts(shards: DataFrame, least: int, enumerated: Callable[[np.ndarray], tuple]) -> DataFrame:
+    """The phrases, ``place`` by place, that all shards together hold often enough: ``of`` (the shard), ``place``.
+
+    They are summed under 48-bit hashes.  Two phrases of one hash may pass together, never fail:
+    the hashes only choose what is looked at further.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                vocabulary, text = _restored(row)
+                every = word_hashes(find_words(vocabulary, np.ones(256, bool))) if len(vocabulary) else np.empty(0, np.uint64)
+                grams, counts = [], []
+                for phrases in enumerated(text)[-1]:
+                    gram = np.zeros(len(phrases.count), np.uint64)
+                    for column in phrases.words.T:
+                        gram = mixed(gram * np.uint64(3) + every[column - 1])
+                    grams.append(gram)
+                    counts.append(phrases.count)
+                gram = (np.concatenate(grams) >> np.uint64(16)).view(np.int64)
+                columns = gram, np.full(len(gram), row["shard"]), np.arange(len(gram), dtype=np.int32), np.concatenate(counts)
+                yield pa.record_batch([pa.array(c) for c in columns], names=["gram", "shard", "place", "n"])
+
+    counted = shards.select("shard", "size", "vocabulary", "text").mapInArrow(count, _COUNTED)
+    everywhere = F.sum("n").over(Window.partitionBy("gram"))
+    return counted.withColumn("everywhere", everywhere).where(F.col("everywhere") >= least).select(F.col("shard").alias("of"), "place")
+
+
+def _chosen(phrases: list[Phrases], frequent: pa.Table) -> list[Phrases]:
+    """What is left of ``phrases`` by the places in ``frequent``."""
+    kept = np.zeros(sum(len(p.count) for p in phrases), bool)
+    kept[frequent["place"].to_numpy()] = True
+    borders = np.cumsum([len(p.count) for p in phrases])[:-1]
+    return [p.only(which) for p, which in zip(phrases, np.split(kept, borders))]
+
+
+def joined_runs(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The runs of three words and more in which a pair starts at every word but the last, each ended by 0."""
+    joined = np.zeros(len(text) + 2, bool)
+    joined[starts] = True
+    three = joined[:-2] & joined[1:-1]
+    kept = three.copy()
+    kept[1:] |= three[:-1]
+    kept[2:] |= three[:-2]
+    ends = ~joined[:-2][kept]
+    out = np.zeros(len(ends) + ends.sum(), text.dtype)
+    out[np.arange(len(ends)) + np.cumsum(ends) - ends] = text[kept]
+    return out
 
 
 def _named(vocabulary: pa.Array, phrases: Phrases) -> pa.Table:
@@ -199,27 +260,39 @@ def frequent_phrases(
     occur.
     """
     folder = run_folder(docs.sparkSession, "phrases")
-    shards = write_table(index_words(docs, text_column, language_column, longest, shard_bytes), f"{folder}/indexes")
+    shards = write_table(number_words(docs, text_column, language_column, shard_bytes), f"{folder}/shards")
+    in_long = partial(_long, longest=longest)
 
-    def lengthen(shard: pa.Table, frequent: pa.Table) -> pa.Table:
+    def name_short(shard: pa.Table, frequent: pa.Table) -> pa.Table:
+        (row,) = shard.to_pylist()
+        vocabulary, text = _restored(row)
+        index, phrases = _short(text)
+        single, pairs = _chosen(phrases, frequent)
+        rest = joined_runs(text, index.places(pairs))
+        used, renumbered = np.unique(np.concatenate([[0], rest]), return_inverse=True)
+        kept = _stored(row["shard"], vocabulary.take(pa.array(used[1:] - 1)), renumbered[1:].astype(np.int32))
+        names = [_named(vocabulary, p) for p in (single, pairs)]
+        return pa.concat_tables([*names, pa.Table.from_pylist([kept], kept_schema)], promote_options="default")
+
+    def name_long(shard: pa.Table, frequent: pa.Table) -> pa.Table:
         (row,) = shard.to_pylist()
-        vocabulary, index, single, pairs = _opened(row)
-        backward = Index(expanded(row["backward"], row["size"], "i4"))
-        kept = np.zeros(len(single.count) + len(pairs.count), bool)
-        kept[frequent["place"].to_numpy()] = True
-        found = [single.only(kept[: len(single.count)])]
-        phrases = pairs.only(kept[len(single.count) :])
-        while phrases.words.shape[1] <= longest and len(phrases.count):
-            found.append(phrases)
-            phrases = both_ways(index, backward, phrases)
+        vocabulary, text = _restored(row)
+        index, reversed_index, phrases = in_long(text)
+        found = _chosen(phrases, frequent)
+        while found[-1].words.shape[1] < longest:
+            found.append(both_ways(index, reversed_index, found[-1]))
         return pa.concat_tables([_named(vocabulary, p) for p in found])
 
-    # hashes only choose what to lengthen: whatever two phrases of one hash add up to, names are counted
-    counted = shards.select("shard", "size", "vocabulary", "forward").mapInArrow(_count_short, _COUNTED)
-    everywhere = F.sum("n").over(Window.partitionBy("gram"))
-    frequent = counted.withColumn("everywhere", everywhere).where(F.col("everywhere") >= least).select(F.col("shard").alias("of"), "place")
-    named = shards.drop("totals").groupBy("shard").cogroup(frequent.groupBy("of")).applyInArrow(lengthen, _PHRASES)
-    summed = named.groupBy("language", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    kept_schema = pa.schema([("shard", pa.int64()), ("size", pa.int32()), ("vocabulary", pa.binary()), ("text", pa.binary())])
+    frequent = _counts(shards, least, _short)
+    short = shards.drop("totals").groupBy("shard").cogroup(frequent.groupBy("of")).applyInArrow(name_short, f"{_PHRASES}, {_SHARD}")
+    short = write_table(short, f"{folder}/short")
+    named = short.where("phrase is not null").select("language", "phrase", "words", "n")
+    if longest > 2:
+        rest = short.where("size > 0").select("shard", "size", "vocabulary", "text")
+        frequent = _counts(rest, least, in_long)
+        named = named.union(rest.groupBy("shard").cogroup(frequent.groupBy("of")).applyInArrow(name_long, _PHRASES))
+    summed = named.groupBy("language", "phrase", "words").agg(F.sum("n").alias("n")).where((F.col("n") >= least) & (F.col("words") <= longest))
     phrases = write_table(summed, f"{folder}/phrases")
 
     space = F.length("phrase") - F.length(F.substring_index("phrase", " ", -1)) - 1

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 import numpy as np
 
-from panora.llm.phrases import Index, both_ways, collocations, frequent_phrases, words_before
+from panora.llm.phrases import Index, both_ways, collocations, frequent_phrases, joined_runs
 
 LOWER = {i: i + 32 for i in range(65, 91)}
 
@@ -75,7 +75,7 @@ def test_no_rows_and_no_words(spark):
 @given(st.lists(st.integers(0, 3), min_size=1, max_size=40), st.integers(2, 5))
 def test_intervals_are_all_places_of_a_phrase(text, longest):
     text = np.array([*text, 0], np.int32)
-    index, back = (Index(words_before(side, longest)) for side in (text, text[::-1]))
+    index, back = (Index(side, longest) for side in (text, text[::-1]))
     phrases = index.single_words()
     for length in range(1, longest + 1):
         runs = [tuple(text[i : i + length].tolist()) for i in range(len(text) - length + 1)]
@@ -83,3 +83,9 @@ def test_intervals_are_all_places_of_a_phrase(text, longest):
         assert dict(zip(map(tuple, phrases.words.tolist()), phrases.count.tolist())) == want
         if length < longest:
             phrases = both_ways(index, back, phrases)
+
+
+def test_runs_of_joined_pairs():
+    text = np.array([1, 2, 3, 0, 4, 5, 0, 6, 7, 8, 9, 1, 2, 0], np.int32)
+    assert joined_runs(text, np.array([0, 1, 4, 7, 8, 10, 11])).tolist() == [1, 2, 3, 0, 6, 7, 8, 0, 9, 1, 2, 0]
+    assert not len(joined_runs(text, np.array([0, 4])))
