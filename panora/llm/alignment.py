@@ -28,7 +28,7 @@ from panora.llm.packing import blocks, packed, text_sizes, unpacked, with_column
 from panora.sources.storage import run_folder, write_table
 
 #: Text bytes aligned at a time, and links whose id pairs are counted before they are sent.
-ALIGNED_BYTES, COUNTED_LINKS = 4 << 20, 4_000_000
+ALIGNED_BYTES, COUNTED_LINKS = 1 << 20, 1_500_000
 #: How a byte-level vocabulary splits text before it merges bytes.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: White space so long that matching _SPLIT would run out of stack.
@@ -56,11 +56,15 @@ def byte_coder(vocabulary: bytes) -> Coder:
         raw[number] = token
     merges = [m if isinstance(m, str) else " ".join(m) for m in model["model"]["merges"]]
     places = [model["model"]["vocab"][m.replace(" ", "")] for m in merges]
-    slow = tokenizers.Tokenizer.from_str(vocabulary.decode())
-    slow.encode_special_tokens = True
+
+    @lru_cache(maxsize=1)
+    def slow() -> tokenizers.Tokenizer:
+        coder = tokenizers.Tokenizer.from_str(vocabulary.decode())
+        coder.encode_special_tokens = True
+        return coder
 
     def plainly(text: str) -> list[int]:
-        return slow.encode(text, add_special_tokens=False).ids
+        return slow().encode(text, add_special_tokens=False).ids
 
     kind = model["pre_tokenizer"] or {}
     plain = kind == {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
@@ -101,6 +105,15 @@ class Tokens(NamedTuple):
         return np.cumsum(widths[self.ids], dtype=np.int64)
 
 
+def _give_back(tokens: list[np.ndarray], raw: pa.Array, wholes: list[bytes]) -> np.ndarray:
+    """Whether the bytes of each text's tokens are those in ``wholes``."""
+    joined = raw.take(pa.array(np.concatenate(tokens)))
+    first = np.cumsum([0, *map(len, tokens)])
+    at = np.frombuffer(joined.buffers()[1], np.int64)[first].tolist() if len(joined) else [0] * len(first)
+    data = memoryview(joined.buffers()[2] or b"")
+    return np.array([bytes(data[a:b]) == whole for a, b, whole in zip(at, at[1:], wholes)])
+
+
 def last_of_group(ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
     """For every token of A, then of B, the token of B that ends its group."""
     n = len(ends_a)
@@ -159,17 +172,21 @@ def align_tokens(docs: DataFrame, vocabulary_file: str, model_file: str, text_co
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coders = byte_coder(vocabulary), piece_coder(model)
         widths = [np.array(list(map(len, c.raw))) for c in coders]
+        raw = [pa.array(c.raw, pa.large_binary()) for c in coders]
         size = max(map(len, widths))
         labels = pa.array([f"{i}{end}" for end in (",", "|", ";", "") for i in range(size)], pa.large_string())
         for table in blocks(batches, text_sizes(text_column), ALIGNED_BYTES):
-            found: tuple[list[list[int]], list[list[int]]] = [], []
+            found: tuple[list[np.ndarray], list[np.ndarray]] = [], []
+            wholes: list[bytes] = []
             for value in table[text_column]:
                 text = value.as_py()
                 ids = (coders[0].encode(f" {text}"), coders[1].encode(text)) if text else ([], [])
-                whole = f" {text}".encode() if text else b""
-                same = all(b"".join(map(c.raw.__getitem__, i)) == whole for c, i in zip(coders, ids))
+                wholes.append(f" {text}".encode() if text else b"")
                 for column, i in zip(found, ids):
-                    column.append(i if same else [])
+                    column.append(np.array(i, np.int32))
+            same = [_give_back(column, every, wholes) for column, every in zip(found, raw)]
+            for i in np.flatnonzero(~np.logical_and(*same)):
+                found[0][i] = found[1][i] = np.empty(0, np.int32)
             lists = [pa.array(column, pa.list_(pa.int32())) for column in found]
             a, b = map(Tokens.of, lists)
             last = last_of_group(a.ends(widths[0]), b.ends(widths[1]))
