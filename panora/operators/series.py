@@ -54,22 +54,24 @@ def forward_fill(df: DataFrame, entity: str, order: str, value: str, name: str)
     return df.withColumn(name, F.last(value, ignorenulls=True).over(w))
 
 
-def value_runs(daily: DataFrame, entity: str, date: str, value: str) -> DataFrame:
+def value_runs(daily: DataFrame, entity: str, date: str, value: str, length: str | None = None) -> DataFrame:
     """Maximal runs of consecutive rows (by date) with an equal ``value``.
 
     Returns ``entity, value, valid_from, valid_to, is_latest``; a later return
-    to an earlier value starts a new run.
+    to an earlier value starts a new run.  ``length`` names a column for the
+    number of rows in each run.
     """
     w = Window.partitionBy(entity).orderBy(date)
     changed = F.coalesce(F.lag(value).over(w) != F.col(value), F.lit(True))
     marked = daily.withColumn("_run", F.sum(changed.cast("int")).over(
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     runs = marked.groupBy(entity, "_run").agg(
-        F.first(value).alias(value), F.min(date).alias("valid_from"), F.max(date).alias("valid_to")
+        F.first(value).alias(value), F.min(date).alias("valid_from"), F.max(date).alias("valid_to"),
+        *([F.count("*").alias(length)] if length else []),
     )
     last_run = F.max("_run").over(Window.partitionBy(entity))
     return runs.withColumn("is_latest", F.col("_run") == last_run).select(
-        entity, value, "valid_from", "valid_to", "is_latest"
+        entity, value, "valid_from", "valid_to", "is_latest", *([length] if length else [])
     )
 
 

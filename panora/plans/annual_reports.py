@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from panora.functions.calendar import decade
 from panora.operators.grouping import best_row_per_group, split_dense_rank, top_groups
+from panora.operators.series import value_runs
 from panora.plans.emissions import emissions_country_rows
 from panora.plans.duckdb_sql import COUNTRY_YEARS_CTE
 from panora.sources.schemas import FUEL_COLUMNS, WORLD_CODE
@@ -172,6 +173,26 @@ def top_per_capita_emitters(rows: DataFrame, year: int = 2021, k: int = 10) -> D
     return top_groups(candidates, order, k)
 
 
+def main_emission_source_periods(rows: DataFrame, sources=FUEL_COLUMNS) -> DataFrame:
+    """Periods in which one source, such as coal, was a country's largest.
+
+    A year's main source has the greatest value above 0, the first of ``sources`` on ties.  Years
+    without one are skipped and don't end a period; ``years`` counts those that have one.
+    """
+    values = rows.groupBy("country", "year").agg(*[F.max(c).alias(c) for c in sources])
+    greatest = F.greatest(*sources)
+    main = F.coalesce(*[F.when(F.col(c) == greatest, F.lit(c)) for c in sources])
+    yearly = values.where(greatest > 0).select("country", "year", main.alias("source"))
+    return value_runs(yearly, "country", "year", "source", "years").select(
+        "country",
+        "source",
+        F.col("valid_from").alias("from_year"),
+        F.col("valid_to").alias("to_year"),
+        "years",
+        "is_latest",
+    )
+
+
 # --- jobs over a tables folder ------------------------------------------------
 
 
@@ -233,6 +254,10 @@ def top_per_capita_emitters_job(
     return top_per_capita_emitters(_rows(spark, tables_dir), year, k)
 
 
+def main_emission_source_periods_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return main_emission_source_periods(_rows(spark, tables_dir))
+
+
 # --- DuckDB statements of the same results ----------------------------------
 
 PEAK_EMISSION_YEAR_ALL_SQL = f"""
@@ -346,3 +371,18 @@ WITH {COUNTRY_YEARS_CTE}
 SELECT country, year AS peak_year, per_capita AS peak_per_capita FROM country_years
 QUALIFY row_number() OVER (PARTITION BY country ORDER BY per_capita DESC NULLS LAST, year) = 1
 """
+
+MAIN_EMISSION_SOURCE_PERIODS_SQL = f"""
+WITH {COUNTRY_YEARS_CTE},
+v AS (UNPIVOT country_years ON coal, oil, gas, cement, flaring, other INTO NAME source VALUE amount),
+m AS (SELECT country, year, source, amount,
+             row_number() OVER (PARTITION BY country, year ORDER BY amount DESC,
+               list_position(['coal', 'oil', 'gas', 'cement', 'flaring', 'other'], source)) AS place
+      FROM v WHERE amount > 0),
+r AS (SELECT country, year, source,
+             row_number() OVER (PARTITION BY country ORDER BY year)
+             - row_number() OVER (PARTITION BY country, source ORDER BY year) AS run
+      FROM m WHERE place = 1),
+p AS (SELECT country, source, min(year) AS from_year, max(year) AS to_year, count(*) AS years FROM r GROUP BY country, source, run)
+SELECT *, to_year = max(to_year) OVER (PARTITION BY country) AS is_latest FROM p
+"""

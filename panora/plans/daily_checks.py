@@ -21,7 +21,7 @@ from panora.operators.series import (
 )
 from panora.operators.versions import country_rows, current_rows, row_fingerprint
 from panora.plans.duckdb_sql import CURRENT_ROWS_CTE
-from panora.sources.schemas import STATIC_TRAITS
+from panora.sources.schemas import DAILY_MEASURE_COLUMNS, STATIC_TRAITS
 from panora.sources.tables import daily_table
 
 
@@ -246,6 +246,43 @@ def excess_vs_reported_deaths(rows: DataFrame) -> DataFrame:
     return out.withColumn("ratio", ratio)
 
 
+def measure_coverage(rows: DataFrame, measures=DAILY_MEASURE_COLUMNS) -> DataFrame:
+    """Which measures each continent reports: by how many locations, in how many rows, and when.
+
+    All measures are summed up in one pass, first by location and then by continent, and only the
+    finished figures are turned into rows.  A measure that nobody reports has its row too.
+    """
+    has = {m: F.col(m).isNotNull() for m in measures}
+    by_location = rows.groupBy("continent", "location").agg(
+        F.count("*").alias("_rows"),
+        *[F.count(m).alias(f"{m}_n") for m in measures],
+        *[F.min(F.when(has[m], F.col("date"))).alias(f"{m}_from") for m in measures],
+        *[F.max(F.when(has[m], F.col("date"))).alias(f"{m}_to") for m in measures],
+    )
+    by_continent = by_location.groupBy("continent").agg(
+        F.sum("_rows").alias("_rows"),
+        *[
+            F.struct(
+                F.lit(m).alias("measure"),
+                F.count_if(F.col(f"{m}_n") > 0).alias("locations"),
+                F.sum(f"{m}_n").alias("reported"),
+                F.min(f"{m}_from").alias("first_date"),
+                F.max(f"{m}_to").alias("last_date"),
+            ).alias(m)
+            for m in measures
+        ],
+    )
+    return by_continent.select("continent", "_rows", F.inline(F.array(*measures))).select(
+        "continent",
+        "measure",
+        "locations",
+        "reported",
+        (F.col("reported") / F.col("_rows")).alias("share"),
+        "first_date",
+        "last_date",
+    )
+
+
 # --- jobs over a tables folder ------------------------------------------------
 
 
@@ -312,6 +349,10 @@ def excess_vs_reported_deaths_job(spark: SparkSession, tables_dir: str) -> DataF
     return excess_vs_reported_deaths(rows)
 
 
+def measure_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return measure_coverage(country_rows(current_rows(daily_table(spark, tables_dir))))
+
+
 # --- DuckDB statements of the same results ----------------------------------
 
 CASES_RUNNING_TOTAL_CHECK_SQL = f"""
@@ -479,3 +520,14 @@ SELECT location, date, excess, reported,
        CASE WHEN reported > 0 THEN CAST(excess AS DOUBLE) / CAST(reported AS DOUBLE) END AS ratio
 FROM daily QUALIFY row_number() OVER (PARTITION BY location ORDER BY date DESC) = 1
 """
+
+MEASURE_COVERAGE_SQL = f"""
+WITH {CURRENT_ROWS_CTE},
+n AS (SELECT continent, count(*) AS n FROM country_rows GROUP BY 1),
+c AS (SELECT * EXCLUDE (iso_code, tests_units, last_updated) FROM country_rows),
+v AS (FROM c UNPIVOT INCLUDE NULLS (amount FOR measure IN (COLUMNS(* EXCLUDE (continent, location, date)))))
+SELECT continent, measure, count(DISTINCT CASE WHEN amount IS NOT NULL THEN location END) AS locations,
+       count(amount) AS reported, count(amount) / any_value(n) AS share,
+       min(CASE WHEN amount IS NOT NULL THEN date END) AS first_date, max(CASE WHEN amount IS NOT NULL THEN date END) AS last_date
+FROM v JOIN n USING (continent) GROUP BY continent, measure
+"""

@@ -217,6 +217,26 @@ def busiest_locations(rows: DataFrame, n: int = 2) -> list[str]:
     return [r["location"] for r in counts.orderBy(F.col("count").desc(), "location").limit(n).collect()]
 
 
+def excess_mortality_by_continent(rows: DataFrame) -> DataFrame:
+    """Cumulative excess mortality per million by continent and month, weighted by population.
+
+    Each location counts with its latest value of the month, however often it reports; locations
+    without a value or a population that month don't count.
+    """
+    value = "excess_mortality_cumulative_per_million"
+    known = rows.where(F.col("date").isNotNull() & F.col(value).isNotNull() & (F.col("population") > 0))
+    latest = known.groupBy("continent", year_month(F.col("date")).alias("year_month"), "location").agg(
+        F.max(F.struct("date", value, "population")).alias("_last")
+    )
+    people = F.col("_last.population")
+    excess = F.sum(F.col(f"_last.{value}").cast("double") * people.cast("double"))
+    return latest.groupBy("continent", "year_month").agg(
+        F.count("*").alias("locations"),
+        F.sum(people).cast("decimal(38,2)").alias("population"),
+        (excess / F.sum(people.cast("double"))).alias("excess_per_million"),
+    )
+
+
 # --- jobs over a tables folder ------------------------------------------------
 
 
@@ -306,6 +326,11 @@ def location_case_gap_job(
     return location_case_gap(rows, left, right)
 
 
+def excess_mortality_by_continent_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    columns = ["continent", "excess_mortality_cumulative_per_million", "population"]
+    return excess_mortality_by_continent(country_rows(current_rows(daily_table(spark, tables_dir), columns, as_set=True)))
+
+
 # --- DuckDB statements of the same results ----------------------------------
 
 DEATHS_PER_YEAR_BY_CONTINENT_SQL = f"""
@@ -427,3 +452,15 @@ SELECT location, max(people_fully_vaccinated_per_hundred) AS max_fully_vaccinate
        min(CASE WHEN people_fully_vaccinated_per_hundred >= 70 THEN date END) AS reached_70
 FROM country_rows WHERE date IS NOT NULL GROUP BY location
 """
+
+EXCESS_MORTALITY_BY_CONTINENT_SQL = f"""
+WITH {CURRENT_ROWS_CTE},
+k AS (SELECT continent, strftime(date, '%Y-%m') AS year_month, population, excess_mortality_cumulative_per_million AS excess,
+             row_number() OVER (PARTITION BY continent, strftime(date, '%Y-%m'), location
+               ORDER BY date DESC, excess_mortality_cumulative_per_million DESC, population DESC) AS place
+      FROM country_rows
+      WHERE date IS NOT NULL AND excess_mortality_cumulative_per_million IS NOT NULL AND population > 0)
+SELECT continent, year_month, count(*) AS locations, sum(population) AS population,
+       sum(CAST(excess AS DOUBLE) * CAST(population AS DOUBLE)) / sum(CAST(population AS DOUBLE)) AS excess_per_million
+FROM k WHERE place = 1 GROUP BY 1, 2
+"""

@@ -16,9 +16,14 @@ from pyspark.sql import functions as F
 from panora.operators.versions import current_country_rows, current_rows
 from panora.plans import covid, emissions
 from panora.plans.daily_checks import population_history
-from panora.sources.storage import new_run_id, output_root, run_folder, write_table
+from panora.sources.csv_text import ddl
+from panora.sources.schemas import DAILY_PREVIEW_COLUMNS, DAILY_TABLE_SCHEMA
+from panora.sources.storage import announce, announced, new_run_id, run_folder, write_table
 from panora.sources.tables import daily_table, emissions_table
 
+#: 2022-01-01 00:00 UTC in microseconds.
+START_OF_2022 = 1_640_995_200_000_000
+
 Analysis = Callable[..., DataFrame]
 
 COVID_REPORTS: Mapping[str, Analysis] = {
@@ -74,29 +79,37 @@ def emissions_lab_run(
     return run_reports(emissions.emissions_country_rows(annual), EMISSIONS_REPORTS, folder, params)
 
 
-def export_daily_panel(spark: SparkSession, daily: DataFrame, export_root: str | None = None) -> tuple[str, DataFrame]:
-    """Writes the current panel partitioned by continent and year of date.
+def export_daily_panel(spark: SparkSession, daily: DataFrame, export_root: str) -> DataFrame:
+    """Writes the current panel to a new folder below ``export_root``, partitioned by continent and year of date.
 
-    Each run writes a new version folder ``<export_root>/run=<id>`` holding
-    exactly the current rows; downstream readers take the latest version.
-    ``rebalance`` lets adaptive execution split a heavy continent-year over
-    several writers and merge small ones, instead of one task per partition.
-    Returns the folder and one row per partition written with its row count.
+    The files hold all columns; the folders are named by two more, ``in_continent`` (the continent
+    after an underscore, so that an empty one and none stay apart) and ``in_year``.  Nothing earlier
+    is replaced: once all files are written, the export is announced, and readers take the one
+    announced last.  ``rebalance`` lets adaptive execution split a heavy continent-year over several
+    writers.  Returns one row per partition with its number of rows.
     """
-    root = (export_root or f"{output_root(spark)}/panora/daily_panel_export").rstrip("/")
-    folder = f"{root}/run={new_run_id()}"
-    rows = current_rows(daily).withColumn("year", F.year("date"))
-    (
-        rows.hint("rebalance", "continent", "year")
-        .write.mode("errorifexists")
-        .partitionBy("continent", "year")
-        .parquet(folder)
-    )
-    written = spark.read.parquet(folder)
-    counts = written.groupBy("continent", "year").agg(F.count(F.lit(1)).alias("row_count"))
-    return folder, counts.select(
-        F.col("continent").cast("string"), F.col("year").cast("int"), "row_count"
+    folder = f"{export_root}/run={new_run_id()}"
+    rows = current_rows(daily).withColumns(
+        {"in_continent": F.concat(F.lit("_"), "continent"), "in_year": F.year("date")}
     )
+    written = write_table(rows.hint("rebalance", "in_continent", "in_year"), folder, ["in_continent", "in_year"])
+    announce(spark, export_root, folder)
+    return written.groupBy("continent", F.col("in_year").cast("int").alias("year")).agg(F.count("*").alias("row_count"))
+
+
+def read_daily_export(
+    spark: SparkSession, export_root: str, continent: str | None = None, year: int | None = None
+) -> DataFrame:
+    """The latest finished export with the panel's own columns; a continent or year reads only its folders."""
+    folder = announced(spark, export_root)
+    if folder is None:
+        raise FileNotFoundError(f"no export has been finished in {export_root}")
+    rows = spark.read.schema(f"{ddl(DAILY_TABLE_SCHEMA)}, in_continent string, in_year int").parquet(folder)
+    if continent is not None:
+        rows = rows.where(F.col("in_continent") == f"_{continent}")
+    if year is not None:
+        rows = rows.where(F.col("in_year") == year)
+    return rows.select(*DAILY_TABLE_SCHEMA.names)
 
 
 # --- jobs over a tables folder ------------------------------------------------
@@ -111,8 +124,18 @@ def emissions_lab_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_panel_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, counts = export_daily_panel(spark, daily_table(spark, tables_dir))
-    return counts
+    """Exports the current panel and returns the partitions written."""
+    return export_daily_panel(spark, daily_table(spark, tables_dir), run_folder(spark, "daily_panel_export"))
+
+
+def daily_panel_export_read_job(
+    spark: SparkSession, tables_dir: str, continent: str | None = None, year: int | None = None
+) -> DataFrame:
+    """Exports the panel as it was before 2022 and as it is now, and reads back what users then see."""
+    daily, root = daily_table(spark, tables_dir), run_folder(spark, "daily_panel_export")
+    export_daily_panel(spark, daily.where(F.unix_micros("last_updated") < START_OF_2022), root)
+    export_daily_panel(spark, daily, root)
+    return read_daily_export(spark, root, continent, year).select(*DAILY_PREVIEW_COLUMNS)
 
 
 def population_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:

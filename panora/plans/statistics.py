@@ -8,8 +8,12 @@ a location's window is bounded by its calendar span.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping, Sequence
 from decimal import Decimal
+from fractions import Fraction
+from math import sqrt
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,15 +23,26 @@ from panora.plans.emissions import emissions_country_rows
 from panora.plans.duckdb_sql import COUNTRY_YEARS_CTE, CURRENT_ROWS_CTE
 from panora.sources.tables import daily_table, emissions_table
 
+DEATH_RATE_TRAITS = (
+    "median_age",
+    "gdp_per_capita",
+    "cardiovasc_death_rate",
+    "diabetes_prevalence",
+    "hospital_beds_per_thousand",
+)
+_FACTORS = ["trait", "coefficient", "standardised", "countries", "r2"]
 
-def emissions_trend_fit(rows: DataFrame, start: int = 1990, end: int = 2021) -> DataFrame:
-    """Least-squares line of total against year per country over distinct rows in range.
 
-    slope, intercept and r2 are NULL below three points; r2 is NULL when all totals are equal.
+def emissions_trend_fit(rows: DataFrame, start: int = 1990, end: int | None = 2021, value: str = "total") -> DataFrame:
+    """Least-squares line of ``value`` against year per country over distinct rows in range.
+
+    slope, intercept and r2 are NULL below three points; r2 is NULL when all values are equal.
     """
-    in_range = rows.dropDuplicates().where(F.col("year").between(start, end))
-    y = F.when(F.col("total").isNotNull(), F.col("total").cast("double"))
-    x = F.when(F.col("total").isNotNull(), F.col("year").cast("double"))
+    in_range = rows.dropDuplicates().where(
+        F.col("year") >= start if end is None else F.col("year").between(start, end)
+    )
+    y = F.col(value).cast("double")
+    x = F.when(F.col(value).isNotNull(), F.col("year").cast("double"))
     fit = in_range.groupBy("country").agg(
         F.count(y).alias("n"),
         F.covar_pop(y, x).alias("_cov"),
@@ -35,8 +50,8 @@ def emissions_trend_fit(rows: DataFrame, start: int = 1990, end: int = 2021) ->
         F.var_pop(y).alias("_var_y"),
         F.avg(x).alias("_mean_x"),
         F.avg(y).alias("_mean_y"),
-        F.min("total").alias("_lo"),
-        F.max("total").alias("_hi"),
+        F.min(value).alias("_lo"),
+        F.max(value).alias("_hi"),
     )
     slope = F.try_divide(F.col("_cov"), F.col("_var_x"))
     r2 = F.try_divide(F.col("_cov") * F.col("_cov"), F.col("_var_x") * F.col("_var_y"))
@@ -116,8 +131,8 @@ def reporting_anomaly_flags(
     return with_mad.select("location", "date", "new_cases", "baseline", "mad", anomaly.alias("anomaly"))
 
 
-def wave_peaks(rows: DataFrame, half_width_days: int = 14, min_share: float = 0.1) -> DataFrame:
-    """Peaks of epidemic waves in each location's smoothed new cases.
+def _days_with_peaks(rows: DataFrame, half_width_days: int, min_share: float, *more: str) -> DataFrame:
+    """One row per location and date with ``is_peak``, the date's smoothed new cases and the greatest values of ``more``.
 
     A peak is above 0, at least ``min_share`` of the location's maximum, and
     strictly greater than every other row dated within ``half_width_days``
@@ -126,16 +141,20 @@ def wave_peaks(rows: DataFrame, half_width_days: int = 14, min_share: float = 0.
     equals it, so the window runs over one row per date.
     """
     value = "new_cases_smoothed"
-    valid = rows.where(F.col("date").isNotNull() & F.col(value).isNotNull())
-    per_value = valid.groupBy("location", "date", value).agg(F.count(F.lit(1)).alias("_n"))
-    per_date = per_value.groupBy("location", "date").agg(F.max(F.struct(value, "_n")).alias("_top"))
-    top = per_date.select("location", "date", F.col(f"_top.{value}").alias(value), F.col("_top._n").alias("_n"))
+    greatest = [F.max(name).alias(name) for name in more]
+    per_value = rows.where(F.col("date").isNotNull()).groupBy("location", "date", value).agg(
+        F.count(F.lit(1)).alias("_n"), *greatest
+    )
+    per_date = per_value.groupBy("location", "date").agg(
+        F.max(F.struct(value, "_n")).alias("_top"), F.min(value).alias("_lowest"), *greatest
+    )
+    top = per_date.select("*", F.col(f"_top.{value}").alias(value), F.col("_top._n").alias("_n"))
     by_day = Window.partitionBy("location").orderBy(day_index(F.col("date")))
     before = F.max(value).over(by_day.rangeBetween(-half_width_days, -1))
     after = F.max(value).over(by_day.rangeBetween(1, half_width_days))
     overall = F.max(value).over(Window.partitionBy("location"))
     marked = top.select(
-        "location", "date", value, "_n",
+        "*",
         before.alias("_before"), after.alias("_after"), overall.alias("_max"),
     )
     v = F.col(value)
@@ -146,11 +165,106 @@ def wave_peaks(rows: DataFrame, half_width_days: int = 14, min_share: float = 0.
         & (F.col("_before").isNull() | (v > F.col("_before")))
         & (F.col("_after").isNull() | (v > F.col("_after")))
     )
-    peaks = marked.where(is_peak).select("location", "date", value)
+    return marked.select("location", "date", value, "_lowest", *more, F.coalesce(is_peak, F.lit(False)).alias("is_peak"))
+
+
+def wave_peaks(rows: DataFrame, half_width_days: int = 14, min_share: float = 0.1) -> DataFrame:
+    """Peaks of epidemic waves in each location's smoothed new cases, numbered by date.
+
+    A peak is above 0, at least ``min_share`` of the location's maximum, and greater than every other
+    row within ``half_width_days``.
+    """
+    days = _days_with_peaks(rows, half_width_days, min_share)
+    peaks = days.where("is_peak").select("location", "date", "new_cases_smoothed")
     wave = F.row_number().over(Window.partitionBy("location").orderBy("date"))
     return peaks.withColumn("wave", wave)
 
 
+def hospital_load_per_wave(rows: DataFrame, half_width_days: int = 14, min_share: float = 0.1) -> DataFrame:
+    """The highest ICU and hospital occupancy within each wave of :func:`wave_peaks`, and its first day.
+
+    Waves part where smoothed new cases are lowest between two peaks, on the earliest such day; that
+    day belongs to the later wave.  The first wave reaches back to the location's first day, the last
+    one on to its last.
+    """
+    days = _days_with_peaks(rows, half_width_days, min_share, "icu_patients", "hosp_patients")
+    location = Window.partitionBy("location")
+    earlier = location.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    peak = F.col("is_peak").cast("int")
+    # a stretch reaches from the day after one peak to the next peak; its lowest day starts the wave
+    stretches = days.select("*", (F.coalesce(F.sum(peak).over(earlier), F.lit(0)) + 1).alias("_stretch"), F.sum(peak).over(location).alias("_waves"))
+    lowest = F.min(F.when(F.col("_lowest").isNotNull(), F.struct("_lowest", "date"))).over(Window.partitionBy("location", "_stretch"))
+    still_before = (F.col("_stretch") > 1) & (F.col("date") < F.col("_start"))
+    wave = F.least(F.col("_stretch") - F.when(still_before, 1).otherwise(0), F.col("_waves")).cast("int")
+    dated = stretches.withColumn("_start", lowest["date"]).where("_waves > 0").withColumn("wave", wave)
+
+    def top(name: str, value: str, day: str) -> list[Column]:
+        best = F.max(F.when(F.col(name).isNotNull(), F.struct(name, -day_index(F.col("date")))))
+        return [best[name].alias(value), F.date_from_unix_date(-best["col2"]).alias(day)]
+
+    return dated.groupBy("location", "wave").agg(
+        F.max(F.when(F.col("is_peak"), F.col("date"))).alias("peak_date"),
+        F.min("date").alias("first_day"),
+        F.max("date").alias("last_day"),
+        *top("icu_patients", "icu_peak", "icu_date"),
+        *top("hosp_patients", "hosp_peak", "hosp_date"),
+    )
+
+
+def _solved(matrix: list[list[Fraction]], right: list[Fraction]) -> list[Fraction] | None:
+    """The only solution of a system of linear equations, or None if there is none or several."""
+    rows = [[*row, value] for row, value in zip(matrix, right)]
+    for i in range(len(rows)):
+        pivot = next((k for k in range(i, len(rows)) if rows[k][i]), None)
+        if pivot is None:
+            return None
+        rows[i], rows[pivot] = rows[pivot], rows[i]
+        rows[i] = [x / rows[i][i] for x in rows[i]]
+        rows = [row if k == i else [x - row[i] * y for x, y in zip(row, rows[i])] for k, row in enumerate(rows)]
+    return [row[-1] for row in rows]
+
+
+def _factors(n: int, sums: Sequence[Decimal], products: Mapping[tuple[str, str], Decimal], columns: Sequence[str]) -> list[tuple]:
+    """Rows of :func:`death_rate_factors` from sums over ``n`` countries; the first column is the outcome."""
+    outcome, *traits = columns
+    if n < len(traits) + 2:
+        return [(t, None, None, n, None) for t in traits]
+    total = {c: Fraction(s) for c, s in zip(columns, sums)}
+    spread = {(a, b): Fraction(p) - total[a] * total[b] / n for (a, b), p in products.items()}
+    spread |= {(b, a): s for (a, b), s in spread.items()}
+    found = _solved([[spread[a, b] for b in traits] for a in traits], [spread[a, outcome] for a in traits])
+    if found is None or not spread[outcome, outcome]:
+        return [(t, None, None, n, None) for t in traits]
+    r2 = float(sum(b * spread[t, outcome] for b, t in zip(found, traits)) / spread[outcome, outcome])
+    return [(t, float(b), float(b) * sqrt(spread[t, t] / spread[outcome, outcome]), n, r2) for b, t in zip(found, traits)]
+
+
+def death_rate_factors(rows: DataFrame, traits: Sequence[str] = DEATH_RATE_TRAITS, outcome: str = "total_deaths_per_million") -> DataFrame:
+    """Linear regression of countries' death rates on their ``traits``, one row per trait.
+
+    A country counts once, with its latest value of each column, if it has them all.  The fit needs
+    only sums of products, which Spark adds up exactly; they are solved as fractions, so a trait that
+    follows from the others is told apart from one that nearly does.  Then, with fewer countries than
+    traits plus 2, or with equal outcomes, all figures but ``countries`` are NULL.
+    """
+    columns = [outcome, *traits]
+    latest = [F.max(F.when(F.col(c).isNotNull(), F.struct("date", c)))[c].cast("decimal(18,2)").alias(c) for c in columns]
+    countries = rows.where(F.col("date").isNotNull()).groupBy("iso_code").agg(*latest).dropna()
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    sums = countries.agg(
+        F.count("*").alias("n"),
+        F.array(*[F.sum(c).cast("decimal(38,4)") for c in columns]).alias("sums"),
+        F.array(*[F.sum(F.col(a) * F.col(b)).cast("decimal(38,4)") for a, b in pairs]).alias("products"),
+    )
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for n, own, products in batch.itertuples(index=False):
+                yield pd.DataFrame(_factors(int(n), own, dict(zip(pairs, products)), columns), columns=_FACTORS)
+
+    return sums.mapInPandas(fit, "trait string, coefficient double, standardised double, countries long, r2 double")
+
+
 # --- jobs over a tables folder ------------------------------------------------
 
 
@@ -175,6 +289,20 @@ def wave_peaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wave_peaks(_country(spark, tables_dir, "new_cases_smoothed"))
 
 
+def emissions_per_capita_trend_job(spark: SparkSession, tables_dir: str, since: int = 1950) -> DataFrame:
+    """The trend of per-capita emissions of every country since a year."""
+    return emissions_trend_fit(emissions_country_rows(emissions_table(spark, tables_dir)), since, None, "per_capita")
+
+
+def hospital_load_per_wave_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hospital_load_per_wave(_country(spark, tables_dir, "new_cases_smoothed", "icu_patients", "hosp_patients"))
+
+
+def death_rate_factors_job(spark: SparkSession, tables_dir: str, traits: Sequence[str] = DEATH_RATE_TRAITS) -> DataFrame:
+    columns = ["continent", "iso_code", "total_deaths_per_million", *traits]
+    return death_rate_factors(country_rows(current_rows(daily_table(spark, tables_dir), columns, as_set=True)), traits)
+
+
 # --- DuckDB statements of the same results ----------------------------------
 
 EMISSIONS_TREND_FIT_SQL = f"""
@@ -237,3 +365,32 @@ SELECT location, date, s AS new_cases_smoothed,
        CAST(row_number() OVER (PARTITION BY location ORDER BY date) AS INTEGER) AS wave
 FROM peaks
 """
+
+EMISSIONS_PER_CAPITA_TREND_SQL = f"""
+WITH {COUNTRY_YEARS_CTE},
+d AS (SELECT DISTINCT * FROM country_years WHERE year >= 1950),
+f AS (SELECT country, count(per_capita) AS n, min(per_capita) AS lo, max(per_capita) AS hi,
+             regr_slope(CAST(per_capita AS DOUBLE), CAST(year AS DOUBLE)) AS slope,
+             regr_intercept(CAST(per_capita AS DOUBLE), CAST(year AS DOUBLE)) AS intercept,
+             regr_r2(CAST(per_capita AS DOUBLE), CAST(year AS DOUBLE)) AS r2
+      FROM d GROUP BY country)
+SELECT country, n, CASE WHEN n >= 3 THEN slope END AS slope, CASE WHEN n >= 3 THEN intercept END AS intercept,
+       CASE WHEN n >= 3 AND lo <> hi THEN r2 END AS r2
+FROM f
+"""
+
+HOSPITAL_LOAD_PER_WAVE_SQL = f"""
+WITH waves AS ({WAVE_PEAKS_SQL}),
+{CURRENT_ROWS_CTE},
+b AS (SELECT location, wave, date AS peak_date, lag(date) OVER (PARTITION BY location ORDER BY wave) AS previous FROM waves),
+s AS (SELECT b.location, b.wave, b.peak_date, CASE WHEN b.wave = 1 THEN DATE '0001-01-01' ELSE (
+        SELECT r.date FROM country_rows r
+        WHERE r.location = b.location AND r.date > b.previous AND r.date <= b.peak_date AND r.new_cases_smoothed IS NOT NULL
+        ORDER BY r.new_cases_smoothed, r.date LIMIT 1) END AS start FROM b),
+w AS (SELECT *, lead(start, 1, DATE '9999-01-01') OVER (PARTITION BY location ORDER BY wave) AS stop FROM s)
+SELECT w.location, w.wave, w.peak_date, min(r.date) AS first_day, max(r.date) AS last_day,
+       max(r.icu_patients) AS icu_peak, arg_min(r.date, (-r.icu_patients, r.date)) FILTER (r.icu_patients IS NOT NULL) AS icu_date,
+       max(r.hosp_patients) AS hosp_peak, arg_min(r.date, (-r.hosp_patients, r.date)) FILTER (r.hosp_patients IS NOT NULL) AS hosp_date
+FROM w JOIN country_rows r ON r.location = w.location AND r.date >= w.start AND r.date < w.stop
+GROUP BY 1, 2, 3
+"""

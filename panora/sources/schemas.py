@@ -57,6 +57,9 @@ DAILY_SCHEMA = T.StructType([T.StructField(c, _daily_type(c), True) for c in DAI
 # Publication time of a report version; stored next to the 67 file columns.
 PUBLISHED_COLUMN = "last_updated"
 
+#: The measures of the daily panel, which are all its decimal columns.
+DAILY_MEASURE_COLUMNS: tuple[str, ...] = tuple(f.name for f in DAILY_SCHEMA if f.dataType == DAILY_MEASURE)
+
 DAILY_TABLE_SCHEMA = T.StructType(
     DAILY_SCHEMA.fields + [T.StructField(PUBLISHED_COLUMN, T.TimestampType(), True)]
 )

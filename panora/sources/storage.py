@@ -14,7 +14,9 @@ import re
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def output_root(spark: SparkSession) -> str:
@@ -49,3 +51,27 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def _announcements(spark: SparkSession, root: str) -> DataFrame | None:
+    try:
+        return spark.read.schema("number long, folder string").parquet(f"{root}/finished")
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def announce(spark: SparkSession, root: str, folder: str) -> None:
+    """Notes in ``root`` that ``folder`` is finished, after all that were announced before it."""
+    before = _announcements(spark, root)
+    last = before.agg(F.max("number")).first()[0] if before is not None else None
+    note = spark.range(1).select(F.lit((last or 0) + 1).cast("long").alias("number"), F.lit(folder).alias("folder"))
+    note.write.mode("append").parquet(f"{root}/finished")
+
+
+def announced(spark: SparkSession, root: str) -> str | None:
+    """The folder announced last in ``root``, if any; clocks play no part in that."""
+    notes = _announcements(spark, root)
+    last = notes.orderBy(F.desc("number"), F.desc("folder")).first() if notes is not None else None
+    return last and last["folder"]

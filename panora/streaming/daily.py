@@ -20,30 +20,23 @@ from pyspark.sql import functions as F
 
 from panora.functions.calendar import day_start_micros, utc_day, week_start
 from panora.operators.versions import country_rows, current_rows, latest_versions, row_fingerprint
-from panora.streaming import compaction
 
 # --- current panel kept from the stream ----------------------------------------
 
 
 def start_panel_log(stream: DataFrame, log_dir: str, checkpoint: str):
-    """Appends every arriving daily row, all 68 columns and its batch stamp, to an exactly-once log."""
+    """Appends every arriving daily row, all 68 columns, to an exactly-once log."""
     return (
-        compaction.stamped(stream)
-        .writeStream.format("parquet")
+        stream.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start(log_dir)
     )
 
 
-def compact_panel(spark: SparkSession, log_dir: str, base_root: str) -> str:
-    """Upserts everything logged since the last base into a new base of current rows."""
-    return compaction.compact(spark, log_dir, base_root, current_rows)
-
-
-def read_current_panel(spark: SparkSession, log_dir: str, base_root: str) -> DataFrame:
-    """The current daily table: current versions of the latest base plus the newer log rows."""
-    return compaction.read_compacted(spark, log_dir, base_root, current_rows)
+def read_current_panel(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The current daily table: the current versions of all rows logged so far, however they arrived."""
+    return current_rows(spark.read.parquet(log_dir))
 
 
 # --- weekly cases with a lateness bound ---------------------------------------

@@ -29,6 +29,9 @@ CASES = [
     (statistics.stringency_cases_correlation_job, statistics.STRINGENCY_CASES_CORRELATION_SQL),
     (statistics.reporting_anomaly_flags_job, statistics.REPORTING_ANOMALY_FLAGS_SQL),
     (statistics.wave_peaks_job, statistics.WAVE_PEAKS_SQL),
+    (statistics.hospital_load_per_wave_job, statistics.HOSPITAL_LOAD_PER_WAVE_SQL),
+    (statistics.emissions_per_capita_trend_job, statistics.EMISSIONS_PER_CAPITA_TREND_SQL),
+    (ar.main_emission_source_periods_job, ar.MAIN_EMISSION_SOURCE_PERIODS_SQL),
     (linking.location_country_matching_job, linking.LOCATION_COUNTRY_MATCHING_SQL),
     (linking.covid_vs_emissions_2020_job, linking.COVID_VS_EMISSIONS_2020_SQL),
 ]

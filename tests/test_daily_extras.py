@@ -8,6 +8,7 @@ import pytest
 
 from panora.plans import daily_checks as dc
 from panora.plans import daily_reports as dr
+from panora.plans import revisions
 from tests.conftest import data_root
 from tests.helpers import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
@@ -38,6 +39,9 @@ CASES = [
     (dc.continent_rollup_reconciliation_job, dc.CONTINENT_ROLLUP_RECONCILIATION_SQL),
     (dc.static_attribute_conflicts_job, dc.STATIC_ATTRIBUTE_CONFLICTS_SQL),
     (dc.excess_vs_reported_deaths_job, dc.EXCESS_VS_REPORTED_DEATHS_SQL),
+    (dc.measure_coverage_job, dc.MEASURE_COVERAGE_SQL),
+    (dr.excess_mortality_by_continent_job, dr.EXCESS_MORTALITY_BY_CONTINENT_SQL),
+    (revisions.cases_revision_triangle_job, revisions.CASES_REVISION_TRIANGLE_SQL),
 ]
 
 

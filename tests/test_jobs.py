@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from panora.operators.versions import current_rows
-from panora.plans import covid, emissions, ingest, jobs
+from panora.plans import covid, emissions, ingest, jobs, refresh
+from panora.sources.storage import new_run_id
 from panora.sources.tables import daily_table, emissions_table
 
 
@@ -28,17 +30,56 @@ def test_emissions_lab_run_writes_five_reports(spark, sf001):
     }
 
 
-def test_export_holds_exactly_the_current_rows(spark, odd_dir):
-    daily = daily_table(spark, odd_dir)
-    folder, counts = jobs.export_daily_panel(spark, daily)
+def test_export_keeps_rows_and_values(spark, odd_dir, tmp_path):
+    # made up for the test: an empty continent beside those without one
+    daily = daily_table(spark, odd_dir).withColumn("continent", F.when(F.col("continent") != "Asia", F.col("continent")).otherwise(
+        F.when(F.col("continent") == "Asia", "")))
+    earlier = jobs.export_daily_panel(spark, daily.where("date < '2021-01-01'"), str(tmp_path))
+    assert earlier.count() > 0
+    counts = jobs.export_daily_panel(spark, daily, str(tmp_path))
     current = current_rows(daily)
-    assert counts.agg(F.sum("row_count")).first()[0] == current.count()
-    back = spark.read.parquet(folder).withColumn("continent", F.col("continent").cast("string"))
-    want = current.withColumn("year", F.year("date")).select(*back.columns)
-    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
-    expected = current.groupBy("continent", F.year("date").alias("year")).count()
-    assert counts.count() == expected.count()
-    assert counts.where(F.col("continent").isNull()).count() > 0
+    expected = current.groupBy("continent", F.year("date").alias("year")).agg(F.count("*").alias("row_count"))
+    assert counts.exceptAll(expected).count() == expected.exceptAll(counts).count() == 0
+    assert counts.where("continent is null").count() > 0 and counts.where("continent = ''").count() > 0
+    # an export that broke off leaves files but no announcement
+    current.limit(5).write.parquet(f"{tmp_path}/run=99999999T000000-broken/in_continent=_Asia/in_year=2021")
+    back = jobs.read_daily_export(spark, str(tmp_path))
+    assert back.schema.names == daily.schema.names and back.dtypes == daily.dtypes
+    assert back.exceptAll(current).count() == current.exceptAll(back).count() == 0
+    part = jobs.read_daily_export(spark, str(tmp_path), continent="", year=2021)
+    assert part.count() == current.where("continent = '' and year(date) = 2021").count() > 0
+
+
+def test_reading_without_an_export_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        jobs.read_daily_export(spark, str(tmp_path))
+
+
+def test_refresh_reports_changes_once(spark, sf0001):
+    run = new_run_id()
+    first = {r["name"]: r for r in refresh.data_refresh_run_job(spark, sf0001, run).collect()}
+    assert set(first) == {"daily_panel", "annual_emissions", *jobs.COVID_REPORTS, *jobs.EMISSIONS_REPORTS}
+    daily, merged = current_rows(daily_table(spark, sf0001)), ingest.daily_delivery_upsert_job(spark, sf0001)
+    assert tuple(first["daily_panel"])[1:] == (daily.count(), merged.count(), True)
+    assert first["annual_emissions"].rows_after == ingest.emissions_release_upsert_job(spark, sf0001).count()
+    again = refresh.data_refresh_run_job(spark, sf0001, run).collect()
+    assert len(again) == 15 and not any(r.changed for r in again)
+    assert {r["name"]: r.rows_before for r in again} == {name: r.rows_after for name, r in first.items()}
+
+
+def test_tables_are_compared_by_value_and_number(spark):
+    def frame(*rows):
+        return spark.createDataFrame(rows, "a int, b string")
+
+    base = frame((1, None), (1, None), (2, "x"))
+    others = {
+        "same": frame((2, "x"), (1, None), (1, None)),
+        "once less": frame((1, None), (2, "x"), (2, "x")),
+        "null moved": frame((1, None), (1, None), (None, "x")),
+        "empty": frame(),
+    }
+    got = refresh.compare_tables(dict.fromkeys(others, base), others)
+    assert {r["name"]: r.changed for r in got.collect()} == {"same": False, "once less": True, "null moved": True, "empty": True}
 
 
 def test_current_panel_and_history_are_written(spark, sf001):

@@ -11,7 +11,7 @@ from panora.operators.versions import current_rows
 from panora.plans import ingest
 from panora.sources.schemas import DAILY_PREVIEW_COLUMNS
 from panora.sources.tables import daily_lines, daily_table, emissions_lines, emissions_table
-from panora.sources.storage import new_run_id
+from panora.sources.storage import announced, new_run_id, run_folder
 from panora.streaming import daily as sd
 from panora.streaming import jobs
 
@@ -64,8 +64,6 @@ def test_threshold_alerts_match_batch_and_raise_once(spark, odd_dir):
     want = sd.threshold_alerts(table)
     assert want.count() > 0
     same_rows(got, want)
-    from panora.sources.storage import run_folder
-
     raised = sd.read_raised_alerts(spark, run_folder(spark, "stream_threshold_alerts", run) + "/alerts")
     assert raised.count() == raised.select("location").distinct().count()
 
@@ -139,24 +137,18 @@ def test_threshold_alert_prefers_dated_rows(spark):
     assert got == [("X", dt.date(2021, 3, 2), Decimal("150.00"))]
 
 
-def test_compaction_reads_base_plus_pending_rows(spark, odd_dir):
-    from panora.streaming.sources import run_available, stream_table
-
+def test_clock_set_back_loses_no_rows(spark, odd_dir, monkeypatch):
     table = daily_table(spark, odd_dir)
     folder, deliver = split_source(spark, table, "daily_panel", 3)
-    work = tempfile.mkdtemp(prefix="panora-compact-")
-    log, base, cp = f"{work}/log", f"{work}/base", f"{work}/cp"
-    deliver(0)
-    run_available(sd.start_panel_log(stream_table(spark, folder, "daily_panel"), log, cp))
-    first = sd.compact_panel(spark, log, base)
-    deliver(1)
-    deliver(2)
-    run_available(sd.start_panel_log(stream_table(spark, folder, "daily_panel"), log, cp))
-    mixed = sd.read_current_panel(spark, log, base)
-    same_rows(mixed, current_rows(table))
-    second = sd.compact_panel(spark, log, base)
-    assert second != first
-    same_rows(spark.read.parquet(second), current_rows(table))
+    run = new_run_id()
+    times = iter(["20300101T000000-a", "20200101T000000-b", "20100101T000000-c"])
+    monkeypatch.setattr(jobs, "new_run_id", lambda: next(times))
+    for part in range(3):
+        deliver(part)
+        got = jobs.daily_panel_stream_upsert_job(spark, folder, run_id=run)
+        same_rows(got, current_rows(daily_table(spark, folder)).select(*DAILY_PREVIEW_COLUMNS))
+    stored = announced(spark, run_folder(spark, "daily_panel_stream_upsert", run))
+    same_rows(spark.read.parquet(stored), current_rows(table))
 
 
 def test_revised_alert_moves_but_is_raised_once(spark):
@@ -164,8 +156,6 @@ def test_revised_alert_moves_but_is_raised_once(spark):
     from decimal import Decimal
 
     from panora.sources.schemas import DAILY_TABLE_SCHEMA
-    from panora.sources.storage import run_folder
-
     # made-up reports: day 1 crosses the threshold, then is revised below it while day 2 crosses
     def report(day, value, published):
         values = {c: None for c in DAILY_TABLE_SCHEMA.fieldNames()}
@@ -186,15 +176,3 @@ def test_revised_alert_moves_but_is_raised_once(spark):
     assert [tuple(r) for r in got] == [("Xland", dt.date(2021, 3, 2), Decimal("120.00"))]
     raised = sd.read_raised_alerts(spark, run_folder(spark, "stream_threshold_alerts", run) + "/alerts").collect()
     assert [tuple(r) for r in raised] == [("Xland", dt.date(2021, 3, 1), Decimal("150.00"))]
-
-
-def test_cut_short_compaction_is_ignored(spark):
-    from panora.streaming import compaction
-
-    base_root = tempfile.mkdtemp(prefix="panora-bases-")
-    good = f"{base_root}/upto=100/attempt=a"
-    spark.createDataFrame([(1,)], "x int").write.parquet(good)
-    # a later attempt that never committed: only Spark's hidden working folder exists
-    os.makedirs(f"{base_root}/upto=200/attempt=b/_temporary/0")
-    assert compaction.latest_base(spark, base_root) == (good, 100)
-    assert compaction.latest_base(spark, tempfile.mkdtemp(prefix="panora-empty-") + "/none") is None
