@@ -28,7 +28,7 @@ from panora.llm.packing import blocks, packed, text_sizes, unpacked, with_column
 from panora.sources.storage import run_folder, write_table
 
 #: Text bytes aligned at a time, and links whose id pairs are counted before they are sent.
-ALIGNED_BYTES, COUNTED_LINKS = 1 << 20, 1_500_000
+ALIGNED_BYTES, COUNTED_LINKS = 1 << 20, 500_000
 #: How a byte-level vocabulary splits text before it merges bytes.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: White space so long that matching _SPLIT would run out of stack.
