@@ -193,6 +193,70 @@ def main_emission_source_periods(rows: DataFrame, sources=FUEL_COLUMNS) -> DataF
     )
 
 
+def _people(rows: DataFrame, *key: str) -> DataFrame:
+    """``total``, ``per_capita`` and ``population`` (millions) of each ``key``, where both measures are above 0."""
+    values = rows.groupBy(*key).agg(F.max("total").alias("total"), F.max("per_capita").alias("per_capita"))
+    population = F.col("total").cast("double") / F.col("per_capita").cast("double")
+    return values.where("total > 0 and per_capita > 0").withColumn("population", population)
+
+
+def emissions_change_drivers(rows: DataFrame, since: int = 1990) -> DataFrame:
+    """The change in each country's emissions since a year, split into two causes.
+
+    The parts due to population and to emissions per person are weighted by the logarithmic mean of
+    the first and last total, so that they add up to the change and leave nothing unexplained.
+    """
+    years = _people(rows.where(F.col("year") >= since), "country", "year")
+    state = F.struct("year", "total", "per_capita", "population")
+    ends = years.groupBy("country").agg(F.min(state).alias("_a"), F.max(state).alias("_b")).where("_a.year < _b.year")
+    first, last = F.col("_a.total").cast("double"), F.col("_b.total").cast("double")
+    mean = F.when(first == last, last).otherwise((last - first) / F.ln(last / first))
+
+    def effect(name: str):
+        return mean * F.ln(F.col(f"_b.{name}").cast("double") / F.col(f"_a.{name}").cast("double"))
+
+    return ends.select(
+        "country",
+        F.col("_a.year").alias("from_year"),
+        F.col("_b.year").alias("to_year"),
+        (F.col("_b.total") - F.col("_a.total")).alias("change"),
+        effect("population").alias("population_effect"),
+        effect("per_capita").alias("per_capita_effect"),
+    )
+
+
+def emissions_inequality(rows: DataFrame, top_share: float = 0.1) -> DataFrame:
+    """How unequally each year's emissions are spread over people, each taken to emit their country's mean.
+
+    Countries with the same emissions per person are put together first: a year is then sorted by
+    values of two decimals, of which there are few however many countries there are.
+    """
+    levels = _people(rows, "country", "year").groupBy("year", "per_capita").agg(
+        F.count("*").alias("countries"), F.sum("population").alias("people"), F.sum(F.col("total").cast("double")).alias("emitted")
+    )
+    year = Window.partitionBy("year")
+    below = F.coalesce(F.sum("people").over(year.orderBy("per_capita").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    placed = levels.select("*", below.alias("below"), F.sum("people").over(year).alias("everyone"))
+    people, everyone = F.col("people"), F.col("everyone")
+    above = everyone - F.col("below") - people
+    at_top = F.greatest(F.lit(0.0), F.least(people, everyone * top_share - above)) / people
+    sums = placed.groupBy("year").agg(
+        F.sum("countries").alias("countries"),
+        F.max("everyone").alias("population"),
+        F.sum("emitted").alias("_all"),
+        F.sum(F.col("emitted") * (F.col("below") - above) / everyone).alias("_apart"),
+        F.sum(F.col("emitted") * at_top).alias("_top"),
+    )
+    return sums.select(
+        "year",
+        "countries",
+        "population",
+        (F.col("_all") / F.col("population")).alias("mean_per_capita"),
+        (F.col("_apart") / F.col("_all")).alias("gini"),
+        (F.col("_top") / F.col("_all")).alias("top_tenth_share"),
+    )
+
+
 # --- jobs over a tables folder ------------------------------------------------
 
 
@@ -258,6 +322,14 @@ def main_emission_source_periods_job(spark: SparkSession, tables_dir: str) -> Da
     return main_emission_source_periods(_rows(spark, tables_dir))
 
 
+def emissions_change_drivers_job(spark: SparkSession, tables_dir: str, since: int = 1990) -> DataFrame:
+    return emissions_change_drivers(_rows(spark, tables_dir), since)
+
+
+def emissions_inequality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return emissions_inequality(_rows(spark, tables_dir))
+
+
 # --- DuckDB statements of the same results ----------------------------------
 
 PEAK_EMISSION_YEAR_ALL_SQL = f"""
@@ -386,3 +458,32 @@ r AS (SELECT country, year, source,
 p AS (SELECT country, source, min(year) AS from_year, max(year) AS to_year, count(*) AS years FROM r GROUP BY country, source, run)
 SELECT *, to_year = max(to_year) OVER (PARTITION BY country) AS is_latest FROM p
 """
+
+_PEOPLE_CTE = f"""{COUNTRY_YEARS_CTE},
+v AS (SELECT country, year, max(total) AS total, max(per_capita) AS per_capita FROM country_years GROUP BY 1, 2),
+p AS (SELECT *, CAST(total AS DOUBLE) / CAST(per_capita AS DOUBLE) AS population FROM v WHERE total > 0 AND per_capita > 0)
+"""
+
+EMISSIONS_CHANGE_DRIVERS_SQL = f"""
+WITH {_PEOPLE_CTE},
+e AS (SELECT country, min(year) AS from_year, max(year) AS to_year FROM p WHERE year >= 1990 GROUP BY 1 HAVING count(*) > 1),
+b AS (SELECT e.*, a.total AS t0, b.total AS t1, a.population AS p0, b.population AS p1, a.per_capita AS c0, b.per_capita AS c1
+      FROM e JOIN p a ON a.country = e.country AND a.year = from_year JOIN p b ON b.country = e.country AND b.year = to_year),
+m AS (SELECT *, CASE WHEN t0 = t1 THEN CAST(t1 AS DOUBLE) ELSE CAST(t1 - t0 AS DOUBLE) / ln(CAST(t1 AS DOUBLE) / CAST(t0 AS DOUBLE)) END AS l FROM b)
+SELECT country, from_year, to_year, t1 - t0 AS change, l * ln(p1 / p0) AS population_effect,
+       l * ln(CAST(c1 AS DOUBLE) / CAST(c0 AS DOUBLE)) AS per_capita_effect
+FROM m
+"""
+
+EMISSIONS_INEQUALITY_SQL = f"""
+WITH {_PEOPLE_CTE},
+s AS (SELECT year, count(*) AS countries, sum(population) AS population, CAST(sum(total) AS DOUBLE) AS emitted FROM p GROUP BY 1),
+g AS (SELECT a.year, sum(a.population * b.population * abs(CAST(a.per_capita AS DOUBLE) - CAST(b.per_capita AS DOUBLE))) AS apart
+      FROM p a JOIN p b USING (year) GROUP BY 1),
+o AS (SELECT p.year, p.total, p.population, s.population / 10 AS tenth,
+             sum(p.population) OVER (PARTITION BY p.year ORDER BY per_capita DESC, country) - p.population AS above FROM p JOIN s USING (year)),
+t AS (SELECT year, sum(CAST(total AS DOUBLE) * greatest(0, least(population, tenth - above)) / population) AS top FROM o GROUP BY 1)
+SELECT year, countries, population, emitted / population AS mean_per_capita,
+       apart / population / population / (2 * emitted / population) AS gini, top / emitted AS top_tenth_share
+FROM s JOIN g USING (year) JOIN t USING (year)
+"""

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from panora.plans import annual_reports as ar
-from panora.plans import linking, statistics
+from panora.plans import country_series, linking, quality_gate, statistics
 from tests.conftest import data_root
 from tests.helpers import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
@@ -32,6 +32,11 @@ CASES = [
     (statistics.hospital_load_per_wave_job, statistics.HOSPITAL_LOAD_PER_WAVE_SQL),
     (statistics.emissions_per_capita_trend_job, statistics.EMISSIONS_PER_CAPITA_TREND_SQL),
     (ar.main_emission_source_periods_job, ar.MAIN_EMISSION_SOURCE_PERIODS_SQL),
+    (ar.emissions_change_drivers_job, ar.EMISSIONS_CHANGE_DRIVERS_SQL),
+    (ar.emissions_inequality_job, ar.EMISSIONS_INEQUALITY_SQL),
+    (country_series.even_daily_series_job, country_series.EVEN_DAILY_SERIES_SQL),
+    (country_series.case_death_lag_job, country_series.CASE_DEATH_LAG_SQL),
+    (quality_gate.daily_quality_gate_job, quality_gate.DAILY_QUALITY_GATE_SQL),
     (linking.location_country_matching_job, linking.LOCATION_COUNTRY_MATCHING_SQL),
     (linking.covid_vs_emissions_2020_job, linking.COVID_VS_EMISSIONS_2020_SQL),
 ]
