@@ -35,17 +35,16 @@ def trailing_sum(daily: DataFrame, entity: str, date: str, value: str, days: int
     return daily.withColumn(name, F.sum(value).over(w))
 
 
-def calendar_grid(df: DataFrame, entity: str, date: str, day_name: str = "day") -> DataFrame:
-    """Every calendar day from each entity's first to its last date: ``(entity, day)``.
+def until_next(df: DataFrame, entity: str, date: str, day_name: str, step_days: int = 1) -> DataFrame:
+    """Each row once for every ``step_days`` from its ``date`` to the entity's next date; ``day_name`` tells them apart.
 
-    The grid of an entity is bounded by its calendar span.
+    Takes one row per entity and date, and fills the gaps between them without a join.
     """
-    span = df.where(F.col(date).isNotNull()).groupBy(entity).agg(
-        F.min(date).alias("_first"), F.max(date).alias("_last")
-    )
-    return span.select(
-        entity, F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 DAY"))).alias(day_name)
-    )
+    following = F.lead(date).over(Window.partitionBy(entity).orderBy(date))
+    last = F.coalesce(F.date_sub(following, step_days), F.col(date))
+    return df.withColumn("_last", last).withColumn(
+        day_name, F.explode(F.sequence(F.col(date), F.col("_last"), F.expr(f"INTERVAL {step_days} DAYS")))
+    ).drop("_last")
 
 
 def forward_fill(df: DataFrame, entity: str, order: str, value: str, name: str) -> DataFrame:

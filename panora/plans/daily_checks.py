@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from panora.functions.calendar import day_start_micros, whole_days_between
 from panora.operators.series import (
-    calendar_grid,
+    until_next,
     date_gaps,
     day_index,
     forward_fill,
@@ -44,7 +44,7 @@ def cases_running_total_check(rows: DataFrame) -> DataFrame:
 def smoothed_cases_7day(rows: DataFrame) -> DataFrame:
     """7-day mean of new cases per location next to the published smoothed value.
 
-    NULL until the location has a row dated six days before or earlier.
+    NULL until the location has a row dated six days before or earlier; 0 where none of the seven days has a value.
     """
     dated = rows.where(F.col("date").isNotNull())
     daily = dated.groupBy("location", "date").agg(F.sum("new_cases").alias("_day"))
@@ -54,7 +54,7 @@ def smoothed_cases_7day(rows: DataFrame) -> DataFrame:
         "location",
         "date",
         F.when(
-            first <= F.date_sub("date", 6), F.sum("_day").over(w7).cast("double") / 7.0
+            first <= F.date_sub("date", 6), F.coalesce(F.sum("_day").over(w7).cast("double"), F.lit(0.0)) / 7.0
         ).alias("smoothed"),
     )
     return dated.select("location", "date", F.col("new_cases_smoothed").alias("published")).join(
@@ -78,14 +78,17 @@ def vaccination_forward_fill(rows: DataFrame) -> DataFrame:
     The calendar spans the days on which a location has country rows; the values come from all its
     current rows.
     """
-    dated = rows.where(F.col("date").isNotNull())
-    daily = dated.groupBy("location", "date").agg(
-        F.max("people_fully_vaccinated_per_hundred").alias("_seen")
+    daily = rows.where(F.col("date").isNotNull()).groupBy("location", "date").agg(
+        F.max("people_fully_vaccinated_per_hundred").alias("_seen"), F.count("continent").alias("_country")
     )
-    grid = calendar_grid(country_rows(dated), "location", "date", "day")
-    on_grid = grid.join(daily.withColumnRenamed("date", "day"), ["location", "day"], "left")
-    filled = forward_fill(on_grid, "location", "day", "_seen", "value")
-    return filled.select("location", "day", "value", F.col("_seen").isNotNull().alias("observed"))
+    location = Window.partitionBy("location")
+    country_day = F.when(F.col("_country") > 0, F.col("date"))
+    spanned = daily.select("*", F.min(country_day).over(location).alias("_a"), F.max(country_day).over(location).alias("_b"))
+    # a value counts from the first country day on
+    counted = spanned.withColumn("_seen", F.when(F.col("date") >= F.col("_a"), F.col("_seen")))
+    filled = until_next(forward_fill(counted, "location", "date", "_seen", "value"), "location", "date", "day")
+    observed = F.col("_seen").isNotNull() & (F.col("day") == F.col("date"))
+    return filled.where("day between _a and _b").select("location", "day", "value", observed.alias("observed"))
 
 
 SNAPSHOT_COLUMNS = (
@@ -372,8 +375,8 @@ WITH {CURRENT_ROWS_CTE},
 dated AS (SELECT location, date, new_cases, new_cases_smoothed FROM current_rows WHERE date IS NOT NULL)
 SELECT location, date,
        CASE WHEN min(date) OVER (PARTITION BY location) <= date - INTERVAL 6 DAY
-            THEN CAST(sum(new_cases) OVER (PARTITION BY location ORDER BY date
-                 RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS DOUBLE) / 7.0 END AS smoothed,
+            THEN coalesce(CAST(sum(new_cases) OVER (PARTITION BY location ORDER BY date
+                 RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS DOUBLE), 0) / 7.0 END AS smoothed,
        new_cases_smoothed AS published
 FROM dated
 """

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panora.functions.calendar import week_start
-from panora.operators.series import calendar_grid, day_index
+from panora.operators.series import day_index, until_next
 from panora.operators.versions import country_rows, current_rows, row_fingerprint
 from panora.plans.emissions import emissions_country_rows
 from panora.sources.storage import run_folder, write_table
@@ -51,11 +51,15 @@ def serial_interval_weights(mean: float = 4.7, sd: float = 2.9, max_days: int =
 
 def daily_incidence(rows: DataFrame) -> DataFrame:
     """New cases per location and calendar day, zero on days without a report, corrections clipped at 0."""
-    dated = rows.where(F.col("date").isNotNull())
-    per_day = dated.groupBy("location", "date").agg(F.sum("new_cases").alias("_cases"))
-    grid = calendar_grid(dated, "location", "date", "date")
-    return grid.join(per_day, ["location", "date"], "left").select(
-        "location", "date", F.greatest(F.coalesce(F.col("_cases").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("cases")
+    per_day = rows.where(F.col("date").isNotNull()).groupBy("location", "date").agg(F.sum("new_cases").alias("_cases"))
+    return _zero_filled(per_day, "date", 1)
+
+
+def _zero_filled(sums: DataFrame, start: str, step_days: int) -> DataFrame:
+    """``cases`` from ``_cases`` on a grid without gaps: 0 in between, and never below 0."""
+    own = F.when(F.col("_on") == F.col(start), F.col("_cases").cast("double"))
+    return until_next(sums, "location", start, "_on", step_days).select(
+        "location", F.col("_on").alias(start), F.greatest(F.coalesce(own, F.lit(0.0)), F.lit(0.0)).alias("cases")
     )
 
 
@@ -113,15 +117,7 @@ def weekly_cases(rows: DataFrame) -> DataFrame:
     weekly = dated.groupBy("location", week_start(F.col("date")).alias("week_start")).agg(
         F.sum("new_cases").alias("_cases")
     )
-    span = weekly.groupBy("location").agg(F.min("week_start").alias("_a"), F.max("week_start").alias("_b"))
-    grid = span.select(
-        "location", F.explode(F.sequence("_a", "_b", F.expr("INTERVAL 7 DAYS"))).alias("week_start")
-    )
-    return grid.join(weekly, ["location", "week_start"], "left").select(
-        "location",
-        "week_start",
-        F.greatest(F.coalesce(F.col("_cases").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("cases"),
-    )
+    return _zero_filled(weekly, "week_start", 7)
 
 
 def trend_forecasts(weekly: DataFrame, weeks: int = 4) -> DataFrame:
@@ -161,16 +157,13 @@ def cases_forecast_next_week(rows: DataFrame, weeks: int = 4) -> DataFrame:
     """
     weekly = weekly_cases(rows)
     forecasts = trend_forecasts(weekly, weeks)
-    actual = weekly.select("location", F.col("week_start").alias("forecast_week"), F.col("cases").alias("_actual"))
-    scored = forecasts.join(actual, ["location", "forecast_week"], "left")
-    errors = scored.where(F.col("_actual").isNotNull()).groupBy("location").agg(
-        F.avg(F.abs(F.col("forecast") - F.col("_actual"))).alias("backtest_mae"),
-        F.avg(F.abs(F.col("cases") - F.col("_actual"))).alias("naive_mae"),
-    )
-    last = forecasts.withColumn(
-        "_last", F.row_number().over(Window.partitionBy("location").orderBy(F.col("base_week").desc()))
-    ).where(F.col("_last") == 1)
-    return last.join(errors, "location", "left").select(
+    location = Window.partitionBy("location")
+    scored = forecasts.withColumn("_actual", F.lead("cases").over(location.orderBy("base_week")))  # there are no gaps
+    errors = {
+        name: F.avg(F.abs(F.col(guess) - F.col("_actual"))).over(location)
+        for name, guess in (("backtest_mae", "forecast"), ("naive_mae", "cases"))
+    }
+    return scored.withColumns(errors).where(F.col("_actual").isNull()).select(
         "location", "base_week", "forecast_week", F.col("cases").alias("last_week_cases"), "forecast",
         "weeks_used", "backtest_mae", "naive_mae",
     )

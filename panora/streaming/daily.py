@@ -85,6 +85,27 @@ def read_weekly_cases(spark: SparkSession, log_dir: str) -> DataFrame:
     return _weekly_sums(spark.read.schema(kinds).parquet(log_dir))
 
 
+def write_final_weeks(spark: SparkSession, log_dir: str, final_dir: str, lag_days: int = 35) -> DataFrame:
+    """Emits every week that has become final since the last call, and returns all emitted so far.
+
+    A week is final once something was published after its deadline.  Each is appended once; where
+    files arrive out of order and still change one, its new sum follows, and the latest holds.
+    """
+    weeks = read_weekly_cases(spark, log_dir)
+    published = spark.read.parquet(log_dir).select(F.max(F.unix_micros("last_updated"))).scalar()
+    deadline = day_start_micros(F.date_add("week_start", 7)) + F.lit(lag_days * _MS_PER_DAY * 1000)
+    final = weeks.where(deadline < published)
+    kinds = "location string, week_start date, cases decimal(38,2), emitted long"
+    spark.createDataFrame([], kinds).write.mode("append").parquet(final_dir)
+    emitted = spark.read.schema(kinds).parquet(final_dir)
+    known = emitted.groupBy("location", "week_start").agg(F.max(F.struct("emitted", "cases")).alias("_last"))
+    both = final.join(known, ["location", "week_start"], "left")
+    news = both.where(F.col("_last").isNull() | ~F.col("_last.cases").eqNullSafe(F.col("cases")))
+    number = F.coalesce(F.col("_last.emitted"), F.lit(0)) + 1
+    news.select("location", "week_start", "cases", number.cast("long").alias("emitted")).write.mode("append").parquet(final_dir)
+    return spark.read.schema(kinds).parquet(final_dir)
+
+
 def weekly_cases_batch(daily: DataFrame, lag_days: int = 35) -> DataFrame:
     """The same result as :func:`read_weekly_cases` computed on a static table."""
     return _weekly_sums(daily.where(_in_time(lag_days)))

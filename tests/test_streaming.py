@@ -53,6 +53,23 @@ def test_weekly_cases_match_batch(spark, sf001):
     same_rows(got, sd.weekly_cases_batch(daily_table(spark, sf001)))
 
 
+def test_weeks_are_emitted_once_when_final(spark, odd_dir):
+    table = daily_table(spark, odd_dir)
+    folder, _ = split_source(spark, table, "daily_panel", 1)
+    run = new_run_id()
+    final = f"{run_folder(spark, 'stream_weekly_cases_watermarked', run)}/final"
+    for part in ("last_updated < '2021-06-01'", "last_updated >= '2021-06-01'"):
+        table.where(part).coalesce(1).write.mode("append").parquet(f"{folder}/daily_panel.parquet")
+        got = jobs.stream_weekly_cases_watermarked_job(spark, folder, run_id=run)
+        emitted = spark.read.parquet(final)
+        assert emitted.groupBy("location", "week_start").count().where("count > 1").count() == 0
+        assert 0 < emitted.count() <= got.count()
+        assert emitted.drop("emitted").exceptAll(got).count() == 0
+    before = emitted.count()
+    jobs.stream_weekly_cases_watermarked_job(spark, folder, run_id=run)
+    assert spark.read.parquet(final).count() == before
+
+
 def test_threshold_alerts_match_batch_and_raise_once(spark, odd_dir):
     table = daily_table(spark, odd_dir)
     folder, deliver = split_source(spark, table, "daily_panel", 2)
