@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panora.llm.packing import blocks, packed, text_sizes, unpacked, with_columns
+from panora.llm.packing import blocks, packed, rows_per_batch, text_sizes, unpacked, with_columns
 from panora.sources.storage import run_folder, write_table
 
 #: Text bytes aligned at a time, and links whose id pairs are counted before they are sent.
@@ -245,7 +245,9 @@ def count_links(aligned: DataFrame, vocabulary_file: str, model_file: str) -> Da
         new = dict(zip(("n_links", "n_best", "count_sum"), map(pa.array, [np.diff(first), *sums])))
         return pa.table([new[n] if n in new else rows[n] for n in schema.names], names=schema.names)
 
-    chunks = write_table(aligned.mapInArrow(pack, _CHUNKS), f"{run_folder(aligned.sparkSession, 'token_links')}/chunks")
+    spark = aligned.sparkSession
+    with rows_per_batch(spark, 1000):
+        chunks = write_table(aligned.mapInArrow(pack, _CHUNKS), f"{run_folder(spark, 'token_links')}/chunks")
     asked = chunks.select("part", F.posexplode(F.arrays_zip("pairs", "counts")).alias("place", "_of"))
     asked = asked.select("part", "place", F.col("_of.pairs").alias("pair"), F.col("_of.counts").alias("n"))
     totals = asked.groupBy("pair").agg(F.sum("n").alias("total"))

@@ -8,11 +8,12 @@ because the number of parts follows the number of bytes.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,6 +77,18 @@ def blocks(batches: Iterator[pa.RecordBatch], size_of: Callable[[pa.RecordBatch]
         yield pa.Table.from_batches(held)
 
 
+@contextmanager
+def rows_per_batch(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Hands at most ``rows`` rows at a time to Python in what runs meanwhile; for rows of long arrays."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def text_sizes(column: str) -> Callable[[pa.RecordBatch], np.ndarray]:
     """Bytes of each row's text, for :func:`blocks`."""
     return lambda batch: pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
