@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ ERROR_RATE = 0.08
 SHORTEST_ITEM = 40
 #: Words that a shorter item needs to be told from chance.
 FEWEST_WORDS = 4
-#: Characters of a piece that are looked up; every piece is at least this long.
+#: The most characters of a piece that are looked up; shorter pieces are looked up whole.
 ANCHOR = 11
 #: Bytes of items that one pass over the documents looks for.
 BLOCK_BYTES = 8 << 20
@@ -112,55 +113,71 @@ def edit_distance_within(pattern: dict[int, int], begin: int, end: int, text: li
     return best
 
 
+class _Anchors(NamedTuple):
+    """Beginnings of one length of all pieces that need it, by their hashes."""
+
+    length: int
+    hashes: np.ndarray
+    owners: np.ndarray
+    offsets: np.ndarray
+    parts: list[list[tuple[int, int, int]]]
+    maybe: np.ndarray
+
+    @staticmethod
+    def of(length: int, pieces: list[tuple]) -> _Anchors:
+        hashes, owners, offsets, parts = zip(*pieces)
+        order = np.argsort(hashes, kind="stable")
+        hashes, owners, offsets = np.array(hashes, np.uint32)[order], np.array(owners)[order], np.array(offsets)[order]
+        maybe = np.zeros(1 << 16, bool)
+        maybe[hashes >> np.uint32(16)] = True
+        return _Anchors(length, hashes, owners, offsets, [parts[i] for i in order], maybe)
+
+
 class _Items:
     """Benchmark items ready for the search: their pieces' anchors and their bit patterns."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float) -> None:
-        self.ids, self.patterns, self.parts = [], [], []
-        anchors, owners, offsets = [], [], []
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, fewest_words: int) -> None:
+        self.ids, self.patterns = [], []
+        pieces: dict[int, list[tuple]] = defaultdict(list)
         self.short: dict[bytes, list[int]] = defaultdict(list)
         short: dict[int, list[np.ndarray]] = defaultdict(list)
         for item, text in items:
             codes = normalized(text)
             if len(codes) < SHORTEST_ITEM:
                 n_words = int((codes == 32).sum()) + 1
-                if n_words >= FEWEST_WORDS:
+                if len(codes) and n_words >= fewest_words:
                     self.short[codes.tobytes()].append(item)
                     short[n_words].append(_WordRuns(codes).hashes(n_words))
                 continue
-            budget = min(int(error_rate * len(codes)), len(codes) // ANCHOR - 1)
+            budget = int(error_rate * len(codes))
+            length = min(ANCHOR, len(codes) // (budget + 1))
             begins = np.arange(budget + 1) * len(codes) // (budget + 1)
             pattern: dict[int, int] = defaultdict(int)
             for at, code in enumerate(codes.tolist()):
                 pattern[code] |= 1 << at
-            anchors.append(_rolling(codes)[begins])
-            owners += [len(self.ids)] * len(begins)
-            offsets += begins.tolist()
+            begins = begins.tolist()
+            hashes = _rolling(codes, length)[begins].tolist()
+            pieces[length] += zip(hashes, [len(self.ids)] * len(begins), begins, _parts([*begins, len(codes)]))
             self.ids.append(item)
             self.patterns.append(dict(pattern))
-            self.parts += _parts([*begins.tolist(), len(codes)])
         self.short_hashes = {n: np.unique(np.concatenate(hashes)) for n, hashes in short.items()}
-        anchors = np.concatenate(anchors) if anchors else np.empty(0, np.uint32)
-        order = np.argsort(anchors, kind="stable")
-        self.anchors, self.owners, self.offsets = anchors[order], np.array(owners, int)[order], np.array(offsets, int)[order]
-        self.parts = [self.parts[i] for i in order]
-        self.maybe = np.zeros(1 << 16, bool)
-        self.maybe[self.anchors >> np.uint32(16)] = True
+        self.anchors = [_Anchors.of(length, own) for length, own in pieces.items()]
 
     def search(self, text: str | None) -> dict[int, int]:
         """Item ids found in the text, with their smallest distance."""
         codes, found = normalized(text), {}
-        for at in range(0, max(1, len(codes) - ANCHOR + 1), _SLICE):
-            runs = _rolling(codes[at : at + _SLICE + ANCHOR - 1])
-            near = np.flatnonzero(self.maybe[runs >> np.uint32(16)])
-            low, high = (np.searchsorted(self.anchors, runs[near], side) for side in ("left", "right"))
+        slices = [(anchors, at) for anchors in self.anchors for at in range(0, max(1, len(codes) - anchors.length + 1), _SLICE)]
+        for anchors, at in slices:
+            runs = _rolling(codes[at : at + _SLICE + anchors.length - 1], anchors.length)
+            near = np.flatnonzero(anchors.maybe[runs >> np.uint32(16)])
+            low, high = (np.searchsorted(anchors.hashes, runs[near], side) for side in ("left", "right"))
             hits = high > low
             for place, a, b in zip((near[hits] + at).tolist(), low[hits].tolist(), high[hits].tolist()):
                 for hit in range(a, b):
-                    item, start = self.owners[hit], place - int(self.offsets[hit])
+                    item, start = anchors.owners[hit], place - int(anchors.offsets[hit])
                     known = found.get(self.ids[item])
                     if known != 0:
-                        distance = self._verified(hit, item, codes, start)
+                        distance = self._verified(anchors.parts[hit], item, codes, start)
                         if distance is not None and (known is None or distance < known):
                             found[self.ids[item]] = distance
         if self.short:
@@ -172,10 +189,10 @@ class _Items:
                     found.update(dict.fromkeys(self.short.get(words, ()), 0))
         return found
 
-    def _verified(self, hit: int, item: int, codes: np.ndarray, start: int) -> int | None:
+    def _verified(self, parts: list[tuple[int, int, int]], item: int, codes: np.ndarray, start: int) -> int | None:
         """The item's distance around ``start``, or None if it is beyond its budget."""
         distance = None
-        for begin, end, budget in self.parts[hit]:
+        for begin, end, budget in parts:
             part = codes[max(0, start + begin - budget) : max(0, start + end + budget)].tolist()
             distance = edit_distance_within(self.patterns[item], begin, end, part)
             if distance > budget:
@@ -206,15 +223,19 @@ def find_benchmark_items(
     item_column: str = "item_id",
     item_text: str = "text",
     error_rate: float = ERROR_RATE,
+    fewest_words: int = FEWEST_WORDS,
 ) -> DataFrame:
     """``id_column``, ``item_id`` and ``distance`` for each item that a document holds.
 
-    Items of fewer than ``SHORTEST_ITEM`` characters are found only unchanged and as whole words.  Those of
-    them with fewer than ``FEWEST_WORDS`` words, null ones included, are never found: they also occur
-    by chance.  Repeated documents are reported each, an item that repeats in a document
+    An item may differ in ``error_rate`` of its characters, below 1; the higher it is, the shorter the
+    pieces are that must be unchanged, and the more places have to be verified.  Items of fewer than ``SHORTEST_ITEM`` characters are found only unchanged and as whole words.  Those of
+    them with fewer than ``fewest_words`` words are left out, since they also occur by chance; items
+    without words are never found.  Repeated documents are reported each, an item that repeats in a document
     once, with its smallest distance.  Items go to the tasks in blocks of bounded size, with
     one pass over the documents for each block.
     """
+    if not 0 <= error_rate < 1:
+        raise ValueError("error_rate must be at least 0 and below 1")
     items = benchmark.select(F.col(item_column).cast("long"), F.col(item_text).cast("string")).distinct().toDF("item", "words")
     size = items.agg(F.sum(F.octet_length("words"))).first()[0] or 0
     blocks = -(-size // BLOCK_BYTES) or 1
@@ -222,7 +243,7 @@ def find_benchmark_items(
     schema = f"`{id_column}` {docs.schema[id_column].dataType.simpleString()}, item_id long, distance int"
     out = None
     for block in range(blocks):
-        own = _Items([tuple(r) for r in items.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == block).collect()], error_rate)
+        own = _Items([tuple(r) for r in items.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == block).collect()], error_rate, fewest_words)
         part = texts.mapInArrow(_finder(own, id_column), schema)
         out = part if out is None else out.union(part)
     return out

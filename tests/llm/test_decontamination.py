@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from panora.llm import decontamination
 from panora.llm.decontamination import edit_distance_within, find_benchmark_items, normalized
@@ -45,14 +46,15 @@ def changed(rng, text, edits):
     return "".join(chars)
 
 
-def test_finds_all_within_the_budget(spark, monkeypatch):
+@pytest.mark.parametrize("rate", [0.08, 0.2])
+def test_finds_all_within_the_budget(spark, monkeypatch, rate):
     rng = random.Random(2)
     letters = "abcdefgh     "
-    items = [(i, "".join(rng.choices(letters, k=rng.randint(60, 120)))) for i in range(8)] + [(90, "too short"), (91, None), (92, "")]
+    items = [(i, "".join(rng.choices(letters, k=rng.randint(50, 120)))) for i in range(8)] + [(90, "too short"), (91, None), (92, "")]
     docs = [(900, None), (901, ""), (902, items[0][1]), (902, items[0][1].upper()), (None, f"x {items[1][1]}")]
     for doc in range(40):
         noise = "".join(rng.choices(letters, k=50))
-        docs.append((doc, noise + " " + changed(rng, rng.choice(items[:8])[1], rng.randint(0, 14)) + " " + noise))
+        docs.append((doc, noise + " " + changed(rng, rng.choice(items[:8])[1], rng.randint(0, int(180 * rate))) + " " + noise))
     expected = []
     for doc, text in docs:
         codes = normalized(text).tolist()
@@ -60,7 +62,7 @@ def test_finds_all_within_the_budget(spark, monkeypatch):
             own = normalized(words).tolist()
             if len(own) >= decontamination.SHORTEST_ITEM:
                 distance = plain_distance(own, codes) if len(codes) > 30 else len(own)
-                if distance <= min(int(0.08 * len(own)), len(own) // decontamination.ANCHOR - 1):
+                if distance <= int(rate * len(own)):
                     expected.append((doc, item, distance))
     assert len(expected) > 15
     tables = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
@@ -68,7 +70,7 @@ def test_finds_all_within_the_budget(spark, monkeypatch):
     for block, piece in ((8 << 20, 1 << 20), (500, 100)):  # small: several passes, texts in slices
         monkeypatch.setattr(decontamination, "BLOCK_BYTES", block)
         monkeypatch.setattr(decontamination, "_SLICE", piece)
-        assert sorted((tuple(r) for r in find_benchmark_items(*tables).collect()), key=key) == sorted(expected, key=key)
+        assert sorted((tuple(r) for r in find_benchmark_items(*tables, error_rate=rate).collect()), key=key) == sorted(expected, key=key)
 
 
 def test_short_items_are_found_unchanged(spark):
@@ -77,6 +79,8 @@ def test_short_items_are_found_unchanged(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = find_benchmark_items(docs, spark.createDataFrame(items, "item_id long, text string"))
     assert sorted(map(tuple, found.collect())) == [(0, 1, 0), (0, 4, 0), (3, 5, 0), (4, 2, 0)]
+    found = find_benchmark_items(docs, spark.createDataFrame([(3, "Moby Dick"), (6, "?"), (7, None)], "item_id long, text string"), fewest_words=1)
+    assert sorted(map(tuple, found.collect())) == [(0, 3, 0), (5, 3, 0)]
 
 
 def test_empty_tables(spark):
