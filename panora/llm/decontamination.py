@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panora.llm.packing import release_memory
+
 #: Share of an item's characters that may differ, and characters an item needs to be told from chance when changed.
 ERROR_RATE = 0.08
 SHORTEST_ITEM = 40
@@ -251,6 +253,7 @@ def find_benchmark_items(
 
 def _finder(items: _Items, id_column: str):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for batch in batches:
             hits = [(row, item, distance) for row, text in enumerate(batch.column(1)) for item, distance in items.search(text.as_py()).items()]
             rows, found, distances = zip(*hits) if hits else ((), (), ())

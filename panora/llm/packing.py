@@ -27,6 +27,11 @@ def part_count(docs: DataFrame, text: str = "text", part_bytes: int = PART_BYTES
     return max(1, -(-total // part_bytes))
 
 
+def release_memory() -> None:
+    """Gives back what Arrow kept of earlier batches, since a worker goes on to the next task or stage."""
+    pa.default_memory_pool().release_unused()
+
+
 def packed(batch: pa.RecordBatch | pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:

@@ -23,7 +23,7 @@ import sentencepiece
 import xxhash
 from pyspark.sql import DataFrame
 
-from panora.llm.packing import with_columns
+from panora.llm.packing import release_memory, with_columns
 
 DROPOUT = 0.1
 #: Words whose plain cuts a task remembers, and as many cuts with skipped merges.
@@ -212,6 +212,7 @@ def encode_pieces(docs: DataFrame, model_file: str, text_column: str = "text", s
     schema = with_columns(docs, pieces="array<int>", n_pieces="int", lossless="boolean")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         encoder = _encoder(model, seed, dropout)
         pieces = encoder.pieces
         for batch in batches:

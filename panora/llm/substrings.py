@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from panora.llm.packing import expanded, pack_rows, part_count, squeezed, unpacked, with_columns
+from panora.llm.packing import expanded, pack_rows, part_count, release_memory, squeezed, unpacked, with_columns
 from panora.llm.words import Words, find_words, window_hashes, word_hashes
 
 WINDOW = 13
@@ -108,6 +108,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     names = [f.name for f in schema.fields]
 
     def read(rows: pa.Table) -> tuple[pa.Table, Words, np.ndarray, np.ndarray]:
+        release_memory()
         table = unpacked(rows["rows"])
         words = find_words(table[text_column].combine_chunks())
         ids = table[id_column].cast(pa.int64()).fill_null(_LAST_ID).to_numpy()
