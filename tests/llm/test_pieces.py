@@ -48,12 +48,14 @@ def test_each_occurrence_is_cut_anew_as_by_the_library():
     assert all(abs(cuts[cut] - expected[cut]) < 0.015 * times for cut in cuts | expected)
 
 
-def test_remembered_cuts_equal_new_ones(monkeypatch):
-    texts = [*TEXTS, "internationalization, of (some) representations. " * 50]
-    encoder = Encoder(PIECES, 5, 0.2)
-    remembering = [encoder.encode(text).tolist() for text in texts * 2]
-    monkeypatch.setattr("panora.llm.pieces.REMEMBERED", 0)
-    assert remembering == [Encoder(PIECES, 5, 0.2).encode(text).tolist() for text in texts] * 2
+def test_long_runs_and_parts_of_long_texts_are_cut_alike(monkeypatch):
+    texts = [*TEXTS, None, "", "internationalization, of (some) representations. " * 50, "=" * 500, " " * 70 + "a" * 300]
+    ids, counts, lossless = Encoder(PIECES, 5, 0.2).encode_all(texts)
+    assert lossless.all() and counts[texts.index(None)] == 0
+    for name, value in (("LONGEST", 1), ("BLOCK_CHARS", 7)):
+        monkeypatch.setattr(f"panora.llm.pieces.{name}", value)
+        again = Encoder(PIECES, 5, 0.2).encode_all(texts)
+        assert again[0].tolist() == ids.tolist() and again[1].tolist() == counts.tolist()
 
 
 def test_rows(spark):
