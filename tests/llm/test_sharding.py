@@ -4,7 +4,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
-from panora.llm.sharding import assign_shards
+from panora.llm.sharding import LARGE_GROUP, assign_shards
 
 
 def test_sizes_groups_and_slots(spark):
@@ -14,14 +14,15 @@ def test_sizes_groups_and_slots(spark):
     got = assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), shards=7).collect()
     assert len(got) == len(rows)
     assert sorted((r.doc_id, r.size, r.text_crc32) for r in got) == sorted((i, len(t or "") + 16, zlib.crc32((t or "").encode())) for i, t in rows)
-    sizes, slots, homes = Counter(), defaultdict(list), defaultdict(set)
+    sizes, slots, homes, groups = Counter(), defaultdict(list), defaultdict(set), Counter()
     for r in got:
         sizes[r.shard] += r.size
         slots[r.shard].append(r.slot)
         homes[r.text_crc32].add(r.shard)
+        groups[r.text_crc32] += r.size
     assert sorted(sizes) == list(range(7)) and max(sizes.values()) < 1.03 * min(sizes.values())
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
-    assert sum(len(h) > 1 for h in homes.values()) <= 12  # a cut may go through a group, six cuts were made
+    assert all(groups[text] > LARGE_GROUP * sum(sizes.values()) / 7 for text, shards in homes.items() if len(shards) > 1)
 
 
 def test_few_rows(spark):
