@@ -12,6 +12,8 @@ from panora.sources.tables import daily_table
 
 FAILED, CLASHES = "failed_rules", "_clashes"
 VERSION = ("location", "date", "last_updated")
+#: How many hashes there are of a version: those of clashing ones must fit in every task's memory.
+HASHES = 1 << 22
 
 
 def daily_rules() -> dict[str, Column]:
@@ -35,12 +37,21 @@ def clashing_versions(daily: DataFrame) -> DataFrame:
     return seen.where("min_fp1 <> max_fp1 or min_fp2 <> max_fp2").select(*VERSION)
 
 
-def judged_rows(daily: DataFrame) -> DataFrame:
-    """``daily`` with ``failed_rules``, the names of all rules that a row fails."""
-    clashing = clashing_versions(daily).select(*[F.col(c).alias(f"_{c}") for c in VERSION], F.lit(True).alias(CLASHES))
+def judged_rows(daily: DataFrame, clashing: DataFrame) -> DataFrame:
+    """``daily`` with ``failed_rules``, the names of all rules that a row fails.
+
+    ``clashing`` holds the versions that clash.  Only rows whose hash is near one of theirs are looked
+    up there, so that the whole table, with all its columns, is not shuffled for a few of its rows.
+    """
+    hashed = F.pmod(F.xxhash64(*VERSION), F.lit(HASHES)).alias("_hash")
+    near = F.broadcast(clashing.select(hashed).distinct())
+    rows = daily.select("*", hashed)
+    known = clashing.select(*[F.col(c).alias(f"_{c}") for c in VERSION], F.lit(True).alias(CLASHES))
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in VERSION]
+    looked_up = rows.join(near, "_hash", "left_semi").join(known, same, "left").select(*daily.columns, CLASHES)
+    others = rows.join(near, "_hash", "left_anti").select(*daily.columns, F.lit(None).cast("boolean").alias(CLASHES))
     failed = F.array_compact(F.array(*[F.when(rule, F.lit(name)) for name, rule in daily_rules().items()]))
-    return daily.join(clashing, same, "left").select(*daily.columns, failed.alias(FAILED))
+    return looked_up.unionByName(others).select(*daily.columns, failed.alias(FAILED))
 
 
 def daily_quality_gate(spark: SparkSession, daily: DataFrame, folder: str) -> DataFrame:
@@ -49,7 +60,7 @@ def daily_quality_gate(spark: SparkSession, daily: DataFrame, folder: str) -> Da
     Both keep every row as often as it occurs.  Returns, for every rule, how many rows fail it, how
     many fail nothing else, and how many locations they come from.
     """
-    judged = judged_rows(daily)
+    judged = judged_rows(daily, write_table(clashing_versions(daily), f"{folder}/clashing"))
     write_table(judged.where(F.size(FAILED) == 0).drop(FAILED), f"{folder}/accepted")
     aside = write_table(judged.where(F.size(FAILED) > 0), f"{folder}/set_aside")
     reasons = aside.select("location", (F.size(FAILED) == 1).alias("_only"), F.explode(FAILED).alias("rule"))

@@ -43,6 +43,24 @@ def test_gate_keeps_every_row(spark, odd_dir, tmp_path):
     assert bad.where("size(failed_rules) = 0").count() == 0
 
 
+def test_gate_looks_up_only_rows_near_a_clash(spark, odd_dir, tmp_path):
+    daily = daily_table(spark, odd_dir).limit(400)
+    # made up for the test: ten versions that differ in one column
+    daily.unionByName(daily.limit(10).withColumn("tests_units", F.lit("other"))).write.parquet(f"{tmp_path}/daily_panel.parquet")
+    daily = daily_table(spark, str(tmp_path))
+    limits = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    for limit in limits:
+        spark.conf.set(limit, "-1")
+    try:
+        judged = quality_gate.judged_rows(daily, quality_gate.clashing_versions(daily))
+        plan = judged._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("BroadcastHashJoin") == 2 and "LeftAnti" in plan
+        assert judged.count() == 410 and judged.where("array_contains(failed_rules, 'versions_clash')").count() >= 20
+    finally:
+        for limit in limits:
+            spark.conf.unset(limit)
+
+
 def made_up_countries(spark, countries, reporting):
     """Invented countries whose excess deaths follow reported deaths and time; only the first ones report any."""
     draw = np.random.default_rng(4)
