@@ -2,6 +2,8 @@
 
 import os
 
+import numpy as np
+
 from panora.llm.jobs import quality_job
 from panora.llm.quality import features, learn_quality, score_quality
 
@@ -24,3 +26,17 @@ def test_odd_rows(spark):
         assert len(rows) == 5 and all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.3) for r in rows)
     assert score_quality(docs.limit(0), model).collect() == []
     assert len(features("a b")) == len(features(None))
+
+
+def test_every_pair_of_labelled_documents_counts(spark):
+    # made-up texts of random words; good ones tend to be longer, but not always
+    draw = np.random.default_rng(1)
+    texts = [" ".join(draw.choice(["one", "Two", "3", "four,"], draw.integers(5, 40) + 8 * (i % 2))) for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = learn_quality(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as quality"))
+    rows = np.array([features(t) for t in texts])
+    scaled, strengths = model.scaled(rows), model.strengths(rows)
+    lost = 1 / (1 + np.exp(strengths[1::2, None] - strengths[::2]))
+    slope = (lost.sum(1) @ scaled[1::2] - lost.sum(0) @ scaled[::2]) / lost.size - 1e-3 * model.weights
+    assert np.abs(model.weights).max() > 0.1 and np.abs(slope).max() < 1e-4
+    assert abs(model.threshold - np.quantile(strengths, 0.5)) < 1e-6
