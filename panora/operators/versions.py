@@ -5,7 +5,11 @@ published many times.  The current rows of a key are the rows with its
 greatest publication time; exact repeats count once, and distinct rows that
 share the greatest time are all kept.
 
-Plan shape (two shuffles, both safe against hot keys):
+Whole rows, with all 68 columns, are shuffled once, by key: there the exact
+repeats of a key's versions are dropped and the latest ones picked.  All
+versions of one key meet in one task, which holds each of them once.
+
+Plan shape for some of the columns (two shuffles, both safe against hot keys):
 
 1. drop exact repeats -- an aggregate with a map-side partial step, so a
    large group of exact copies collapses to one row per task before it
@@ -50,6 +54,7 @@ def latest_versions(
     version: str = VERSION_TIME,
     columns: Sequence[str] | None = None,
     as_set: bool = False,
+    by_range: bool = False,
 ) -> DataFrame:
     """Rows of ``log`` holding the greatest ``version`` of their ``key``, exact repeats once.
 
@@ -58,13 +63,15 @@ def latest_versions(
     With ``as_set`` as well, the result is the *set* of distinct kept rows:
     two current rows that differ only outside ``columns`` become one.  That
     is exact for analyses that only take maxima, minima or distinct values,
-    and it lets the scan read just the kept columns.
+    and it lets the scan read just the kept columns.  Whole rows come out with
+    neighbouring keys together, the last key column first, if ``by_range``.
     """
     if columns is not None and as_set:
         keep = list(dict.fromkeys([*key, version, *columns]))
         distinct = log.select(*keep).dropDuplicates()
     elif columns is None:
-        distinct = log.dropDuplicates()
+        together = log.repartitionByRange(*reversed(key)) if by_range else log.repartition(*key)
+        distinct = together.dropDuplicates()
     else:
         keep = list(dict.fromkeys([*key, version, *columns]))
         fingerprinted = log.select(*keep, *row_fingerprint(log))
@@ -79,13 +86,15 @@ def latest_versions(
     return ranked.where(F.col("_version_rank") == 1).drop("_version_rank")
 
 
-def current_rows(daily: DataFrame, columns: Sequence[str] | None = None, as_set: bool = False) -> DataFrame:
+def current_rows(
+    daily: DataFrame, columns: Sequence[str] | None = None, as_set: bool = False, by_range: bool = False
+) -> DataFrame:
     """Current version of every ``(location, date)`` of the daily publication log.
 
     With ``columns``, only ``location``, ``date``, ``last_updated`` and those
-    are kept; ``as_set`` is explained in :func:`latest_versions`.
+    are kept; ``as_set`` and ``by_range`` are explained in :func:`latest_versions`.
     """
-    return latest_versions(daily, VERSION_KEY, VERSION_TIME, columns, as_set)
+    return latest_versions(daily, VERSION_KEY, VERSION_TIME, columns, as_set, by_range)
 
 
 def country_rows(rows: DataFrame) -> DataFrame:

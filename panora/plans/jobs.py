@@ -85,14 +85,15 @@ def export_daily_panel(spark: SparkSession, daily: DataFrame, export_root: str)
     The files hold all columns; the folders are named by two more, ``in_continent`` (the continent
     after an underscore, so that an empty one and none stay apart) and ``in_year``.  Nothing earlier
     is replaced: once all files are written, the export is announced, and readers take the one
-    announced last.  ``rebalance`` lets adaptive execution split a heavy continent-year over several
-    writers.  Returns one row per partition with its number of rows.
+    announced last.  Each writer gets the current rows of neighbouring days, so it has few folders to
+    write to, and a heavy continent-year is split over several writers, without another shuffle.
+    Returns one row per partition with its number of rows.
     """
     folder = f"{export_root}/run={new_run_id()}"
-    rows = current_rows(daily).withColumns(
+    rows = current_rows(daily, by_range=True).withColumns(
         {"in_continent": F.concat(F.lit("_"), "continent"), "in_year": F.year("date")}
     )
-    written = write_table(rows.hint("rebalance", "in_continent", "in_year"), folder, ["in_continent", "in_year"])
+    written = write_table(rows, folder, ["in_continent", "in_year"])
     announce(spark, export_root, folder)
     return written.groupBy("continent", F.col("in_year").cast("int").alias("year")).agg(F.count("*").alias("row_count"))
 

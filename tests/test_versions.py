@@ -51,3 +51,12 @@ def test_current_rows_as_a_set_of_projected_rows(spark):
     ])
     slim = current_rows(log(spark), [], as_set=True)
     assert slim.columns == ["location", "date", "last_updated"] and slim.count() == 4
+
+
+def test_whole_rows_are_shuffled_once(spark):
+    for by_range in (False, True):
+        rows = current_rows(log(spark), by_range=by_range)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange ") == 1
+        assert rows.exceptAll(current_rows(log(spark), ["new_cases", "new_deaths"]).select(rows.columns)).count() == 0
+        assert rows.count() == 5
