@@ -19,7 +19,7 @@ from panora.operators.series import (
     running_sum,
     value_runs,
 )
-from panora.operators.versions import country_rows, current_rows, row_fingerprint
+from panora.operators.versions import VERSION_KEY, VERSION_TIME, country_rows, current_rows, row_fingerprint
 from panora.plans.duckdb_sql import CURRENT_ROWS_CTE
 from panora.sources.schemas import DAILY_MEASURE_COLUMNS, STATIC_TRAITS
 from panora.sources.tables import daily_table
@@ -343,8 +343,20 @@ def continent_rollup_reconciliation_job(spark: SparkSession, tables_dir: str) ->
     return continent_rollup_reconciliation(_current(spark, tables_dir, "continent", "new_cases"))
 
 
+def current_traits(daily: DataFrame, traits=STATIC_TRAITS) -> DataFrame:
+    """Every distinct combination of ``traits`` that a location's current rows hold.
+
+    A location has few combinations but many rows.  So the rows carry two hashes of their traits
+    while the current ones are found, and only the combinations carry the traits themselves.
+    """
+    hashes = ["_fp1", "_fp2"]
+    hashed = daily.select(*VERSION_KEY, VERSION_TIME, *traits, *row_fingerprint(daily.select("location", *traits)))
+    used = current_rows(hashed, hashes, as_set=True).select(*hashes).distinct()
+    return hashed.select("location", *traits, *hashes).distinct().join(used, hashes).drop(*hashes)
+
+
 def static_attribute_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return static_attribute_conflicts(_current(spark, tables_dir, *STATIC_TRAITS, as_set=True))
+    return static_attribute_conflicts(current_traits(daily_table(spark, tables_dir)))
 
 
 def excess_vs_reported_deaths_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -67,3 +67,14 @@ def test_location_case_gap_defaults_to_busiest_pair(spark, sf001):
     got = dr.location_case_gap_job(spark, sf001)
     assert got.count() > 0
     assert set(got.columns) == {"date", "higher_location", "gap"}
+
+
+def test_a_location_has_few_combinations_of_traits(spark):
+    # made-up reports of one location whose population changes once, and was wrong in a first version
+    rows = spark.range(100).selectExpr(
+        "'A' as location", "date_add(date'2021-01-01', cast(id % 50 as int)) as date",
+        "timestamp_seconds(if(id < 50, 0, 1)) as last_updated",
+        "cast(case when id < 50 then 1 when id < 75 then 2 end as decimal(30,2)) as population",
+    )
+    got = dc.current_traits(rows, ["population"])
+    assert sorted(str(r.population) for r in got.collect()) == ["2.00", "None"]
