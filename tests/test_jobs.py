@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panora.operators.versions import current_rows
 from panora.plans import covid, emissions, ingest, jobs, refresh
-from panora.sources.storage import new_run_id
+from panora.sources.storage import new_run_id, write_table
 from panora.sources.tables import daily_table, emissions_table
 
 
@@ -95,3 +95,16 @@ def test_release_upsert_job_runs(spark, sf001):
     merged = ingest.emissions_release_upsert_job(spark, sf001)
     assert merged.count() >= emissions_table(spark, sf001).count() - 1000
     assert merged.columns[:3] == ["country", "iso_code", "year"]
+
+
+def test_export_shuffles_rows_once(spark, sf0001, tmp_path, monkeypatch):
+    plans = []
+
+    def noted(rows, *args):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write_table(rows, *args)
+
+    monkeypatch.setattr(jobs, "write_table", noted)
+    counts = jobs.export_daily_panel(spark, daily_table(spark, sf0001), f"{tmp_path}/export").collect()
+    assert plans[0].count("Exchange ") == 1
+    assert sum(r.row_count for r in counts) == current_rows(daily_table(spark, sf0001)).count()
