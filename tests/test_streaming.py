@@ -193,3 +193,9 @@ def test_revised_alert_moves_but_is_raised_once(spark):
     assert [tuple(r) for r in got] == [("Xland", dt.date(2021, 3, 2), Decimal("120.00"))]
     raised = sd.read_raised_alerts(spark, run_folder(spark, "stream_threshold_alerts", run) + "/alerts").collect()
     assert [tuple(r) for r in raised] == [("Xland", dt.date(2021, 3, 1), Decimal("150.00"))]
+
+
+def test_current_panel_of_the_log_takes_one_shuffle(spark, sf0001, tmp_path):
+    daily_table(spark, sf0001).write.parquet(f"{tmp_path}/log")
+    plan = sd.read_current_panel(spark, f"{tmp_path}/log")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
