@@ -7,8 +7,9 @@ its mirror image.  The first index lengthens phrases to the left, the second to
 keep the two intervals in step.
 
 A phrase can only be frequent if its shorter parts are.  So words and pairs of words are summed over
-all shards first, then runs of three words whose pairs are frequent in the whole corpus; longer
-phrases are made from the frequent ones of these.
+all shards first, then runs of three words whose pairs are frequent in the whole corpus, then longer
+ones made from the frequent ones of these.  They are summed under 64-bit hashes, by which words
+are told apart as well, and one shard alone spells each frequent phrase out, however many hold it.
 """
 
 from __future__ import annotations
@@ -172,25 +173,22 @@ def number_words(docs: DataFrame, text_column: str, language_column: str, shard_
     return docs.select(text_column, language_column).mapInArrow(build, f"{_SHARD}, totals array<struct<language:string,n:long>>")
 
 
-def _short(text: np.ndarray) -> tuple[Index, list[Phrases]]:
-    """A text's words and pairs of words."""
-    index = Index(text, 2)
-    single = index.single_words()
-    return index, [single, index.lengthened(single)]
-
-
-def _long(text: np.ndarray, longest: int) -> tuple[Index, Index, list[Phrases]]:
-    """A text's runs of three words, with the indexes to lengthen them."""
-    index, reversed_index = Index(text, longest), Index(text[::-1], longest)
-    pairs = index.lengthened(index.single_words())
-    return index, reversed_index, [both_ways(index, reversed_index, pairs)]
+def _runs(text: np.ndarray, shortest: int, longest: int) -> tuple[Index, list[Phrases]]:
+    """A text's phrases of ``shortest`` to ``longest`` words, by length, and the index that they refer to."""
+    index = Index(text, longest)
+    found = [index.single_words()]
+    found.append(index.lengthened(found[0]))
+    if longest > 2:
+        reversed_index = Index(text[::-1], longest)
+        while len(found) < longest:
+            found.append(both_ways(index, reversed_index, found[-1]))
+    return index, found[shortest - 1 :]
 
 
 def _counts(shards: DataFrame, least: int, enumerated: Callable[[np.ndarray], tuple]) -> DataFrame:
-    """The phrases, ``place`` by place, that all shards together hold often enough: ``of`` (the shard), ``place``.
+    """The phrases, ``place`` by place, that all shards together hold often enough: ``of`` (the shard), ``place``, ``n``.
 
-    They are summed under 48-bit hashes.  Two phrases of one hash may pass together, never fail:
-    the hashes only choose what is looked at further.
+    In the first shard that holds a phrase, ``n`` is how often all of them do; in the others it is 0.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,34 +201,40 @@ def _counts(shards: DataFrame, least: int, enumerated: Callable[[np.ndarray], tu
                     gram = np.zeros(len(phrases.count), np.uint64)
                     for column in phrases.words.T:
                         gram = mixed(gram * np.uint64(3) + every[column - 1])
-                    grams.append(gram)
+                    grams.append(gram.view(np.int64))
                     counts.append(phrases.count)
-                gram = (np.concatenate(grams) >> np.uint64(16)).view(np.int64)
+                gram = np.concatenate(grams)
                 columns = gram, np.full(len(gram), row["shard"]), np.arange(len(gram), dtype=np.int32), np.concatenate(counts)
                 yield pa.record_batch([pa.array(c) for c in columns], names=["gram", "shard", "place", "n"])
 
     counted = shards.select("shard", "size", "vocabulary", "text").mapInArrow(count, _COUNTED)
-    everywhere = F.sum("n").over(Window.partitionBy("gram"))
-    return counted.withColumn("everywhere", everywhere).where(F.col("everywhere") >= least).select(F.col("shard").alias("of"), "place")
+    same = Window.partitionBy("gram")
+    summed = counted.withColumns({"everywhere": F.sum("n").over(same), "first": F.min("shard").over(same)}).where(F.col("everywhere") >= least)
+    return summed.select(F.col("shard").alias("of"), "place", F.when(F.col("shard") == F.col("first"), F.col("everywhere")).otherwise(0).alias("n"))
 
 
-def _chosen(phrases: list[Phrases], frequent: pa.Table) -> list[Phrases]:
-    """What is left of ``phrases`` by the places in ``frequent``."""
-    kept = np.zeros(sum(len(p.count) for p in phrases), bool)
-    kept[frequent["place"].to_numpy()] = True
-    borders = np.cumsum([len(p.count) for p in phrases])[:-1]
-    return [p.only(which) for p, which in zip(phrases, np.split(kept, borders))]
+def _chosen(phrases: list[Phrases], frequent: pa.Table) -> tuple[list[Phrases], list[Phrases]]:
+    """What is left of ``phrases`` by the places in ``frequent``, and those to spell out, with their counts in all shards."""
+    total = np.full(sum(len(p.count) for p in phrases), -1)
+    total[frequent["place"].to_numpy()] = frequent["n"].to_numpy()
+    totals = np.split(total, np.cumsum([len(p.count) for p in phrases])[:-1])
+    return [p.only(n >= 0) for p, n in zip(phrases, totals)], [p._replace(count=n).only(n > 0) for p, n in zip(phrases, totals)]
 
 
-def joined_runs(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The runs of three words and more in which a pair starts at every word but the last, each ended by 0."""
-    joined = np.zeros(len(text) + 2, bool)
+def joined_runs(text: np.ndarray, starts: np.ndarray, words: int = 2) -> np.ndarray:
+    """What longer phrases can be made of, if those of ``words`` words start at ``starts``: runs of more words, each ended by 0.
+
+    Every word of a run lies in ``words`` + 1 words in which two of the phrases start, one after the other.
+    """
+    joined = np.zeros(len(text) + 1, bool)
     joined[starts] = True
-    three = joined[:-2] & joined[1:-1]
-    kept = three.copy()
-    kept[1:] |= three[:-1]
-    kept[2:] |= three[:-2]
-    ends = ~joined[:-2][kept]
+    longer = joined[:-1] & joined[1:]
+    goes_on = longer.copy()
+    for back in range(1, words):
+        goes_on[back:] |= longer[:-back]
+    kept = goes_on.copy()
+    kept[words:] |= longer[:-words]
+    ends = ~goes_on[kept]
     out = np.zeros(len(ends) + ends.sum(), text.dtype)
     out[np.arange(len(ends)) + np.cumsum(ends) - ends] = text[kept]
     return out
@@ -246,6 +250,23 @@ def _named(vocabulary: pa.Array, phrases: Phrases) -> pa.Table:
     return pa.table(arrays, names=["language", "phrase", "words", "n"])
 
 
+def _spelled(runs: Callable[[np.ndarray], tuple], words: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Of a shard and its frequent phrases, up to ``words`` words long, makes those to spell out, and the shard that is left for longer ones."""
+    schema = pa.schema([("shard", pa.int64()), ("size", pa.int32()), ("vocabulary", pa.binary()), ("text", pa.binary())])
+
+    def spell(shard: pa.Table, frequent: pa.Table) -> pa.Table:
+        (row,) = shard.to_pylist()
+        vocabulary, text = _restored(row)
+        index, phrases = runs(text)
+        left, first_here = _chosen(phrases, frequent)
+        rest = joined_runs(text, index.places(left[-1]), words)
+        used, renumbered = np.unique(np.concatenate([[0], rest]), return_inverse=True)
+        kept = _stored(row["shard"], vocabulary.take(pa.array(used[1:] - 1)), renumbered[1:].astype(np.int32))
+        return pa.concat_tables([*(_named(vocabulary, p) for p in first_here), pa.Table.from_pylist([kept], schema)], promote_options="default")
+
+    return spell
+
+
 def frequent_phrases(
     docs: DataFrame, text_column: str = "text", language_column: str = "lang", longest: int = LONGEST, least: int = LEAST, shard_bytes: int = SHARD_BYTES
 ) -> tuple[DataFrame, DataFrame]:
@@ -260,40 +281,18 @@ def frequent_phrases(
     occur.
     """
     folder = run_folder(docs.sparkSession, "phrases")
-    shards = write_table(number_words(docs, text_column, language_column, shard_bytes), f"{folder}/shards")
-    in_long = partial(_long, longest=longest)
-
-    def name_short(shard: pa.Table, frequent: pa.Table) -> pa.Table:
-        (row,) = shard.to_pylist()
-        vocabulary, text = _restored(row)
-        index, phrases = _short(text)
-        single, pairs = _chosen(phrases, frequent)
-        rest = joined_runs(text, index.places(pairs))
-        used, renumbered = np.unique(np.concatenate([[0], rest]), return_inverse=True)
-        kept = _stored(row["shard"], vocabulary.take(pa.array(used[1:] - 1)), renumbered[1:].astype(np.int32))
-        names = [_named(vocabulary, p) for p in (single, pairs)]
-        return pa.concat_tables([*names, pa.Table.from_pylist([kept], kept_schema)], promote_options="default")
-
-    def name_long(shard: pa.Table, frequent: pa.Table) -> pa.Table:
-        (row,) = shard.to_pylist()
-        vocabulary, text = _restored(row)
-        index, reversed_index, phrases = in_long(text)
-        found = _chosen(phrases, frequent)
-        while found[-1].words.shape[1] < longest:
-            found.append(both_ways(index, reversed_index, found[-1]))
-        return pa.concat_tables([_named(vocabulary, p) for p in found])
-
-    kept_schema = pa.schema([("shard", pa.int64()), ("size", pa.int32()), ("vocabulary", pa.binary()), ("text", pa.binary())])
-    frequent = _counts(shards, least, _short)
-    short = shards.drop("totals").groupBy("shard").cogroup(frequent.groupBy("of")).applyInArrow(name_short, f"{_PHRASES}, {_SHARD}")
-    short = write_table(short, f"{folder}/short")
-    named = short.where("phrase is not null").select("language", "phrase", "words", "n")
-    if longest > 2:
-        rest = short.where("size > 0").select("shard", "size", "vocabulary", "text")
-        frequent = _counts(rest, least, in_long)
-        named = named.union(rest.groupBy("shard").cogroup(frequent.groupBy("of")).applyInArrow(name_long, _PHRASES))
-    summed = named.groupBy("language", "phrase", "words").agg(F.sum("n").alias("n")).where((F.col("n") >= least) & (F.col("words") <= longest))
-    phrases = write_table(summed, f"{folder}/phrases")
+    numbered = shards = write_table(number_words(docs, text_column, language_column, shard_bytes), f"{folder}/shards")
+    named = None
+    for shortest, most in ((1, 2), (3, 3), (4, longest)):
+        if shortest > longest:
+            break
+        runs = partial(_runs, shortest=shortest, longest=most)
+        step = shards.select("shard", "size", "vocabulary", "text").groupBy("shard").cogroup(_counts(shards, least, runs).groupBy("of"))
+        found = write_table(step.applyInArrow(_spelled(runs, most), f"{_PHRASES}, {_SHARD}"), f"{folder}/of_{shortest}_words")
+        spelled = found.where("phrase is not null").select("language", "phrase", "words", "n")
+        named = spelled if named is None else named.union(spelled)
+        shards = found.where("size > 0")
+    phrases = write_table(named.where(F.col("words") <= longest), f"{folder}/phrases")
 
     space = F.length("phrase") - F.length(F.substring_index("phrase", " ", -1)) - 1
     shorter = phrases.where("words > 1").select(
@@ -306,7 +305,7 @@ def frequent_phrases(
         ),
     )
     longer = shorter.groupBy("language", "phrase").agg(F.max("left").alias("left"), F.max("right").alias("right"))
-    totals = shards.select(F.inline("totals")).groupBy("language").agg(F.sum("n").alias("n"))
+    totals = numbered.select(F.inline("totals")).groupBy("language").agg(F.sum("n").alias("n"))
     return phrases.join(longer, ["language", "phrase"], "left").fillna(0, ["left", "right"]), totals
 
 

@@ -89,3 +89,17 @@ def test_runs_of_joined_pairs():
     text = np.array([1, 2, 3, 0, 4, 5, 0, 6, 7, 8, 9, 1, 2, 0], np.int32)
     assert joined_runs(text, np.array([0, 1, 4, 7, 8, 10, 11])).tolist() == [1, 2, 3, 0, 6, 7, 8, 0, 9, 1, 2, 0]
     assert not len(joined_runs(text, np.array([0, 4])))
+
+
+def test_runs_of_joined_triples():
+    text = np.array([1, 2, 3, 4, 0, 5, 6, 7, 0, 8, 9, 1, 2, 3, 4, 0], np.int32)
+    assert joined_runs(text, np.array([0, 1, 5, 9, 10, 12]), 3).tolist() == [1, 2, 3, 4, 0, 8, 9, 1, 2, 0]
+
+
+def test_one_shard_spells_out_a_phrase_of_many(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("panora.llm.phrases.run_folder", lambda *_: str(tmp_path))
+    docs = spark.createDataFrame(made_up_rows(), "text string, lang string").repartition(3)
+    phrases, _ = frequent_phrases(docs, least=12, shard_bytes=2000)
+    assert spark.read.parquet(f"{tmp_path}/shards").count() > 5
+    spelled = spark.read.parquet(*(f"{tmp_path}/of_{words}_words" for words in (1, 3, 4))).where("phrase is not null")
+    assert spelled.count() == phrases.count() > 50
