@@ -7,7 +7,9 @@ share the greatest time are all kept.
 
 Whole rows, with all 68 columns, are shuffled once, by key: there the exact
 repeats of a key's versions are dropped and the latest ones picked.  All
-versions of one key meet in one task, which holds each of them once.
+versions of one key meet in one task, which holds each of them once.  The
+number of tasks follows the number of rows: in memory a row takes some 1.7 KB,
+ten times as much as in a shuffle, and tasks sized by the shuffle would spill.
 
 Plan shape for some of the columns (two shuffles, both safe against hot keys):
 
@@ -36,6 +38,8 @@ from pyspark.sql import functions as F
 
 VERSION_KEY: tuple[str, ...] = ("location", "date")
 VERSION_TIME = "last_updated"
+#: Whole rows that a task sorts at once: about 80 MB with all 68 columns.
+TASK_ROWS = 50_000
 
 
 def row_fingerprint(df: DataFrame) -> list[Column]:
@@ -70,7 +74,8 @@ def latest_versions(
         keep = list(dict.fromkeys([*key, version, *columns]))
         distinct = log.select(*keep).dropDuplicates()
     elif columns is None:
-        together = log.repartitionByRange(*reversed(key)) if by_range else log.repartition(*key)
+        tasks = max(log.sparkSession.sparkContext.defaultParallelism, -(-log.count() // TASK_ROWS))
+        together = log.repartitionByRange(tasks, *reversed(key)) if by_range else log.repartition(tasks, *key)
         distinct = together.dropDuplicates()
     else:
         keep = list(dict.fromkeys([*key, version, *columns]))

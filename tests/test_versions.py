@@ -60,3 +60,10 @@ def test_whole_rows_are_shuffled_once(spark):
         assert plan.count("Exchange ") == 1
         assert rows.exceptAll(current_rows(log(spark), ["new_cases", "new_deaths"]).select(rows.columns)).count() == 0
         assert rows.count() == 5
+
+
+def test_tasks_follow_the_number_of_whole_rows(spark, monkeypatch):
+    monkeypatch.setattr("panora.operators.versions.TASK_ROWS", 2)
+    rows = spark.range(80).selectExpr("string(id) as location", "date_add(date'2021-01-01', int(id)) as date", "timestamp'2021-06-01' as last_updated")
+    assert current_rows(rows).rdd.getNumPartitions() == 40
+    assert 30 < current_rows(rows, by_range=True).rdd.getNumPartitions() <= 40
