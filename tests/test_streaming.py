@@ -199,3 +199,11 @@ def test_current_panel_of_the_log_takes_one_shuffle(spark, sf0001, tmp_path):
     daily_table(spark, sf0001).write.parquet(f"{tmp_path}/log")
     plan = sd.read_current_panel(spark, f"{tmp_path}/log")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1
+
+
+def test_tasks_over_the_log_follow_its_rows(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr("panora.operators.versions.TASK_ROWS", 10)
+    daily_table(spark, sf0001).write.parquet(f"{tmp_path}/log")
+    rows = spark.read.parquet(f"{tmp_path}/log").count()
+    assert rows > 80
+    assert sd.read_current_panel(spark, f"{tmp_path}/log").rdd.getNumPartitions() == -(-rows // 10)
