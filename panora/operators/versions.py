@@ -10,6 +10,11 @@ repeats of a key's versions are dropped and the latest ones picked.  All
 versions of one key meet in one task, which holds each of them once.  The
 number of tasks follows the number of rows: in memory a row takes some 1.7 KB,
 ten times as much as in a shuffle, and tasks sized by the shuffle would spill.
+All columns but the key and the version travel as one struct, which each step
+copies as it is; one by one, every step would rebuild 62 wide decimals.
+Rows can be dealt out by location and month instead of by key: then a location's
+neighbouring days stay together, and as they are much alike, a shuffle takes
+the same bytes for a row however many tasks there are.
 
 Plan shape for some of the columns (two shuffles, both safe against hot keys):
 
@@ -59,6 +64,7 @@ def latest_versions(
     columns: Sequence[str] | None = None,
     as_set: bool = False,
     by_range: bool = False,
+    together: Column | None = None,
 ) -> DataFrame:
     """Rows of ``log`` holding the greatest ``version`` of their ``key``, exact repeats once.
 
@@ -69,14 +75,23 @@ def latest_versions(
     is exact for analyses that only take maxima, minima or distinct values,
     and it lets the scan read just the kept columns.  Whole rows come out with
     neighbouring keys together, the last key column first, if ``by_range``.
+    Given ``together``, a function of the key, whole rows that share its value
+    come out of one task.
     """
+    group = list(key)
     if columns is not None and as_set:
         keep = list(dict.fromkeys([*key, version, *columns]))
         distinct = log.select(*keep).dropDuplicates()
     elif columns is None:
         tasks = max(log.sparkSession.sparkContext.defaultParallelism, -(-log.count() // TASK_ROWS))
-        together = log.repartitionByRange(tasks, *reversed(key)) if by_range else log.repartition(tasks, *key)
-        distinct = together.dropDuplicates()
+        others = [c for c in log.columns if c not in (*key, version)]
+        packed = log.select(*key, version, *([F.struct(*others).alias("_others")] if others else []))
+        if together is not None:
+            packed, group = packed.withColumn("_together", together), ["_together", *key]
+            dealt = packed.repartition(tasks, "_together")
+        else:
+            dealt = packed.repartitionByRange(tasks, *reversed(key)) if by_range else packed.repartition(tasks, *key)
+        distinct = dealt.dropDuplicates()
     else:
         keep = list(dict.fromkeys([*key, version, *columns]))
         fingerprinted = log.select(*keep, *row_fingerprint(log))
@@ -86,20 +101,30 @@ def latest_versions(
         distinct = fingerprinted.dropDuplicates().drop("_fp1", "_fp2")
     ranked = distinct.withColumn(
         "_version_rank",
-        F.rank().over(Window.partitionBy(*key).orderBy(F.col(version).desc())),
+        F.rank().over(Window.partitionBy(*group).orderBy(F.col(version).desc())),
     )
-    return ranked.where(F.col("_version_rank") == 1).drop("_version_rank")
+    latest = ranked.where(F.col("_version_rank") == 1).drop("_version_rank")
+    if columns is not None:
+        return latest
+    return latest.select(*[F.col("_others").getField(c).alias(c) if c in others else c for c in log.columns])
 
 
 def current_rows(
-    daily: DataFrame, columns: Sequence[str] | None = None, as_set: bool = False, by_range: bool = False
+    daily: DataFrame,
+    columns: Sequence[str] | None = None,
+    as_set: bool = False,
+    by_range: bool = False,
+    by_month: bool = False,
 ) -> DataFrame:
     """Current version of every ``(location, date)`` of the daily publication log.
 
     With ``columns``, only ``location``, ``date``, ``last_updated`` and those
     are kept; ``as_set`` and ``by_range`` are explained in :func:`latest_versions`.
+    ``by_month`` keeps the whole rows of a location's month together, which takes
+    the fewest bytes; a join by key that follows would have to deal them out again.
     """
-    return latest_versions(daily, VERSION_KEY, VERSION_TIME, columns, as_set, by_range)
+    month = F.xxhash64("location", F.trunc("date", "month")) if by_month else None
+    return latest_versions(daily, VERSION_KEY, VERSION_TIME, columns, as_set, by_range, month)
 
 
 def country_rows(rows: DataFrame) -> DataFrame:

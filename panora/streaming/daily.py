@@ -28,6 +28,7 @@ def start_panel_log(stream: DataFrame, log_dir: str, checkpoint: str):
     """Appends every arriving daily row, all 68 columns, to an exactly-once log."""
     return (
         stream.writeStream.format("parquet")
+        .option("compression", "zstd")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start(log_dir)
@@ -36,7 +37,7 @@ def start_panel_log(stream: DataFrame, log_dir: str, checkpoint: str):
 
 def read_current_panel(spark: SparkSession, log_dir: str) -> DataFrame:
     """The current daily table: the current versions of all rows logged so far, however they arrived."""
-    return current_rows(spark.read.parquet(log_dir))
+    return current_rows(spark.read.parquet(log_dir), by_month=True)
 
 
 # --- weekly cases with a lateness bound ---------------------------------------

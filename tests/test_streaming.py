@@ -207,3 +207,18 @@ def test_tasks_over_the_log_follow_its_rows(spark, sf0001, tmp_path, monkeypatch
     rows = spark.read.parquet(f"{tmp_path}/log").count()
     assert rows > 80
     assert sd.read_current_panel(spark, f"{tmp_path}/log").rdd.getNumPartitions() == -(-rows // 10)
+
+
+def test_log_and_its_current_rows_take_few_bytes(spark, sf0001, tmp_path):
+    source = tempfile.mkdtemp(prefix="panora-stream-src-")
+    daily_table(spark, sf0001).write.parquet(f"{source}/daily_panel.parquet")
+    run = new_run_id()
+    target = jobs.daily_panel_stream_upsert_job(spark, source, run_id=run)
+    log = f"{run_folder(spark, 'daily_panel_stream_upsert', run)}/log"
+    assert all(".zstd." in file for file in [*spark.read.parquet(log).inputFiles(), *target.inputFiles()])
+    # rows much alike, those of a location's month, are shuffled side by side
+    month = F.trunc("date", "month").alias("month")
+    rows = sd.read_current_panel(spark, log).select("location", month, F.spark_partition_id().alias("task"))
+    tasks = rows.groupBy("location", "month").agg(F.countDistinct("task").alias("tasks"), F.count("*").alias("days"))
+    assert tasks.where("days > 1").count() > 0
+    assert tasks.where("tasks > 1").count() == 0
