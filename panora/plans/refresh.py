@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panora.operators.merge import replace_marked
 from panora.operators.versions import country_rows, current_rows, row_fingerprint
 from panora.plans import ingest
 from panora.plans.emissions import emissions_country_rows
@@ -28,18 +29,30 @@ def content_sums(df: DataFrame) -> DataFrame:
     return df.select(*row_fingerprint(df)).agg(F.count("*").alias("n"), F.struct(F.sum(first), F.sum(second)).alias("sums"))
 
 
-def compare_tables(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
-    """``name``, ``rows_before``, ``rows_after`` and ``changed`` for tables of the same names."""
+def compare_tables(
+    before: dict[str, DataFrame], after: dict[str, DataFrame], kept: dict[str, DataFrame] | None = None
+) -> DataFrame:
+    """``name``, ``rows_before``, ``rows_after`` and ``changed`` for tables of the same names.
+
+    Rows that a table is known to hold on both sides can be left out there and given once, in
+    ``kept``: they can't make a difference, so they are only counted.
+    """
     sides = [
         content_sums(df).select(F.lit(name).alias("name"), F.lit(side).alias("side"), "n", "sums")
         for side, tables in enumerate((before, after))
         for name, df in tables.items()
     ]
+    nothing = F.lit(None).cast(sides[0].schema["sums"].dataType)
+    sides += [
+        df.agg(F.count("*").alias("n")).select(F.lit(name).alias("name"), F.lit(2).alias("side"), "n", nothing.alias("sums"))
+        for name, df in (kept or {}).items()
+    ]
     old, new = F.col("side") == 0, F.col("side") == 1
     state = F.struct("n", "sums")
+    both = F.coalesce(F.max(F.when(F.col("side") == 2, F.col("n"))), F.lit(0))
     return reduce(DataFrame.unionByName, sides).groupBy("name").agg(
-        F.max(F.when(old, F.col("n"))).alias("rows_before"),
-        F.max(F.when(new, F.col("n"))).alias("rows_after"),
+        (F.max(F.when(old, F.col("n"))) + both).alias("rows_before"),
+        (F.max(F.when(new, F.col("n"))) + both).alias("rows_after"),
         (~F.max(F.when(old, state)).eqNullSafe(F.max(F.when(new, state)))).alias("changed"),
     )
 
@@ -61,27 +74,31 @@ def refresh(
     ``daily``, and ``annual``.  Everything is written to a folder of its own: the tables, the reports,
     the lines that don't parse cleanly, and the release files skipped for their header.  Only when all
     is there does it count as finished, so a run that breaks off is simply repeated.  Returns what
-    changed, one row for each table and report.
+    changed, one row for each table and report.  Daily rows are marked once with whether a delivery
+    replaces them; the others are carried over as they are and need no comparison.
     """
     last = announced(spark, root)
     folder = f"{root}/run={new_run_id()}"
+    delivered = write_table(ingest.delivery_rows(deliveries), f"{folder}/deliveries")
     if last is None:
-        old_daily = write_table(current_rows(daily), f"{folder}/before/{DAILY}")
+        old_daily = write_table(ingest.mark_delivered(current_rows(daily), delivered), f"{folder}/before/{DAILY}")
         old_annual = annual
         old_reports = write_reports(old_daily, old_annual, f"{folder}/before")
     else:
-        old_daily, old_annual = (spark.read.parquet(f"{last}/{name}") for name in (DAILY, ANNUAL))
+        old_daily = ingest.mark_delivered(spark.read.parquet(f"{last}/{DAILY}"), delivered)
+        old_annual = spark.read.parquet(f"{last}/{ANNUAL}")
         old_reports = {name: spark.read.parquet(f"{last}/{name}") for name in (*COVID_REPORTS, *EMISSIONS_REPORTS)}
     write_table(ingest.daily_csv_quarantine(deliveries), f"{folder}/quarantined_deliveries")
     write_table(ingest.emissions_csv_quarantine(releases), f"{folder}/quarantined_releases")
     release, skipped = ingest.release_rows(releases)
     write_table(skipped, f"{folder}/skipped_releases")
-    new_daily = write_table(ingest.merge_daily_delivery(old_daily, ingest.delivery_rows(deliveries)), f"{folder}/{DAILY}")
+    new_daily = write_table(replace_marked(old_daily, delivered), f"{folder}/{DAILY}")
     new_annual = write_table(ingest.merge_release(old_annual, release), f"{folder}/{ANNUAL}")
     new_reports = write_reports(new_daily, new_annual, folder)
-    before = {DAILY: old_daily.select(*DAILY_COLUMNS), ANNUAL: old_annual.select(*EMISSIONS_COLUMNS), **old_reports}
-    after = {DAILY: new_daily.select(*DAILY_COLUMNS), ANNUAL: new_annual, **new_reports}
-    changes = write_table(compare_tables(before, after), f"{folder}/changes")
+    replaced, kept = old_daily.where("replaced"), old_daily.where("not replaced")
+    before = {DAILY: replaced.select(*DAILY_COLUMNS), ANNUAL: old_annual.select(*EMISSIONS_COLUMNS), **old_reports}
+    after = {DAILY: delivered.select(*DAILY_COLUMNS), ANNUAL: new_annual, **new_reports}
+    changes = write_table(compare_tables(before, after, {DAILY: kept}), f"{folder}/changes")
     announce(spark, root, folder)
     return changes
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panora.operators.versions import current_rows
 from panora.plans import covid, emissions, ingest, jobs, refresh
 from panora.sources.storage import new_run_id, write_table
-from panora.sources.tables import daily_table, emissions_table
+from panora.sources.tables import daily_lines, daily_table, emissions_table
 
 
 def test_covid_lab_run_writes_eight_reports(spark, sf001):
@@ -108,3 +108,24 @@ def test_export_shuffles_rows_once(spark, sf0001, tmp_path, monkeypatch):
     counts = jobs.export_daily_panel(spark, daily_table(spark, sf0001), f"{tmp_path}/export").collect()
     assert plans[0].count("Exchange ") == 1
     assert sum(r.row_count for r in counts) == current_rows(daily_table(spark, sf0001)).count()
+
+
+def test_refresh_compares_only_rows_that_a_delivery_touches(spark, sf0001, monkeypatch):
+    compared = []
+
+    def noted(before, after, kept=None):
+        compared.append((before["daily_panel"].count(), after["daily_panel"].count(), kept["daily_panel"].count()))
+        return compare(before, after, kept)
+
+    compare = refresh.compare_tables
+    monkeypatch.setattr(refresh, "compare_tables", noted)
+    rows = {r["name"]: r for r in refresh.data_refresh_run_job(spark, sf0001).collect()}["daily_panel"]
+    (replaced, delivered, kept), = compared
+    assert delivered == ingest.delivery_rows(daily_lines(spark, sf0001)).count() and kept > 0
+    assert (rows.rows_before, rows.rows_after) == (kept + replaced, kept + delivered)
+
+
+def test_rows_kept_on_both_sides_are_only_counted(spark):
+    one, two = spark.range(1), spark.range(2)
+    got = refresh.compare_tables({"same": one, "more": one}, {"same": one, "more": two}, {"same": two, "more": two})
+    assert sorted(map(tuple, got.collect())) == [("more", 3, 4, True), ("same", 3, 3, False)]
